@@ -204,8 +204,12 @@ def raw_scores_udf(ensembles: dict[str, TreeEnsemble], features: tuple[str, ...]
 
     One field per ensemble name; one Python pass scores every ensemble.
     """
+    from pyspark.sql import SparkSession
     from pyspark.sql.functions import pandas_udf
 
+    from churnlens.session import ship_package
+
+    ship_package(SparkSession.getActiveSession())
     packed = {name: dense_trees(e, features) for name, e in ensembles.items()}
     schema = ", ".join(f"{name} double" for name in packed)
 

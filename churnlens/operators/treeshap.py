@@ -86,6 +86,9 @@ def shap_frame(df: DataFrame, ensemble: TreeEnsemble, features: Sequence[str],
     columns plus ``base_value``, ``shap`` (array in feature order) and
     ``raw_score``.
     """
+    from churnlens.session import ship_package
+
+    ship_package(df.sparkSession)
     features = tuple(features)
     paths = leaf_paths(ensemble, features)
     base = base_value(paths)
@@ -99,6 +102,7 @@ def shap_frame(df: DataFrame, ensemble: TreeEnsemble, features: Sequence[str],
         T.StructField("raw_score", T.DoubleType(), False),
     ])
     xcols = [f"_x{i}" for i in range(len(feature_cols))]
+    src = spread_for_cpu(src)
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
@@ -115,6 +119,19 @@ def shap_frame(df: DataFrame, ensemble: TreeEnsemble, features: Sequence[str],
     return src.mapInPandas(run, out_schema)
 
 
+def spread_for_cpu(df: DataFrame) -> DataFrame:
+    """``df`` redistributed over every core when it has fewer partitions than cores.
+
+    The SHAP pass costs far more CPU per row than reading it, so a small
+    input stored in one file would otherwise run in one task.  Large inputs
+    already have many partitions and pass through unchanged.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def brute_force_shapley(paths: LeafPaths, x_row: np.ndarray) -> np.ndarray:
     """Exact Shapley values by enumerating feature subsets (for checking small models)."""
     from itertools import combinations

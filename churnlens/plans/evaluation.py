@@ -74,14 +74,13 @@ BINARY_METRICS_SQL = _metrics_sql("churned IS NOT NULL AND churn_prediction_xgb
                                   "churn_prediction_xgb")
 
 
-def classification_report_frame(df: DataFrame, label: str = "churned",
-                                pred: str = "churn_prediction_xgb", keep=()) -> DataFrame:
-    """Per-class precision/recall/F1/support plus accuracy, macro and weighted rows.
+def report_from_counts(counts: DataFrame, keep=()) -> DataFrame:
+    """Classification report rows from confusion cells tp, fp, fn, tn (one input row per report).
 
-    ``keep`` columns of ``df`` (for example a model name) group the report.
+    Rows '0' and '1' treat that class as positive; 'accuracy' repeats the
+    accuracy in all three metric columns; 'macro avg' and 'weighted avg'
+    average the two classes.  Support is the class size, n for the others.
     """
-    rows = df.where(F.col(label).isNotNull() & F.col(pred).isNotNull())
-    counts = rows.groupBy(*keep).agg(*confusion_counts(F.col(label), F.col(pred)))
     tp, fp, fn, tn = (F.col(c) for c in ("tp", "fp", "fn", "tn"))
     n = tp + fp + fn + tn
 
@@ -97,19 +96,31 @@ def classification_report_frame(df: DataFrame, label: str = "churned",
     def wavg(a, b):
         return ratio_or_zero(a * s0 + b * s1, n)
 
-    report = counts.select(
-        *keep,
-        F.array(
-            F.struct(F.lit("0").alias("row"), p0.alias("precision"), r0.alias("recall"), f0.alias("f1"),
-                     s0.cast("bigint").alias("support")),
-            F.struct(F.lit("1"), p1, r1, f1, s1.cast("bigint")),
-            F.struct(F.lit("accuracy"), acc, acc, acc, n.cast("bigint")),
-            F.struct(F.lit("macro avg"), (p0 + p1) / 2, (r0 + r1) / 2, (f0 + f1) / 2, n.cast("bigint")),
-            F.struct(F.lit("weighted avg"), wavg(p0, p1), wavg(r0, r1), wavg(f0, f1), n.cast("bigint")),
-        ).alias("rows"))
+    def row(name, p, r, f, support):
+        return F.struct(F.lit(name).alias("row"), p.cast("double").alias("precision"),
+                        r.cast("double").alias("recall"), f.cast("double").alias("f1"),
+                        support.cast("bigint").alias("support"))
+
+    report = counts.select(*keep, F.array(
+        row("0", p0, r0, f0, s0),
+        row("1", p1, r1, f1, s1),
+        row("accuracy", acc, acc, acc, n),
+        row("macro avg", (p0 + p1) / 2, (r0 + r1) / 2, (f0 + f1) / 2, n),
+        row("weighted avg", wavg(p0, p1), wavg(r0, r1), wavg(f0, f1), n)).alias("rows"))
     return report.select(*keep, F.inline("rows"))
 
 
+def classification_report_frame(df: DataFrame, label: str = "churned",
+                                pred: str = "churn_prediction_xgb", keep=()) -> DataFrame:
+    """Per-class precision/recall/F1/support plus accuracy, macro and weighted rows.
+
+    ``keep`` columns of ``df`` (for example a model name) group the report.
+    """
+    rows = df.where(F.col(label).isNotNull() & F.col(pred).isNotNull())
+    counts = rows.groupBy(*keep).agg(*confusion_counts(F.col(label), F.col(pred)))
+    return report_from_counts(counts, keep)
+
+
 def classification_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-class report of the boosted class against observed churn."""
     return classification_report_frame(_scored(spark, data_dir))

@@ -63,3 +63,34 @@ def checkpoint_root(spark: SparkSession) -> str:
 def work_path(spark: SparkSession, job: str) -> str:
     """A new, unique folder path for one run of ``job`` under the shared root."""
     return f"{checkpoint_root(spark)}/churnlens/{job}/{uuid.uuid4().hex}"
+
+
+_SHIPPED: set[int] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make ``churnlens`` importable by Python workers (once per SparkContext).
+
+    Jobs whose tasks run Python (pandas UDFs, ``mapInPandas``) pickle
+    references to this package.  When executors do not have it installed,
+    a zip of the package is added with ``addPyFile``, which is what
+    ``spark-submit --py-files`` does.
+    """
+    import os
+    import zipfile
+
+    sc = spark.sparkContext
+    key = id(sc._jsc)
+    if key in _SHIPPED:
+        return
+    pkg_dir = os.path.dirname(os.path.abspath(__file__))
+    root = os.path.dirname(pkg_dir)
+    archive = os.path.join(tempfile.mkdtemp(prefix="churnlens-pkg-"), "churnlens.zip")
+    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
+        for folder, _, files in os.walk(pkg_dir):
+            for name in files:
+                if name.endswith(".py"):
+                    full = os.path.join(folder, name)
+                    zf.write(full, os.path.relpath(full, root))
+    sc.addPyFile(archive)
+    _SHIPPED.add(key)
