@@ -179,8 +179,8 @@ def model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 MODEL_COMPARISON_SQL = " UNION ALL ".join(
-    _metrics_sql("churned IS NOT NULL AND churn_prediction_xgb IS NOT NULL "
-                 "AND churn_prediction_rf IS NOT NULL", pred, select_extra=f"'{name}' AS model,")
+    "SELECT * FROM (" + _metrics_sql("churned IS NOT NULL AND churn_prediction_xgb IS NOT NULL "
+                 "AND churn_prediction_rf IS NOT NULL", pred, select_extra=f"'{name}' AS model,") + ")"
     for name, pred, _ in MODELS)
 
 
@@ -221,13 +221,16 @@ def threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     bins = (rows.groupBy("model", reached.alias("bin"))
             .agg(F.count(F.lit(1)).alias("rows"),
                  F.count(F.when(F.col("churned") == 1, 1)).alias("churners")))
-    grid = bins.select("model").distinct().select(
-        "model", F.posexplode(F.array(*[F.lit(t) for t in THRESHOLDS])).alias("j", "threshold"))
+    grid = bins.select(F.col("model").alias("g_model")).distinct().select(
+        "g_model", F.posexplode(F.array(*[F.lit(t) for t in THRESHOLDS])).alias("j", "threshold"))
+    cells = bins.select(F.col("model").alias("b_model"), F.col("bin").alias("b_bin"),
+                        F.col("rows").alias("b_rows"), F.col("churners").alias("b_churners"))
     # A row is flagged at cut-off j (1-based) when its bin is at least j.
-    per = (grid.join(F.broadcast(bins), (grid.model == bins.model) & (bins.bin >= grid.j + 1), "left")
-           .groupBy(grid.model, grid.threshold)
-           .agg(F.coalesce(F.sum(bins.rows), F.lit(0)).alias("flagged"),
-                F.coalesce(F.sum(bins.churners), F.lit(0)).alias("hits")))
+    on = (F.col("g_model") == F.col("b_model")) & (F.col("b_bin") >= F.col("j") + 1)
+    per = (grid.join(F.broadcast(cells), on, "left")
+           .groupBy(F.col("g_model").alias("model"), "threshold")
+           .agg(F.coalesce(F.sum("b_rows"), F.lit(0)).alias("flagged"),
+                F.coalesce(F.sum("b_churners"), F.lit(0)).alias("hits")))
     totals = bins.groupBy("model").agg(F.sum("churners").alias("all_churners"))
     return (per.join(F.broadcast(totals), "model", "left")
             .select("model", "threshold", F.col("flagged").cast("bigint"),
