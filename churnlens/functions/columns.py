@@ -27,6 +27,12 @@ def signup_epoch(date: str | Column) -> Column:
     return (F.unix_date(col_or(date).cast("date")).cast("bigint") * F.lit(86400)).cast("double")
 
 
+def utc_day(ts: str | Column) -> Column:
+    """The UTC calendar date of a timestamp, whatever the session time zone."""
+    micros = F.unix_micros(col_or(ts).cast("timestamp"))
+    return F.date_from_unix_date(F.floor(micros / F.lit(86_400_000_000)).cast("int"))
+
+
 def signup_month(date: str | Column) -> Column:
     """The date's year and month as ``yyyy-MM``; null stays null."""
     d = col_or(date).cast("date")

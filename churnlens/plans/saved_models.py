@@ -227,3 +227,28 @@ def model_feature_usage(spark: SparkSession, data_dir: str) -> DataFrame:
                     F.coalesce("splits", F.lit(0)).cast("bigint").alias("splits"),
                     F.coalesce("trees", F.lit(0)).cast("bigint").alias("trees"),
                     F.col("feature").isin(*layout.MODEL_FEATURES).alias("expected")))
+
+
+def churn_drivers_by_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean |SHAP| per feature of the saved boosted model within each plan type.
+
+    Shows what drives predicted churn on each plan; plan text is grouped
+    exactly as stored and null plans are left out.
+    """
+    boosted, _ = _models(spark, data_dir)
+    subs = read_table(spark, data_dir, "subscribers").where(F.col("plan_type").isNotNull())
+    shap = shap_values_frame(subs, boosted, extra_cols=["plan_type"])
+    return mean_abs_shap(shap, ["plan_type"]).select("plan_type", "feature", "customers", "importance")
+
+
+def forest_shap_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-subscriber tree SHAP of the saved forest's churn probability.
+
+    The forest's output is already a probability (the weighted sum of leaf
+    churn fractions), so base value plus SHAP values equals it.
+    """
+    _, forest = _models(spark, data_dir)
+    subs = read_table(spark, data_dir, "subscribers")
+    out = shap_values_frame(subs, forest)
+    return out.select("customer_id", "base_value", "shap",
+                      F.col("raw_score").alias("churn_probability"))

@@ -24,21 +24,25 @@ def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
 def ingest(lines: DataFrame, out_dir: str | None = None) -> dict[str, DataFrame]:
     """Accepted rows, quarantined lines and rejected uploads of an upload table.
 
-    With ``out_dir`` the three tables are written there as Parquet
-    (``accepted/``, ``quarantine/``, ``rejected_uploads/``) and the returned
-    frames read those written tables back.
+    With ``out_dir`` the lines are parsed once into ``parsed/`` and the three
+    tables (``accepted/``, ``quarantine/``, ``rejected_uploads/``) are
+    written from that table, so the parse runs once; the returned frames
+    read the written tables back.
     """
     parsed = up.parse_uploads(lines)
     rejected = (up.headers(up.distinct_lines(lines)).where(F.size("missing") > 0)
                 .select(F.col("upload_id").cast("bigint"), "file_name", "missing"))
-    parts = {"accepted": up.accepted_rows(parsed), "quarantine": up.quarantined_lines(parsed),
+    if not out_dir:
+        return {"accepted": up.accepted_rows(parsed), "quarantine": up.quarantined_lines(parsed),
+                "rejected_uploads": rejected}
+    spark = lines.sparkSession
+    parsed.write.mode("errorifexists").parquet(f"{out_dir}/parsed")
+    stored = spark.read.parquet(f"{out_dir}/parsed")
+    parts = {"accepted": up.accepted_rows(stored), "quarantine": up.quarantined_lines(stored),
              "rejected_uploads": rejected}
-    if out_dir:
-        spark = lines.sparkSession
-        for name, df in parts.items():
-            df.write.mode("errorifexists").parquet(f"{out_dir}/{name}")
-        parts = {name: spark.read.parquet(f"{out_dir}/{name}") for name in parts}
-    return parts
+    for name, df in parts.items():
+        df.write.mode("errorifexists").parquet(f"{out_dir}/{name}")
+    return {name: spark.read.parquet(f"{out_dir}/{name}") for name in parts}
 
 
 def ingest_customer_uploads(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from churnlens import layout
-from churnlens.functions.columns import risk_tier, sum_or_zero, tier_rank
+from churnlens.functions.columns import risk_tier, sum_or_zero, tier_rank, utc_day
 from churnlens.operators.sequence import with_previous
 from churnlens.plans.saved_models import load_saved_ensembles, score_frame
 from churnlens.session import work_path
@@ -224,7 +224,7 @@ def risk_escalations(spark: SparkSession, data_dir: str, out_dir: str | None = N
 def feed_daily_volume(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Per event day and source: distinct events and distinct accounts."""
     events = feed_dedup_stream(spark, data_dir, out_dir)
-    day = F.to_date(F.col("event_time"))
+    day = utc_day("event_time")
     return (events.groupBy(day.alias("day"), "source")
             .agg(F.count(F.lit(1)).alias("events"), F.countDistinct("customer_id").alias("accounts")))
 
@@ -234,7 +234,7 @@ def late_arrivals_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
     feed = read_table(spark, data_dir, FEED).select("event_id", "event_time", "received_at")
     events = feed.dropDuplicates(["event_id"])
     lateness = F.unix_micros("received_at") - F.unix_micros("event_time")
-    return (events.groupBy(F.to_date("event_time").alias("day"))
+    return (events.groupBy(utc_day("event_time").alias("day"))
             .agg(F.count(F.lit(1)).alias("events"),
                  F.count(F.when(lateness > F.lit(3600 * 1_000_000), 1)).alias("late_events"),
                  F.floor(F.max(lateness) / F.lit(1_000_000)).cast("bigint").alias("max_lateness_seconds")))
