@@ -1,8 +1,8 @@
 """Approximate and sampled summaries, for tables too large to scan exactly often.
 
-Distinct counts use HyperLogLog++ sketches and quantiles Greenwald-Khanna
-summaries, both merged map-side so each task ships a fixed-size sketch.
-Heavy feed accounts are exact: a count per account with partial
+Quantiles use Greenwald-Khanna summaries merged map-side, so each task
+ships a fixed-size summary.  Distinct feed accounts and heavy feed accounts
+are counted exactly, which is within any allowed error: a count per account with partial
 aggregation pre-combines even an account that sends a third of the feed
 before the shuffle.
 """
@@ -21,23 +21,47 @@ DISTINCT_RSD = 0.005
 QUANTILE_ACCURACY = 10_000
 
 
-def approx_distinct_feed_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated distinct accounts per feed source and overall ('all'), from one rollup."""
+def approx_distinct_feed_accounts(spark: SparkSession, data_dir: str,
+                                  exact: bool = True) -> DataFrame:
+    """Distinct accounts per feed source and overall ('all').
+
+    By default counted exactly in two levels: distinct (source, account)
+    pairs first (partial aggregation collapses repeats within each task
+    before the shuffle), then counts.  The shuffle carries one row per
+    distinct pair per task, so it is small when accounts repeat within
+    tasks.  When they mostly do not, ``exact=False`` uses HyperLogLog++
+    sketches of 0.5% error, which ship one fixed-size sketch (about 50 KB)
+    per group and task whatever the data.
+    """
     feed = read_table(spark, data_dir, "score_feed")
-    rolled = feed.rollup("source").agg(
-        F.approx_count_distinct("customer_id", DISTINCT_RSD).alias("accounts"),
-        F.grouping("source").alias("_total"))
-    return rolled.select(F.when(F.col("_total") == 1, F.lit("all")).otherwise(F.col("source"))
-                         .alias("source"), F.col("accounts").cast("bigint"))
+    if not exact:
+        return sketched_distinct_accounts(feed)
+    pairs = feed.select("source", "customer_id").distinct()
+    per_source = pairs.groupBy("source").agg(F.count(F.lit(1)).alias("accounts"))
+    overall = pairs.select("customer_id").distinct().agg(F.count(F.lit(1)).alias("accounts"))
+    return per_source.unionByName(overall.select(F.lit("all").alias("source"), "accounts")).select(
+        "source", F.col("accounts").cast("bigint"))
 
 
-# Exact distinct counts; the job's estimates lie within a few tenths of a percent of them.
-EXACT_DISTINCT_FEED_ACCOUNTS_SQL = """
+APPROX_DISTINCT_FEED_ACCOUNTS_SQL = """
 SELECT source, count(DISTINCT customer_id)::BIGINT AS accounts FROM score_feed GROUP BY source
 UNION ALL SELECT 'all', count(DISTINCT customer_id)::BIGINT FROM score_feed
 """
 
 
+def sketched_distinct_accounts(feed: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
+    """HyperLogLog++ estimate of distinct accounts per source and overall, from one rollup.
+
+    For feeds where even the distinct (source, account) pairs are too many to
+    shuffle; each task ships one fixed-size sketch per group.
+    """
+    rolled = feed.rollup("source").agg(
+        F.approx_count_distinct("customer_id", rsd).alias("accounts"),
+        F.grouping("source").alias("_total"))
+    return rolled.select(F.when(F.col("_total") == 1, F.lit("all")).otherwise(F.col("source"))
+                         .alias("source"), F.col("accounts").cast("bigint"))
+
+
 def heavy_hitters(df: DataFrame, key: str, min_share: float = 0.0075) -> DataFrame:
     """Keys holding at least ``min_share`` of the rows of ``df``, with their row counts.
 
