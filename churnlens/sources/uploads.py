@@ -45,15 +45,30 @@ def strip_line_end(line: Column) -> Column:
 
 
 def unquote(field: Column) -> Column:
-    """A field without its enclosing double quotes, doubled quotes made single."""
-    quoted = field.rlike('^".*"$') & (F.length(field) >= 2)
-    inner = F.regexp_replace(F.substring(field, 2, 2147483647), '"$', "")
-    return F.when(quoted, F.regexp_replace(inner, '""', '"')).otherwise(field)
+    """A field without its enclosing double quotes, doubled quotes made single.
+
+    Plain string functions, no regular expressions: this runs on every cell.
+    """
+    n = F.length(field)
+    quote = F.lit('"')
+    quoted = (n >= 2) & field.startswith('"') & field.endswith('"')
+    inner = field.substr(F.lit(2), n - 2)
+    return F.when(quoted, F.replace(inner, F.lit('""'), quote)).otherwise(field)
+
+
+def raw_fields(line: Column) -> Column:
+    """The fields of one CSV line as written (quotes kept)."""
+    return F.split(line, CSV_SPLIT, -1)
+
+
+def clean(field: Column) -> Column:
+    """A field unquoted and trimmed of spaces."""
+    return F.trim(unquote(field))
 
 
 def split_fields(line: Column) -> Column:
     """The cells of one CSV line: unquoted and trimmed of spaces."""
-    return F.transform(F.split(line, CSV_SPLIT, -1), lambda f: F.trim(unquote(f)))
+    return F.transform(raw_fields(line), clean)
 
 
 def distinct_lines(lines: DataFrame) -> DataFrame:
@@ -73,9 +88,16 @@ def headers(lines: DataFrame) -> DataFrame:
 
 
 def _cell(name: str) -> Column:
-    idx = F.array_position(F.col("names"), F.lit(name))
-    raw = F.when(idx > 0, F.try_element_at(F.col("cells"), idx.cast("int")))
-    return F.when(~raw.isin(*NULL_TOKENS), raw)
+    """The cleaned cell of column ``name`` (null when absent or a null token).
+
+    ``fields`` starts with a null, so an absent column (position 0) reads
+    element 1 and no condition guards the lookup: the line's split is then
+    one common subexpression that Spark evaluates once for all cells.  Only
+    the bound cells are unquoted and trimmed.
+    """
+    idx = F.coalesce(F.array_position(F.col("names"), F.lit(name)), F.lit(0)).cast("int")
+    cell = clean(F.try_element_at(F.col("fields"), idx + 1))
+    return F.when(~cell.isin(*NULL_TOKENS), cell)
 
 
 def _typed(name: str, cell: Column) -> tuple[Column, Column]:
@@ -106,11 +128,11 @@ def parse_uploads(lines: DataFrame) -> DataFrame:
     data = lines.where(F.col("line_no") > 1).select(
         "upload_id", "line_no", "line", strip_line_end(F.col("line")).alias("_text"))
     joined = data.join(head.drop("file_name"), "upload_id", "left").withColumn(
-        "cells", split_fields(F.col("_text")))
+        "fields", F.concat(F.array(F.lit(None).cast("string")), raw_fields(F.col("_text"))))
     # Staged projections: each cell is extracted once, then typed once, so the
     # generated code stays small however many columns a file has.
     cells = joined.select("upload_id", "line_no", "line", "_text", "missing", "n_fields",
-                          F.size("cells").alias("_n_cells"),
+                          (F.size("fields") - 1).alias("_n_cells"),
                           *[_cell(c).alias(f"_c_{c}") for c in layout.CUSTOMER_COLUMNS])
     typed_cols, bad_cols = [], []
     for c in layout.CUSTOMER_COLUMNS:
