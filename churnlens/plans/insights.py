@@ -273,7 +273,7 @@ def insights_report(scored: DataFrame, boosted=None, out_dir: str | None = None)
     ``skipped`` with the columns it needs.  When ``out_dir`` is given the side
     tables are written there as Parquet.
     """
-    from churnlens.plans.saved_models import mean_abs_shap, ranked_drivers, shap_values_frame
+    from churnlens.plans.saved_models import churn_drivers
 
     parts: dict[str, DataFrame] = {"kpis": kpi_frame(scored)}
     skipped: list[tuple[str, list[str]]] = []
@@ -291,8 +291,7 @@ def insights_report(scored: DataFrame, boosted=None, out_dir: str | None = None)
         else:
             parts[name] = make(scored)
     if boosted is not None:
-        shap = shap_values_frame(scored, boosted)
-        parts["top_churn_drivers"] = ranked_drivers(mean_abs_shap(shap), 10, "shap")
+        parts["top_churn_drivers"] = churn_drivers(scored, boosted, 10)
     spark = scored.sparkSession
     parts["skipped"] = spark.createDataFrame(
         [(n, m) for n, m in skipped], "section string, missing_columns array<string>")

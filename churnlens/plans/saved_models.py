@@ -134,15 +134,37 @@ def ranked_drivers(importance: DataFrame, top: int = 10, method: str = "shap") -
             .select("rank", "feature", "importance", F.lit(method).alias("method")))
 
 
+def explanation_method(ensemble: TreeEnsemble) -> str:
+    """'shap' when every node carries a positive training cover, else 'gain'.
+
+    Path-dependent SHAP weighs unvisited branches by their cover, so it
+    needs covers; average split gain needs only the split gains.  The choice
+    is made from the model alone, before any job runs.
+    """
+    cover = ensemble.nodes["cover"]
+    return "shap" if bool((cover.notna() & (cover > 0)).all()) else "gain"
+
+
+def churn_drivers(customers: DataFrame, ensemble: TreeEnsemble, top: int = 10) -> DataFrame:
+    """Top churn drivers of a tree ensemble over ``customers``, with the method used."""
+    method = explanation_method(ensemble)
+    if method == "shap":
+        return ranked_drivers(mean_abs_shap(shap_values_frame(customers, ensemble)), top, "shap")
+    spark = customers.sparkSession
+    nodes = spark.createDataFrame(ensemble.nodes[["tree_id", "node_id", "feature", "gain"]],
+                                  "tree_id int, node_id int, feature string, gain double")
+    return ranked_drivers(gain_importance_frame(nodes).select("feature", "importance"), top, "gain")
+
+
 def explain_churn_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Top 10 churn drivers of the saved boosted model by mean |SHAP| over subscribers.
 
-    The method is chosen before anything runs: tree SHAP for tree ensembles
-    (the only model kind stored), reported in the ``method`` column.
+    The method is chosen from the model before anything runs (tree SHAP when
+    the trees carry covers, average split gain otherwise) and reported in
+    the ``method`` column.
     """
     boosted, _ = _models(spark, data_dir)
-    shap = shap_values_frame(read_table(spark, data_dir, "subscribers"), boosted)
-    return ranked_drivers(mean_abs_shap(shap), 10, "shap")
+    return churn_drivers(read_table(spark, data_dir, "subscribers"), boosted, 10)
 
 
 def top_factors(spark: SparkSession, data_dir: str) -> DataFrame:

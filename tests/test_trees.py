@@ -128,3 +128,16 @@ def test_unused_feature_gets_zero(spark):
     ens.__post_init__()
     out = shap_frame(df, ens, ("a", "b", "c"), ["a", "b", "a"]).orderBy("customer_id").collect()
     assert [r["shap"][2] for r in out] == [0.0, 0.0]
+
+
+def test_driver_method_falls_back_to_gain_without_covers(spark):
+    from churnlens.plans.saved_models import churn_drivers, explanation_method
+    ens = hand_tree()
+    assert explanation_method(ens) == "shap"
+    ens.nodes = ens.nodes.assign(cover=None)
+    ens.__post_init__()
+    assert explanation_method(ens) == "gain"
+    df = spark.createDataFrame([(1, 100.0, 3.0)], "customer_id long, last_login_days_ago double, NPS_score double")
+    out = churn_drivers(df, ens, 10).collect()
+    assert {r["method"] for r in out} == {"gain"}
+    assert out[0]["feature"] == "last_login_days_ago"
