@@ -181,8 +181,8 @@ def dense_trees(ensemble: TreeEnsemble, features: tuple[str, ...]) -> DenseTrees
     return DenseTrees(feat, thr, mgl, left, right, value, depth, len(features))
 
 
-def dense_raw_scores(trees: DenseTrees, x: np.ndarray) -> np.ndarray:
-    """Raw score per row of ``x`` (n, F; NaN is missing), all trees at once."""
+def leaf_values_per_tree(trees: DenseTrees, x: np.ndarray) -> np.ndarray:
+    """(n, T): the weighted leaf value each row of ``x`` reaches in each tree (NaN is missing)."""
     n = x.shape[0]
     xx = np.concatenate([x, np.full((n, 1), np.nan)], axis=1)
     t_idx = np.arange(trees.feat.shape[0])[None, :]
@@ -196,7 +196,12 @@ def dense_raw_scores(trees: DenseTrees, x: np.ndarray) -> np.ndarray:
             go_left = np.where(np.isnan(xv), trees.mgl[t_idx, node], xv <= trees.thr[t_idx, node])
         nxt = np.where(go_left, trees.left[t_idx, node], trees.right[t_idx, node])
         node = np.where(split, nxt, node)
-    return trees.value[t_idx, node].sum(axis=1)
+    return trees.value[t_idx, node]
+
+
+def dense_raw_scores(trees: DenseTrees, x: np.ndarray) -> np.ndarray:
+    """Raw score per row of ``x`` (n, F; NaN is missing), all trees at once."""
+    return leaf_values_per_tree(trees, x).sum(axis=1)
 
 
 def raw_scores_udf(ensembles: dict[str, TreeEnsemble], features: tuple[str, ...]):

@@ -293,7 +293,7 @@ def boosted_training_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     Each holdout row's per-tree margins are computed once in numpy; the
     per-k sums are exploded and aggregated in Spark.
     """
-    from churnlens.operators.trees import dense_trees
+    from churnlens.operators.trees import dense_trees, leaf_values_per_tree
     from churnlens.session import ship_package
     ship_package(spark)
     pair = fitted_models(spark, data_dir)
@@ -305,7 +305,7 @@ def boosted_training_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     def cumulative(batches):
         for pdf in batches:
             x = pdf[list(IMPUTED_COLS)].to_numpy(dtype=float, na_value=np.nan)
-            per_tree = _per_tree_values(packed, x)
+            per_tree = leaf_values_per_tree(packed, x)
             yield pd.DataFrame({"churned": pdf["churned"], "w": pdf["w"],
                                 "margins": list(np.cumsum(per_tree, axis=1))})
 
@@ -327,23 +327,6 @@ def boosted_training_curve(spark: SparkSession, data_dir: str) -> DataFrame:
                         ratio_or_zero(F.col("hits"), F.col("n")).alias("holdout_accuracy"))
 
 
-def _per_tree_values(packed, x: np.ndarray) -> np.ndarray:
-    """(n, T) leaf value reached in each tree."""
-    n = x.shape[0]
-    xx = np.concatenate([x, np.full((n, 1), np.nan)], axis=1)
-    t_idx = np.arange(packed.feat.shape[0])[None, :]
-    rows = np.arange(n)[:, None]
-    node = np.zeros((n, packed.feat.shape[0]), dtype=np.int64)
-    for _ in range(packed.depth):
-        f = packed.feat[t_idx, node]
-        split = f >= 0
-        xv = xx[rows, np.where(split, f, packed.n_features)]
-        with np.errstate(invalid="ignore"):
-            go_left = np.where(np.isnan(xv), packed.mgl[t_idx, node], xv <= packed.thr[t_idx, node])
-        node = np.where(split, np.where(go_left, packed.left[t_idx, node], packed.right[t_idx, node]), node)
-    return packed.value[t_idx, node]
-
-
 def score_batch_frame(customers: DataFrame, boosted: StoredModel, forest: StoredModel) -> DataFrame:
     """Customers scored by both fitted models; input columns unchanged, rows 1:1.
 
