@@ -63,6 +63,23 @@ class TreeEnsemble:
         return sorted(feats)
 
 
+def ensembles_from_table(trees: DataFrame, links: dict[str, str],
+                         features: tuple[str, ...] = ()) -> dict[str, TreeEnsemble]:
+    """Several models of one node table, read to the driver in a single size-checked pass."""
+    wanted = trees.where(F.col("model_name").isin(*links))
+    n = wanted.limit(MAX_NODES + 1).count()
+    if n > MAX_NODES:
+        raise ValueError(f"node table has more than {MAX_NODES} nodes")
+    pdf = wanted.select("model_name", *NODE_COLUMNS).toPandas()
+    out = {}
+    for name, link in links.items():
+        part = pdf[pdf["model_name"] == name].drop(columns="model_name")
+        if part.empty:
+            raise ValueError(f"no tree nodes for model {name!r}")
+        out[name] = TreeEnsemble(part.reset_index(drop=True), link=link, features=features)
+    return out
+
+
 def ensemble_from_table(trees: DataFrame, model_name: str | None = None,
                         link: str = "logistic", features: tuple[str, ...] = ()) -> TreeEnsemble:
     """Read one model of a node table to the driver, checking its size first."""

@@ -16,7 +16,7 @@ from churnlens import layout
 from churnlens.functions.columns import risk_tier
 from churnlens.functions.features import feature_columns
 from churnlens.operators.treeshap import shap_frame
-from churnlens.operators.trees import (TreeEnsemble, ensemble_from_table, probability_column,
+from churnlens.operators.trees import (TreeEnsemble, ensembles_from_table, probability_column,
                                        raw_scores_udf)
 from churnlens.sources.tables import read_table
 
@@ -26,11 +26,9 @@ FOREST = "forest"
 
 def load_saved_ensembles(model_trees: DataFrame) -> tuple[TreeEnsemble, TreeEnsemble]:
     """The boosted and forest ensembles of a node table."""
-    boosted = ensemble_from_table(model_trees, BOOSTED, link="logistic",
-                                  features=layout.MODEL_FEATURES)
-    forest = ensemble_from_table(model_trees, FOREST, link="identity",
-                                 features=layout.MODEL_FEATURES)
-    return boosted, forest
+    models = ensembles_from_table(model_trees, {BOOSTED: "logistic", FOREST: "identity"},
+                                  layout.MODEL_FEATURES)
+    return models[BOOSTED], models[FOREST]
 
 
 def _feature_frame(df: DataFrame, prefix: str = "_f") -> tuple[DataFrame, dict]:
