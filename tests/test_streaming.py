@@ -116,3 +116,34 @@ def test_upsert_is_idempotent(spark, landing):
     assert first.sort_values(key).reset_index(drop=True).equals(
         again.sort_values(key).reset_index(drop=True))
     assert set(first.loc[first["state_source"] == "feed", "customer_id"]) == set(pdf["customer_id"])
+
+
+def test_live_tiers_and_kpis_agree_with_current_scores(spark, landing):
+    folder, land_rest, pdf = landing
+    land_rest()
+    tiers = {r["risk_category"]: r["customers"] for r in feed.live_tier_counts(spark, folder).collect()}
+    kpis = feed.live_kpis_stream(spark, folder).first()
+    assert set(tiers) == {"High", "Medium", "Low"}
+    assert sum(tiers.values()) == kpis["accounts"] == pdf["customer_id"].nunique()
+    assert kpis["events"] == pdf["event_id"].nunique()
+
+
+def test_retraining_commits_one_version_per_landing(spark, small_dir):
+    from churnlens.plans.training import SMALL_BOOSTED_SETTINGS
+    from churnlens.streaming import retrain
+    folder = tempfile.mkdtemp(prefix="churnlens-labels-")
+    table = pq.read_table(os.path.join(small_dir, "churn_training.parquet"))
+    n = table.num_rows
+    pq.write_table(table.slice(0, n // 2), os.path.join(folder, "churn_training.parquet"))
+    out = tempfile.mkdtemp(prefix="churnlens-retrain-")
+    small_forest = {"numTrees": 5, "maxDepth": 4, "seed": 42, "featureSubsetStrategy": "sqrt"}
+    first = retrain.retrain_on_new_data(spark, folder, out, SMALL_BOOSTED_SETTINGS, small_forest)
+    assert first.count() == 1
+    pq.write_table(table.slice(n // 2), os.path.join(folder, "churn_training-2.parquet"))
+    versions = retrain.retrain_on_new_data(spark, folder, out, SMALL_BOOSTED_SETTINGS, small_forest)
+    rows = versions.orderBy("batch_id").collect()
+    labelled = pq.read_table(os.path.join(small_dir, "churn_training.parquet")).to_pandas()
+    assert len(rows) == 2
+    assert rows[0]["training_rows"] < rows[1]["training_rows"] == labelled["churned"].notna().sum()
+    boosted, forest = retrain.current_models(spark, out)
+    assert boosted.path == rows[1]["boosted_path"]
