@@ -71,22 +71,27 @@ def category_vocabulary(df: DataFrame,
 
     Levels are taken exactly as stored and sorted by Unicode code point (the
     byte order of UTF-8 text, which is how Spark compares strings).  Partial
-    aggregation keeps the shuffle to the distinct values; only the levels of
-    each column are gathered into one array.  Returns (column, level,
-    indicator, position).
+    aggregation keeps the shuffle to the distinct values, and a level's place
+    is the count of smaller levels, a bucketed running count (bucket: the
+    first two UTF-8 bytes, monotone in that order), so no column's levels
+    are gathered into one task.  Returns (column, level, indicator, position).
     """
+    from churnlens.operators.ordering import running_sum_before
+
     parts = [df.where(F.col(c).isNotNull())
              .select(F.lit(c).alias("column"), F.col(c).alias("level")).distinct()
              for c in columns]
-    allv = parts[0]
+    levels = parts[0]
     for p in parts[1:]:
-        allv = allv.unionByName(p)
-    ranked = allv.groupBy("column").agg(F.array_sort(F.collect_list("level")).alias("lv"))
-    exploded = ranked.select("column", F.posexplode("lv").alias("pos", "level"))
-    return (exploded.where(F.col("pos") > 0)
+        levels = levels.unionByName(p)
+    head = F.hex(F.substring(F.encode(F.col("level"), "UTF-8"), 1, 2))
+    bucket = F.coalesce(F.conv(F.rpad(head, 4, "0"), 16, 10).cast("int"), F.lit(-1))
+    ranked = running_sum_before(levels.withColumn("_one", F.lit(1)), ["column"], ["level"],
+                                bucket, "_one", "_smaller")
+    return (ranked.where(F.col("_smaller") > 0)
             .select("column", "level",
                     F.concat(F.col("column"), F.lit("_"), F.col("level")).alias("indicator"),
-                    F.col("pos").cast("int").alias("position")))
+                    F.col("_smaller").cast("int").alias("position")))
 
 
 def batch_first_levels(df: DataFrame) -> dict[str, str | None]:

@@ -26,14 +26,18 @@ def running_sum_before(df: DataFrame, groups: Sequence[str], order: Sequence[str
     """
     groups = list(groups)
     b = df.withColumn("_bucket", bucket)
-    totals = b.groupBy(*groups, "_bucket").agg(F.sum(value).alias("_bucket_total"))
+    # Both windows share one partitioning by (groups, bucket), so the bucket
+    # totals and the fine running sums come from a single shuffle of the input.
+    w_in = (Window.partitionBy(*groups, "_bucket").orderBy(*order)
+            .rowsBetween(Window.unboundedPreceding, -1))
+    w_bucket = Window.partitionBy(*groups, "_bucket")
+    inner = (b.withColumn("_inner", F.coalesce(F.sum(value).over(w_in), F.lit(0)))
+             .withColumn("_bucket_total", F.sum(value).over(w_bucket)))
+    totals = inner.select(*groups, "_bucket", "_bucket_total").distinct()
     w_tot = (Window.partitionBy(*groups).orderBy("_bucket")
              .rowsBetween(Window.unboundedPreceding, -1))
     offsets = totals.select(*groups, "_bucket",
                             F.coalesce(F.sum("_bucket_total").over(w_tot), F.lit(0)).alias("_offset"))
-    w_in = (Window.partitionBy(*groups, "_bucket").orderBy(*order)
-            .rowsBetween(Window.unboundedPreceding, -1))
-    inner = b.withColumn("_inner", F.coalesce(F.sum(value).over(w_in), F.lit(0)))
     return (inner.join(F.broadcast(offsets), groups + ["_bucket"], "inner")
             .withColumn(out, F.col("_offset") + F.col("_inner"))
-            .drop("_bucket", "_offset", "_inner"))
+            .drop("_bucket", "_offset", "_inner", "_bucket_total"))
