@@ -74,3 +74,20 @@ def test_readiness_and_required_columns(spark):
     df = spark.createDataFrame(EDGE_LINES, "upload_id long, file_name string, line_no int, line string")
     head = up.headers(df).orderBy("upload_id").collect()
     assert [list(r["missing"]) for r in head] == [[], ["payment_status"], ["payment_status"], []]
+
+
+def test_ingest_writes_accepted_quarantine_and_rejected_uploads(spark):
+    import tempfile
+    df = spark.createDataFrame(EDGE_LINES, "upload_id long, file_name string, line_no int, line string")
+    out = tempfile.mkdtemp(prefix="churnlens-ingest-") + "/run"
+    parts = jobs.ingest(df, out)
+    classes = classify([(u, n, line) for u, _, n, line in EDGE_LINES])
+    accepted = {k for k, v in classes.items() if v[0] == "accepted"}
+    rejected = {k for k, v in classes.items() if v[0] == "rejected"}
+    assert {(r["upload_id"], r["line_no"]) for r in parts["accepted"].collect()} == accepted
+    quarantine = parts["quarantine"].collect()
+    assert {(r["upload_id"], r["line_no"]) for r in quarantine} == rejected
+    assert all(r["line"] == dict(((u, n), line) for u, _, n, line in EDGE_LINES)[(r["upload_id"], r["line_no"])]
+               for r in quarantine)
+    assert {r["upload_id"]: list(r["missing"]) for r in parts["rejected_uploads"].collect()} == {
+        2: ["payment_status"], 3: ["payment_status"]}
