@@ -28,6 +28,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from churnlens.operators.parallel import spread_for_cpu
 from churnlens.operators.trees import LeafPaths, TreeEnsemble, leaf_paths, path_indicators
 
 # Elements per intermediate array; bounds the memory one batch step uses.
@@ -119,19 +120,6 @@ def shap_frame(df: DataFrame, ensemble: TreeEnsemble, features: Sequence[str],
     return src.mapInPandas(run, out_schema)
 
 
-def spread_for_cpu(df: DataFrame) -> DataFrame:
-    """``df`` redistributed over every core when it has fewer partitions than cores.
-
-    The SHAP pass costs far more CPU per row than reading it, so a small
-    input stored in one file would otherwise run in one task.  Large inputs
-    already have many partitions and pass through unchanged.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
-
-
 def brute_force_shapley(paths: LeafPaths, x_row: np.ndarray) -> np.ndarray:
     """Exact Shapley values by enumerating feature subsets (for checking small models)."""
     from itertools import combinations

@@ -31,6 +31,7 @@ from pyspark.sql import types as T
 from churnlens import layout
 from churnlens.functions.columns import ratio_or_zero
 from churnlens.functions.features import category_vocabulary, feature_columns, require_columns
+from churnlens.operators.parallel import spread_for_cpu
 from churnlens.operators.split import WEIGHT, stratified_split
 from churnlens.session import work_path
 from churnlens.sources.model_store import StoredModel, ensemble_from_saved, load_model, save_model
@@ -77,7 +78,7 @@ def make_pipeline(kind: str, settings: dict, weighted: bool = True) -> Pipeline:
 
 def fit(train: DataFrame, kind: str, settings: dict, vocabulary: DataFrame) -> StoredModel:
     """Fit one model on weighted, encoded rows with a ``label`` column."""
-    model = make_pipeline(kind, settings, WEIGHT in train.columns).fit(train)
+    model = make_pipeline(kind, settings, WEIGHT in train.columns).fit(spread_for_cpu(train))
     return StoredModel(model, vocabulary, layout.MODEL_FEATURES, kind)
 
 
@@ -356,7 +357,7 @@ def predicted_churn_by_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     """End-to-end slice: fit a small boosted model, score subscribers, churn share per plan."""
     training = labelled(read_table(spark, data_dir, "churn_training"))
     rows = encode(training).withColumn("label", F.col("churned").cast("double"))
-    model = make_pipeline("boosted", SMALL_BOOSTED_SETTINGS, weighted=False).fit(rows)
+    model = make_pipeline("boosted", SMALL_BOOSTED_SETTINGS, weighted=False).fit(spread_for_cpu(rows))
     stored = StoredModel(model, category_vocabulary(training), layout.MODEL_FEATURES, "boosted")
     subs = read_table(spark, data_dir, "subscribers")
     scored = churn_probability(stored, encode(subs), "xgb")
