@@ -31,6 +31,8 @@ from pyspark.sql import functions as F
 
 # Largest node table accepted; real ensembles here have a few thousand nodes.
 MAX_NODES = 2_000_000
+# Deepest path accepted; a deeper one means the child links form a cycle.
+MAX_TREE_DEPTH = 64
 
 NODE_COLUMNS = ("tree_id", "node_id", "feature", "threshold", "missing_goes_left",
                 "left_child", "right_child", "cover", "gain", "leaf_value", "tree_weight")
@@ -46,23 +48,69 @@ class TreeEnsemble:
     trees: dict[int, dict[int, dict]] = field(default_factory=dict, repr=False)
 
     def __post_init__(self):
-        nodes = self.nodes.sort_values(["tree_id", "node_id"]).reset_index(drop=True)
+        nodes = (self.nodes.drop_duplicates(subset=["tree_id", "node_id"])
+                 .sort_values(["tree_id", "node_id"]).reset_index(drop=True))
         self.nodes = nodes
         trees: dict[int, dict[int, dict]] = {}
         for rec in nodes.to_dict("records"):
-            trees.setdefault(int(rec["tree_id"]), {})[int(rec["node_id"])] = rec
+            trees.setdefault(int(rec["tree_id"]), {})[int(rec["node_id"])] = _clean_node(rec)
         self.trees = trees
 
     @staticmethod
     def is_leaf(rec: dict) -> bool:
-        lc = rec.get("left_child")
-        return lc is None or (isinstance(lc, float) and math.isnan(lc)) or pd.isna(lc)
+        """A node is a leaf when it has no child at all."""
+        return rec["left_child"] is None and rec["right_child"] is None
+
+    @staticmethod
+    def root(tree: dict[int, dict]) -> dict:
+        """The root node, or an empty leaf when the tree has none."""
+        return tree.get(0) or _empty_leaf(0.0, 0.0)
+
+    @staticmethod
+    def child(tree: dict[int, dict], rec: dict, left: bool) -> dict:
+        """A split's child; a missing child is an empty leaf holding the rest of the cover."""
+        cid = rec["left_child"] if left else rec["right_child"]
+        if cid is not None and cid in tree:
+            return tree[cid]
+        other = rec["right_child"] if left else rec["left_child"]
+        sibling = tree[other]["cover"] if other is not None and other in tree else 0.0
+        return _empty_leaf(max(rec["cover"] - sibling, 0.0), rec["tree_weight"])
 
     def split_features(self) -> list[str]:
         feats = self.nodes["feature"].dropna().unique().tolist()
         return sorted(feats)
 
 
+def _missing(v) -> bool:
+    return v is None or (isinstance(v, float) and math.isnan(v)) or v is pd.NA or pd.isna(v)
+
+
+def _clean_node(rec: dict) -> dict:
+    """One node with nulls resolved: unknown feature or threshold reads as missing or not-left,
+    an unknown missing direction means right, an empty leaf value is 0."""
+    def num(v, default=math.nan):
+        return default if _missing(v) else float(v)
+
+    def ref(v):
+        return None if _missing(v) else int(v)
+
+    return {"tree_id": int(rec["tree_id"]), "node_id": int(rec["node_id"]),
+            "feature": None if _missing(rec.get("feature")) else str(rec["feature"]),
+            "threshold": num(rec.get("threshold")),
+            "missing_goes_left": False if _missing(rec.get("missing_goes_left"))
+            else bool(rec["missing_goes_left"]),
+            "left_child": ref(rec.get("left_child")), "right_child": ref(rec.get("right_child")),
+            "cover": num(rec.get("cover"), 0.0), "gain": num(rec.get("gain")),
+            "leaf_value": num(rec.get("leaf_value"), 0.0),
+            "tree_weight": num(rec.get("tree_weight"), 0.0)}
+
+
+def _empty_leaf(cover: float, weight: float) -> dict:
+    return {"tree_id": -1, "node_id": -1, "feature": None, "threshold": math.nan,
+            "missing_goes_left": False, "left_child": None, "right_child": None,
+            "cover": cover, "gain": math.nan, "leaf_value": 0.0, "tree_weight": weight}
+
+
 def ensembles_from_table(trees: DataFrame, links: dict[str, str],
                          features: tuple[str, ...] = ()) -> dict[str, TreeEnsemble]:
     """Several models of one node table, read to the driver in a single size-checked pass."""
@@ -111,17 +159,18 @@ def tree_column(tree: dict[int, dict], feats: dict[str, Column]) -> Column:
     """
     missing = F.lit(None).cast("double")
     leaves: list[tuple[list[Column], float]] = []
-    stack: list[tuple[int, list[Column]]] = [(0, [])]
+    stack: list[tuple[dict, list[Column]]] = [(TreeEnsemble.root(tree), [])]
     while stack:
-        nid, conds = stack.pop()
-        rec = tree[nid]
+        rec, conds = stack.pop()
+        if len(conds) > MAX_TREE_DEPTH:
+            raise ValueError(f"tree deeper than {MAX_TREE_DEPTH}: its child links form a cycle")
         if TreeEnsemble.is_leaf(rec):
-            leaves.append((conds, float(rec["tree_weight"]) * float(rec["leaf_value"])))
+            leaves.append((conds, rec["tree_weight"] * rec["leaf_value"]))
             continue
         x = feats.get(rec["feature"], missing)
-        thr, mgl = float(rec["threshold"]), bool(rec["missing_goes_left"])
-        stack.append((int(rec["right_child"]), conds + [_split_test(x, thr, mgl, False)]))
-        stack.append((int(rec["left_child"]), conds + [_split_test(x, thr, mgl, True)]))
+        thr, mgl = rec["threshold"], rec["missing_goes_left"]
+        stack.append((TreeEnsemble.child(tree, rec, False), conds + [_split_test(x, thr, mgl, False)]))
+        stack.append((TreeEnsemble.child(tree, rec, True), conds + [_split_test(x, thr, mgl, True)]))
     if len(leaves) == 1:
         return F.lit(leaves[0][1])
     expr = None
@@ -171,30 +220,45 @@ class DenseTrees:
 def dense_trees(ensemble: TreeEnsemble, features: tuple[str, ...]) -> DenseTrees:
     """Pack ``ensemble`` against a feature layout; unknown split features read as missing."""
     index = {f: i for i, f in enumerate(features)}
-    n_trees = len(ensemble.trees)
-    width = max(max(t) for t in ensemble.trees.values()) + 1
+    packed_trees = []
+    for _, tree in sorted(ensemble.trees.items()):
+        slots: list[dict] = []
+        links: list[tuple[int, int]] = []
+        stack = [(TreeEnsemble.root(tree), -1, False, 0)]
+        depth = 0
+        while stack:
+            rec, parent, is_left, d = stack.pop()
+            if d > MAX_TREE_DEPTH:
+                raise ValueError(f"tree deeper than {MAX_TREE_DEPTH}: its child links form a cycle")
+            slot = len(slots)
+            slots.append(rec)
+            links.append((-1, -1))
+            if parent >= 0:
+                lft, rgt = links[parent]
+                links[parent] = (slot, rgt) if is_left else (lft, slot)
+            depth = max(depth, d)
+            if not TreeEnsemble.is_leaf(rec):
+                stack.append((TreeEnsemble.child(tree, rec, True), slot, True, d + 1))
+                stack.append((TreeEnsemble.child(tree, rec, False), slot, False, d + 1))
+        packed_trees.append((slots, links, depth))
+    n_trees = len(packed_trees)
+    width = max(len(t[0]) for t in packed_trees)
     feat = np.full((n_trees, width), -1, dtype=np.int64)
-    thr = np.zeros((n_trees, width))
+    thr = np.full((n_trees, width), np.nan)
     mgl = np.zeros((n_trees, width), dtype=bool)
     left = np.zeros((n_trees, width), dtype=np.int64)
     right = np.zeros((n_trees, width), dtype=np.int64)
     value = np.zeros((n_trees, width))
-    depth = 0
-    for ti, (_, tree) in enumerate(sorted(ensemble.trees.items())):
-        stack = [(0, 0)]
-        while stack:
-            nid, d = stack.pop()
-            rec = tree[nid]
-            depth = max(depth, d)
+    for ti, (slots, links, _) in enumerate(packed_trees):
+        for si, rec in enumerate(slots):
             if TreeEnsemble.is_leaf(rec):
-                value[ti, nid] = float(rec["tree_weight"]) * float(rec["leaf_value"])
+                value[ti, si] = rec["tree_weight"] * rec["leaf_value"]
                 continue
-            feat[ti, nid] = index.get(rec["feature"], len(features))
-            thr[ti, nid] = float(rec["threshold"])
-            mgl[ti, nid] = bool(rec["missing_goes_left"])
-            left[ti, nid] = int(rec["left_child"])
-            right[ti, nid] = int(rec["right_child"])
-            stack += [(int(rec["left_child"]), d + 1), (int(rec["right_child"]), d + 1)]
+            feat[ti, si] = index.get(rec["feature"], len(features))
+            thr[ti, si] = rec["threshold"]
+            mgl[ti, si] = rec["missing_goes_left"]
+            left[ti, si], right[ti, si] = links[si]
+    depth = max(t[2] for t in packed_trees)
     return DenseTrees(feat, thr, mgl, left, right, value, depth, len(features))
 
 
@@ -273,28 +337,34 @@ class LeafPaths:
 
 
 def leaf_paths(ensemble: TreeEnsemble, features: tuple[str, ...]) -> LeafPaths:
-    """Enumerate the leaves of ``ensemble`` against a feature layout.
+    """Enumerate the reachable leaves of ``ensemble`` against a feature layout.
 
-    A split on a feature outside the layout reads a missing value.
+    A split on a feature outside the layout (or on no feature) reads a
+    missing value for every row, so it routes the missing way and is not a
+    player of the SHAP game; the other side is unreachable.
     """
     index = {f: i for i, f in enumerate(features)}
     missing_index = len(features)  # a column that is always missing
     leaves: list[tuple[float, list[tuple[int, float, bool, bool, float]]]] = []
     for _, tree in sorted(ensemble.trees.items()):
-        stack = [(0, [])]
+        stack = [(TreeEnsemble.root(tree), [])]
         while stack:
-            nid, path = stack.pop()
-            rec = tree[nid]
+            rec, path = stack.pop()
+            if len(path) > MAX_TREE_DEPTH:
+                raise ValueError(f"tree deeper than {MAX_TREE_DEPTH}: its child links form a cycle")
             if TreeEnsemble.is_leaf(rec):
-                leaves.append((float(rec["tree_weight"]) * float(rec["leaf_value"]), path))
+                leaves.append((rec["tree_weight"] * rec["leaf_value"], path))
                 continue
             f = index.get(rec["feature"], missing_index)
-            thr = float(rec["threshold"])
-            mgl = bool(rec["missing_goes_left"])
-            parent = float(rec["cover"])
-            for child, left in ((int(rec["left_child"]), True), (int(rec["right_child"]), False)):
-                ccover = float(tree[child]["cover"])
-                ratio = ccover / parent if parent > 0 else 0.5
+            thr, mgl, parent = rec["threshold"], rec["missing_goes_left"], rec["cover"]
+            if f == missing_index:
+                # A feature outside the layout is missing for every row: the split is
+                # not a player and always routes the missing way.
+                stack.append((TreeEnsemble.child(tree, rec, mgl), path))
+                continue
+            for left in (True, False):
+                child = TreeEnsemble.child(tree, rec, left)
+                ratio = child["cover"] / parent if parent > 0 else 0.5
                 stack.append((child, path + [(f, thr, mgl, left, ratio)]))
     n_leaves = len(leaves)
     max_p = max((len(p) for _, p in leaves), default=0) or 1

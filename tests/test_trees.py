@@ -141,3 +141,25 @@ def test_driver_method_falls_back_to_gain_without_covers(spark):
     out = churn_drivers(df, ens, 10).collect()
     assert {r["method"] for r in out} == {"gain"}
     assert out[0]["feature"] == "last_login_days_ago"
+
+
+def test_damaged_node_tables_score_and_explain_consistently():
+    # Made-up damage: a split without a feature, one without a threshold, one missing a
+    # child and a missing direction, and a leaf without a value.
+    rows = [node(0, 0, None, 1.0, True, 1, 2, 100, 1.0),
+            node(0, 1, "a", None, False, 3, 4, 60, 1.0), node(0, 2, cover=40, leaf=None),
+            node(0, 3, cover=30, leaf=0.25), node(0, 4, cover=30, leaf=-0.5),
+            node(1, 0, "b", 0.0, None, 1, None, 100, 1.0), node(1, 1, cover=70, leaf=2.0)]
+    ens = TreeEnsemble(pd.DataFrame(rows))
+    x = np.array([[0.5, -1.0, 0.0], [np.nan, 1.0, 0.0], [2.0, np.nan, 0.0]])
+    paths = leaf_paths(ens, FEATURES)
+    shap, raw = shap_matrix(paths, x)
+    # Tree 0: the featureless root reads missing and goes left; a null threshold sends a
+    # present value right (-0.5) and a missing one left only if its direction says so.
+    # Tree 1: b <= 0 goes left (2.0); b > 0 or a missing b (no direction: right) reaches
+    # the absent child, worth 0.
+    assert np.allclose(raw, [-0.5 + 2.0, -0.5 + 0.0, -0.5 + 0.0])
+    assert np.allclose(dense_raw_scores(dense_trees(ens, FEATURES), x), raw)
+    assert np.allclose(base_value(paths) + shap.sum(axis=1), raw)
+    for r in range(3):
+        assert np.allclose(shap[r], brute_force_shapley(paths, x[r]), atol=1e-12)
