@@ -154,11 +154,27 @@ def parse_uploads(lines: DataFrame) -> DataFrame:
                              status.alias("status"), "reason")
 
 
+def _rows_with_status(parsed: DataFrame, status: str, cols: list[Column]) -> DataFrame:
+    """Rows of ``parsed`` whose status is ``status``, projected to ``cols``.
+
+    The rows are selected by a generator (a zero- or one-element array per
+    line) rather than a filter.  A filter on ``status`` would be pushed below
+    the staged projections and inline every cell expression into its
+    condition many times over; the generator evaluates each stage once.
+    """
+    one = F.filter(F.array(F.struct(*cols)), lambda _: F.col("status") == F.lit(status))
+    return parsed.select(F.inline(one))
+
+
 def accepted_rows(parsed: DataFrame) -> DataFrame:
-    return parsed.where(F.col("status") == "accepted").select(
-        F.col("upload_id").cast("bigint"), F.col("line_no").cast("int"), *layout.CUSTOMER_COLUMNS)
+    return _rows_with_status(parsed, "accepted", [
+        F.col("upload_id").cast("bigint").alias("upload_id"),
+        F.col("line_no").cast("int").alias("line_no"),
+        *[F.col(c).alias(c) for c in layout.CUSTOMER_COLUMNS]])
 
 
 def quarantined_lines(parsed: DataFrame) -> DataFrame:
-    return parsed.where(F.col("status") == "rejected").select(
-        F.col("upload_id").cast("bigint"), F.col("line_no").cast("int"), "reason", "line")
+    return _rows_with_status(parsed, "rejected", [
+        F.col("upload_id").cast("bigint").alias("upload_id"),
+        F.col("line_no").cast("int").alias("line_no"),
+        F.col("reason").alias("reason"), F.col("line").alias("line")])
