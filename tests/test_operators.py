@@ -108,7 +108,7 @@ def test_indicators_are_exact_matches(spark):
     from churnlens.functions.features import feature_matrix
     # Made-up plan and payment texts: variants must not match.
     df = spark.createDataFrame([(1, "Pro", "On-time"), (2, "pro", "on-time"), (3, " Pro", None),
-                                (4, None, "Late"), (5, "Enterprise​", "Late")],
+                                (4, None, "Late"), (5, "Enterprise\u200b", "Late")],
                                "customer_id long, plan_type string, payment_status string")
     got = {r["customer_id"]: (r["plan_type_Pro"], r["plan_type_Enterprise"], r["payment_status_Late"],
                               r["payment_status_On_time"]) for r in feature_matrix(df).collect()}
@@ -122,3 +122,24 @@ def test_missing_required_columns_named_together(spark):
     with pytest.raises(MissingColumnsError) as err:
         require_columns(df)
     assert err.value.missing == ["payment_status", "plan_type"]
+
+
+def test_top_accounts_with_a_head_full_of_copies(spark, small_dir):
+    import os
+    import tempfile
+    from churnlens.plans import risk
+    scored = spark.read.parquet(os.path.join(small_dir, "scored_customers.parquet"))
+    one = scored.where("churn_probability_xgb >= 0.7").limit(1)
+    # Made-up table: one High-risk row copied 3000 times with top revenue, plus the rest.
+    big = one.withColumn("monthly_revenue", F.lit(1e9))
+    table = scored.unionByName(big.crossJoin(spark.range(3000)).drop("id"))
+    folder = tempfile.mkdtemp(prefix="churnlens-top-")
+    table.write.parquet(os.path.join(folder, "scored_customers.parquet"))
+    got = risk.top_revenue_at_risk_accounts(spark, folder, top=20, head_factor=2).collect()
+    cand = table.where("churn_probability_xgb >= 0.7 and monthly_revenue is not null "
+                       "and not isnan(churn_probability_xgb)").distinct().toPandas()
+    cand = cand.sort_values(["monthly_revenue", "churn_probability_xgb", "customer_id"],
+                            ascending=[False, False, True]).head(20)
+    assert [r["rank"] for r in got] == list(range(1, 21))
+    assert [r["monthly_revenue"] for r in got] == list(cand["monthly_revenue"])
+    assert got[0]["monthly_revenue"] == 1e9 and got[1]["monthly_revenue"] < 1e9
