@@ -8,7 +8,8 @@ job restarts where it left off.  Sinks are exactly-once:
   replayed micro-batch invisible to readers;
 * keyed "current state" tables are change logs written by ``foreachBatch``
   where every row is the key's newest state as of its batch; readers take
-  the newest row per key, so a replayed batch changes nothing.
+  the newest row per key, so a replayed batch changes nothing.  Periodic
+  snapshots bound how much of the log a reader aggregates.
 
 Redelivered copies (rows with an ``event_id`` already seen) are dropped by
 the streaming ``dropDuplicates`` operator, whose state lives in the
@@ -120,38 +121,91 @@ def _newest_state(stream: DataFrame) -> DataFrame:
     return stream.groupBy("customer_id").agg(F.max(state).alias("s"))
 
 
-def _current_table(log: DataFrame) -> DataFrame:
-    """Newest row per account of a change log (replayed batches collapse)."""
-    newest = log.groupBy("customer_id").agg(F.max(F.struct("event_time", "event_id", "row")).alias("m"))
-    return newest.select("customer_id", "m.row.*")
+def _newest_rows(rows: DataFrame) -> DataFrame:
+    """Newest (event_time, event_id) row per account of a change log or snapshot."""
+    newest = rows.groupBy("customer_id").agg(
+        F.max(F.struct("event_time", "event_id", "row")).alias("m"))
+    return newest.select("customer_id", F.col("m.event_time").alias("event_time"),
+                         F.col("m.event_id").alias("event_id"), F.col("m.row").alias("row"))
 
 
-def current_state_log(spark: SparkSession, data_dir: str, out_dir: str, score: bool = True) -> str:
-    """Run the keyed-state stream: append each batch's changed accounts (scored) to a change log."""
+def _snapshot_manifest(spark: SparkSession, out_dir: str) -> list:
+    from pyspark.errors import AnalysisException
+    try:
+        return (spark.read.schema("batch_id bigint, path string")
+                .parquet(f"{out_dir}/snapshot_manifest").orderBy(F.desc("batch_id")).take(1))
+    except AnalysisException as exc:
+        if "PATH_NOT_FOUND" in str(exc):
+            return []
+        raise
+
+
+def current_rows(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Newest row per account: the latest snapshot plus the change batches after it.
+
+    Change files are partitioned by batch, so older batches are pruned at
+    the scan; replayed batches collapse in the maximum.
+    """
+    log = spark.read.parquet(f"{out_dir}/changes")
+    newest = _snapshot_manifest(spark, out_dir)
+    if newest:
+        batch, path = newest[0]["batch_id"], newest[0]["path"]
+        rows = (log.where(F.col("batch_id") > batch).drop("batch_id")
+                .unionByName(spark.read.parquet(path)))
+    else:
+        rows = log.drop("batch_id")
+    return _newest_rows(rows)
+
+
+def _current_table(rows: DataFrame) -> DataFrame:
+    return rows.select("customer_id", "row.*")
+
+
+def compact(spark: SparkSession, out_dir: str, batch_id: int) -> str:
+    """Write the newest rows as of ``batch_id`` as a snapshot and record it; returns its path.
+
+    Nothing is deleted: older change files stay, readers just skip them.
+    """
+    import uuid
+    path = f"{out_dir}/snapshots/{batch_id}-{uuid.uuid4().hex}"
+    current_rows(spark, out_dir).write.parquet(path)
+    (spark.createDataFrame([(int(batch_id), path)], "batch_id bigint, path string")
+     .coalesce(1).write.mode("append").parquet(f"{out_dir}/snapshot_manifest"))
+    return path
+
+
+def current_state_log(spark: SparkSession, data_dir: str, out_dir: str, score: bool = True,
+                      compact_every: int = 100) -> str:
+    """Run the keyed-state stream: append each batch's changed accounts (scored) to a change log.
+
+    Every ``compact_every`` batches the newest rows are also written as a
+    snapshot, so readers never aggregate more than that many batches of
+    changes.  Returns ``out_dir``, which :func:`current_rows` reads.
+    """
     stream = feed_stream(spark, data_dir)
     changes = _newest_state(stream).select("customer_id", "s.*")
     boosted = forest = None
     if score:
         boosted, forest = load_saved_ensembles(read_table(spark, data_dir, "model_trees"))
-    log_path = f"{out_dir}/changes"
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         rows = score_frame(batch, boosted, forest) if score else batch
         rows = rows.withColumn("risk_category", risk_tier("churn_probability_xgb")) if score else rows
         payload = F.struct(*[c for c in rows.columns if c != "customer_id"])
         (rows.select("customer_id", "event_time", "event_id", payload.alias("row"),
-                     F.lit(batch_id).alias("batch_id"))
-         .write.mode("append").parquet(log_path))
+                     F.lit(batch_id).cast("bigint").alias("batch_id"))
+         .write.mode("append").partitionBy("batch_id").parquet(f"{out_dir}/changes"))
+        if compact_every and (batch_id + 1) % compact_every == 0:
+            compact(spark, out_dir, batch_id)
 
     _run(changes.writeStream.outputMode("update").foreachBatch(write_batch), f"{out_dir}/checkpoint")
-    return log_path
+    return out_dir
 
 
 def current_customer_scores(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """One current churn score per account: its newest event, scored, with its risk tier."""
     out_dir = out_dir or work_path(spark, "current-scores")
-    log = spark.read.parquet(current_state_log(spark, data_dir, out_dir))
-    cur = _current_table(log)
+    cur = _current_table(current_rows(spark, current_state_log(spark, data_dir, out_dir)))
     return cur.select("customer_id", "event_id", "event_time", "monthly_revenue",
                       *layout.SCORE_COLUMNS, "risk_category")
 
@@ -192,8 +246,8 @@ def upsert_customer_state(spark: SparkSession, data_dir: str, out_dir: str | Non
     table because the state is a maximum.
     """
     out_dir = out_dir or work_path(spark, "customer-state")
-    log = spark.read.parquet(current_state_log(spark, data_dir, out_dir, score=False))
-    feed_state = _current_table(log).select(*layout.CUSTOMER_COLUMNS, F.lit("feed").alias("state_source"))
+    state = current_rows(spark, current_state_log(spark, data_dir, out_dir, score=False))
+    feed_state = _current_table(state).select(*layout.CUSTOMER_COLUMNS, F.lit("feed").alias("state_source"))
     base = read_table(spark, data_dir, "subscribers").select(*layout.CUSTOMER_COLUMNS).distinct()
     keep = base.join(feed_state.select("customer_id"), "customer_id", "left_anti")
     merged = feed_state.unionByName(keep.withColumn("state_source", F.lit("base")))

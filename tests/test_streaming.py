@@ -147,3 +147,17 @@ def test_retraining_commits_one_version_per_landing(spark, small_dir):
     assert rows[0]["training_rows"] < rows[1]["training_rows"] == labelled["churned"].notna().sum()
     boosted, forest = retrain.current_models(spark, out)
     assert boosted.path == rows[1]["boosted_path"]
+
+
+def test_snapshots_and_later_changes_give_the_newest_state(spark, landing):
+    folder, land_rest, pdf = landing
+    out = tempfile.mkdtemp(prefix="churnlens-out-")
+    feed.current_state_log(spark, folder, out, score=False, compact_every=1)
+    land_rest()
+    feed.current_state_log(spark, folder, out, score=False, compact_every=1)
+    snapshots = spark.read.parquet(f"{out}/snapshot_manifest").count()
+    assert snapshots >= 1
+    got = feed.current_rows(spark, out).select("customer_id", "event_id").toPandas().set_index("customer_id")
+    expect = newest_per_account(pdf)
+    assert len(got) == len(expect)
+    assert (got.loc[expect.index, "event_id"].values == expect["event_id"].values).all()
