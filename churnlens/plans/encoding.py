@@ -67,6 +67,7 @@ def training_matrix_frame(training: DataFrame) -> DataFrame:
 
 
 def training_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Labelled training rows encoded for fitting: key, the 13 features (nulls kept) and label."""
     return training_matrix_frame(read_table(spark, data_dir, "churn_training"))
 
 

@@ -68,6 +68,7 @@ def predicted_churners_frame(scored: DataFrame) -> DataFrame:
 
 
 def predicted_churners(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored scoring-run rows the boosted model predicts will churn, columns unchanged."""
     return predicted_churners_frame(_scored(spark, data_dir))
 
 
@@ -90,6 +91,7 @@ def churn_by_plan_frame(scored: DataFrame, value: str = "churn_prediction_xgb")
 
 
 def churn_by_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Percentage predicted to churn per exact plan type of the stored scoring run."""
     return churn_by_plan_frame(_scored(spark, data_dir))
 
 
@@ -108,6 +110,7 @@ def churn_by_feature_usage_frame(scored: DataFrame, value: str = "churn_predicti
 
 
 def churn_by_feature_usage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Percentage predicted to churn per exact count of active features used."""
     return churn_by_feature_usage_frame(_scored(spark, data_dir))
 
 
@@ -129,6 +132,7 @@ def cohort_retention_frame(scored: DataFrame, value: str = "churn_prediction_xgb
 
 
 def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predicted churn share and retention per signup-month cohort."""
     return cohort_retention_frame(_scored(spark, data_dir))
 
 
@@ -253,6 +257,7 @@ def attach_predictions_frame(customers: DataFrame, scored: DataFrame,
 
 
 def attach_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Subscribers with the stored run's predictions attached by customer id (left join)."""
     return attach_predictions_frame(read_table(spark, data_dir, "subscribers"),
                                     _scored(spark, data_dir))
 

@@ -72,6 +72,7 @@ def tier_counts_frame(tiered: DataFrame, tier: str = "risk_category") -> DataFra
 
 
 def risk_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customers per documented risk tier plus the total, every tier present."""
     return tier_counts_frame(with_tier(_scored(spark, data_dir)))
 
 
@@ -98,6 +99,7 @@ def playbook_frame(tiered: DataFrame, playbook: DataFrame) -> DataFrame:
 
 
 def playbook_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each playbook action next to the size of its risk tier."""
     return playbook_frame(with_tier(_scored(spark, data_dir)), _playbook(spark, data_dir))
 
 
