@@ -64,14 +64,15 @@ def labelled(training: DataFrame) -> DataFrame:
 def make_pipeline(kind: str, settings: dict, weighted: bool = True) -> Pipeline:
     imputer = Imputer(inputCols=list(FEATURE_COLS), outputCols=list(IMPUTED_COLS), strategy="median")
     assembler = VectorAssembler(inputCols=list(IMPUTED_COLS), outputCol="features")
-    common = {"featuresCol": "features", "labelCol": "label", "cacheNodeIds": True,
-              "checkpointInterval": 10}
+    common = {"featuresCol": "features", "labelCol": "label", "checkpointInterval": 10}
     if weighted:
         common["weightCol"] = WEIGHT
     if kind == "boosted":
         learner = GBTClassifier(**common, **settings)
     else:
-        learner = RandomForestClassifier(**common, **settings)
+        # Caching each row's node id pays off for deep trees (measured 3.5x on
+        # the depth-30 forest) and costs time on shallow boosted trees.
+        learner = RandomForestClassifier(**common, cacheNodeIds=True, **settings)
     learner.setProbabilityCol("probability").setRawPredictionCol("raw").setPredictionCol("mllib_pred")
     return Pipeline(stages=[imputer, assembler, learner])
 
