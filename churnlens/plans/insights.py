@@ -19,6 +19,8 @@ from pyspark.sql import functions as F
 from churnlens import layout
 from churnlens.functions.columns import pct_mean, pearson, signup_month, sum_or_zero
 from churnlens.functions.features import MissingColumnsError
+from churnlens.plans.saved_models import churn_drivers, load_saved_ensembles
+from churnlens.session import work_path
 from churnlens.sources.tables import read_table
 
 
@@ -278,7 +280,6 @@ def insights_report(scored: DataFrame, boosted=None, out_dir: str | None = None)
     ``skipped`` with the columns it needs.  When ``out_dir`` is given the side
     tables are written there as Parquet.
     """
-    from churnlens.plans.saved_models import churn_drivers
 
     parts: dict[str, DataFrame] = {"kpis": kpi_frame(scored)}
     skipped: list[tuple[str, list[str]]] = []
@@ -314,8 +315,6 @@ def churn_insights_report(spark: SparkSession, data_dir: str) -> DataFrame:
     SHAP drivers of the saved boosted model) are written under a fresh folder
     of the shared work area.
     """
-    from churnlens.plans.saved_models import load_saved_ensembles
-    from churnlens.session import work_path
 
     boosted, _ = load_saved_ensembles(read_table(spark, data_dir, "model_trees"))
     parts = insights_report(_scored(spark, data_dir), boosted, work_path(spark, "insights"))

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from churnlens import layout
-from churnlens.functions.columns import signup_epoch
+from churnlens.functions.columns import signup_epoch, utc_day
 from churnlens.sources.tables import read_table
 
 # Share given to an empty bin so the logarithm stays finite.
@@ -90,7 +90,6 @@ def feed_drift_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
     term) plus the feature's total empty-bin term avoids a day x bin grid.
     The reference shares (features x bins) are a small broadcast table.
     """
-    from churnlens.functions.columns import utc_day
 
     ref = _values(read_table(spark, data_dir, "churn_training"))
     cuts = _cuts(ref)

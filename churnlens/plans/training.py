@@ -32,8 +32,13 @@ from churnlens import layout
 from churnlens.functions.columns import ratio_or_zero
 from churnlens.functions.features import category_vocabulary, feature_columns, require_columns
 from churnlens.operators.parallel import spread_for_cpu
-from churnlens.operators.split import WEIGHT, stratified_split
-from churnlens.session import work_path
+from churnlens.operators.split import WEIGHT, expand_weights, stratified_split
+from churnlens.operators.trees import dense_trees, leaf_values_per_tree
+from churnlens.operators.treeshap import shap_frame
+from churnlens.plans.evaluation import metrics_from_counts, report_from_counts
+from churnlens.plans.saved_models import gain_importance_frame, mean_abs_shap, ranked_drivers
+from churnlens.session import ship_package, work_path
+from churnlens.sources.csv_files import write_csv
 from churnlens.sources.model_store import StoredModel, ensemble_from_saved, load_model, save_model
 from churnlens.sources.tables import read_table
 
@@ -117,7 +122,6 @@ def split_table(spark: SparkSession, training: DataFrame) -> str:
 
 def stratified_split_assignments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train/test assignment of every labelled training row (80/20 per class, seed 42)."""
-    from churnlens.operators.split import expand_weights
     rows = labelled(read_table(spark, data_dir, "churn_training"))
     split = stratified_split(rows, "churned", "customer_id", 0.2, 42)
     return expand_weights(split.select("customer_id", "churned", "is_test", WEIGHT))
@@ -173,7 +177,6 @@ def weighted_counts(df: DataFrame, pred: str, label: str = "churned", weight: st
 
 def holdout_metrics(spark: SparkSession, pair: FittedPair, model: StoredModel) -> DataFrame:
     """Class-1 accuracy, precision, recall and F1 of ``model`` on the shared holdout."""
-    from churnlens.plans.evaluation import metrics_from_counts
     scored = churn_probability(model, holdout(spark, pair), "m")
     return metrics_from_counts(scored.agg(*weighted_counts(scored, "churn_prediction_m")))
 
@@ -222,7 +225,6 @@ def train_random_forest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def holdout_classification_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-class report of both fitted models on the shared holdout."""
-    from churnlens.plans.evaluation import report_from_counts
     pair = fitted_models(spark, data_dir)
     parts = []
     for name, model in (("boosted", pair.boosted), ("forest", pair.forest)):
@@ -257,7 +259,6 @@ def fitted_ensemble(spark: SparkSession, model: StoredModel, kind: str):
 
 def learned_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Average-gain importance of the fitted boosted model, normalised and ranked."""
-    from churnlens.plans.saved_models import gain_importance_frame
     pair = fitted_models(spark, data_dir)
     ens = fitted_ensemble(spark, pair.boosted, "boosted")
     nodes = spark.createDataFrame(ens.nodes[["tree_id", "node_id", "feature", "gain"]],
@@ -271,7 +272,6 @@ def _imputed(model: StoredModel, df: DataFrame) -> DataFrame:
 
 
 def trained_shap_frame(spark: SparkSession, data_dir: str) -> DataFrame:
-    from churnlens.operators.treeshap import shap_frame
     pair = fitted_models(spark, data_dir)
     ens = fitted_ensemble(spark, pair.boosted, "boosted")
     subs = _imputed(pair.boosted, encode(read_table(spark, data_dir, "subscribers")))
@@ -285,7 +285,6 @@ def trained_shap_values(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def trained_churn_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Top 10 drivers of the fitted boosted model by mean |SHAP| over subscribers."""
-    from churnlens.plans.saved_models import mean_abs_shap, ranked_drivers
     return ranked_drivers(mean_abs_shap(trained_shap_frame(spark, data_dir)), 10, "shap")
 
 
@@ -295,8 +294,6 @@ def boosted_training_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     Each holdout row's per-tree margins are computed once in numpy; the
     per-k sums are exploded and aggregated in Spark.
     """
-    from churnlens.operators.trees import dense_trees, leaf_values_per_tree
-    from churnlens.session import ship_package
     ship_package(spark)
     pair = fitted_models(spark, data_dir)
     ens = fitted_ensemble(spark, pair.boosted, "boosted")
@@ -344,7 +341,6 @@ def score_batch_frame(customers: DataFrame, boosted: StoredModel, forest: Stored
 
 def score_customer_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every subscriber with both saved fitted models and publish the scored CSV."""
-    from churnlens.sources.csv_files import write_csv
     pair = fitted_models(spark, data_dir)
     paths = _save_pair(spark, pair)
     boosted, forest = load_model(spark, paths["boosted"]), load_model(spark, paths["forest"])
