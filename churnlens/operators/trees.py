@@ -26,8 +26,11 @@ from dataclasses import dataclass, field
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.functions import pandas_udf
+
+from churnlens.session import ship_package
 
 # Largest node table accepted; real ensembles here have a few thousand nodes.
 MAX_NODES = 2_000_000
@@ -285,17 +288,13 @@ def dense_raw_scores(trees: DenseTrees, x: np.ndarray) -> np.ndarray:
     return leaf_values_per_tree(trees, x).sum(axis=1)
 
 
-def raw_scores_udf(ensembles: dict[str, TreeEnsemble], features: tuple[str, ...]):
+def raw_scores_udf(spark: SparkSession, ensembles: dict[str, TreeEnsemble],
+                   features: tuple[str, ...]):
     """A scalar pandas UDF of the feature columns returning a struct of raw scores.
 
     One field per ensemble name; one Python pass scores every ensemble.
     """
-    from pyspark.sql import SparkSession
-    from pyspark.sql.functions import pandas_udf
-
-    from churnlens.session import ship_package
-
-    ship_package(SparkSession.getActiveSession())
+    ship_package(spark)
     packed = {name: dense_trees(e, features) for name, e in ensembles.items()}
     schema = ", ".join(f"{name} double" for name in packed)
 

@@ -48,7 +48,7 @@ def score_frame(df: DataFrame, boosted: TreeEnsemble, forest: TreeEnsemble | Non
     base_cols = df.columns
     ensembles = {"xgb": boosted} if forest is None else {"xgb": boosted, "rf": forest}
     feats = feature_columns(df, layout.MODEL_FEATURES, zero_fill_absent=False)
-    udf = raw_scores_udf(ensembles, layout.MODEL_FEATURES)
+    udf = raw_scores_udf(df.sparkSession, ensembles, layout.MODEL_FEATURES)
     raw = df.select("*", udf(*[feats[f].cast("double") for f in layout.MODEL_FEATURES]).alias("_raw"))
     probs = raw.select(*base_cols, *[probability_column(e, F.col("_raw")[k]).alias(f"_p_{k}")
                                      for k, e in ensembles.items()])
