@@ -1,8 +1,8 @@
 """Removing passages of lines that already stand in an earlier document.
 
-Lines are compared without the white space around them; a line of several
-sentences counts as one line per sentence, so a passage pasted into the middle
-of a line is found too.  Blank lines are passed over.
+Lines are compared without the white space around them.  A line also ends at
+punctuation followed by a space, so a passage pasted into the middle of a
+running text is found too.  Blank lines are passed over.
 
 1. Winnowing: every pair of neighbouring lines is hashed, and of each
    ``WINDOW`` pairs in a row the smallest hash is selected.  Two texts
@@ -26,10 +26,10 @@ from pyspark.sql import functions as F
 from churnlens.sources.tables import read_table
 
 WINDOW = 3
-MIN_LINES = 3
+MIN_LINES = 2
 MIN_WORDS = 20
-# Behind a line break, or behind a full stop, exclamation or question mark before a space.
-LINE_END = r"(?<=\n)|(?<=[.!?])(?= )"
+# Behind a line break, or behind punctuation before a space.
+LINE_END = r"(?<=\n)|(?<=[.!?,;:])(?= )"
 BLANKS = " \t\n\r"
 
 
