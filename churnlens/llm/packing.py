@@ -4,10 +4,10 @@
    pieces but the first fill one.
 2. Pieces, a few numbers each, are dealt into blocks of about ``BLOCK``.  In a
    block, best-fit in the order of falling length gives a first packing.
-3. Local search then takes the emptiest sequences apart.  One of their pieces moves
-   into a gap, or one or two of them change places with a shorter piece of a fuller
-   sequence, whenever that fills the other sequence up.  Every step raises the sum of squared
-   fills, and sequences left empty disappear.
+3. Local search then takes sequences apart, the emptiest first.  One of their pieces
+   moves into a gap elsewhere, or one or two of them change places with a shorter
+   piece and fill that sequence up.  Every step makes the other sequence the fuller one,
+   which raises the sum of squared fills; sequences left empty disappear.
 """
 
 from __future__ import annotations
@@ -17,6 +17,7 @@ import os
 import zlib
 from collections import defaultdict
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -34,6 +35,7 @@ BLOCK = 100_000          # pieces packed together; blocks share no sequence
 # How the byte-level tokenizer splits texts before merging bytes.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 SPECIAL = "<|endoftext|>"
+MOST_LENGTHS = 32        # different lengths of one sequence tried for exchanges
 PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
 
 
@@ -94,55 +96,69 @@ def best_fit(lengths: list[int], capacity: int) -> list[list[int]]:
 
 
 def improve(bins: list[list[int]], lengths: list[int], capacity: int) -> list[list[int]]:
-    """``bins`` after local search; never more of them than before."""
+    """``bins`` after one round of local search; never more of them than before."""
     gaps = {b: capacity - sum(lengths[i] for i in items) for b, items in enumerate(bins)}
-    under = {b for b, gap in gaps.items() if gap}
-    by_gap: dict[int, set[int]] = defaultdict(set)
-    holders: dict[tuple[int, int], set[int]] = defaultdict(set)      # (gap, length of an item) -> sequences
-
-    def index(b: int, add: bool) -> None:
-        change = set.add if add else set.discard
-        change(by_gap[gaps[b]], b)
-        if add is False and not by_gap[gaps[b]]:
+    by_gap: dict[int, set[int]] = defaultdict(set)                   # sequences with that gap
+    holders: dict[tuple[int, int], set[int]] = defaultdict(set)      # the same by (gap, length of an item)
+
+    def enter(b: int) -> None:
+        if gaps[b]:
+            by_gap[gaps[b]].add(b)
+            for i in bins[b]:
+                holders[gaps[b], lengths[i]].add(b)
+
+    def leave(b: int) -> None:
+        by_gap[gaps[b]].discard(b)
+        if not by_gap[gaps[b]]:
             del by_gap[gaps[b]]
         for i in bins[b]:
-            change(holders[gaps[b], lengths[i]], b)
-
-    def fill(source: int, given: list[int]) -> bool:
-        """Fill another sequence up with ``given`` items of ``source``, taking back at most one shorter item."""
-        size = sum(lengths[i] for i in given)
-        for gap in list(by_gap):
-            back = size - gap
-            if back < 0 or back and not holders.get((gap, back)) or back == 0 and len(given) > 1:
-                continue
-            target = next(iter(holders[gap, back] if back else by_gap[gap]))
-            index(target, False)
-            returned = [next(i for i in bins[target] if lengths[i] == back)] if back else []
-            bins[target] = [i for i in bins[target] if i not in returned] + given
-            bins[source] = [i for i in bins[source] if i not in given] + returned
-            gaps[target], gaps[source] = 0, gaps[source] + gap
-            under.discard(target)
-            return True
+            holders[gaps[b], lengths[i]].discard(b)
+
+    def exchange(source: int, target: int, given: list[int], back: int) -> None:
+        """Move ``given`` to ``target`` and an item of length ``back`` (0: none) from there to ``source``."""
+        leave(target)
+        returned = [next(i for i in bins[target] if lengths[i] == back)] if back else []
+        bins[target] = [i for i in bins[target] if i not in returned] + given
+        bins[source] = [i for i in bins[source] if i not in given] + returned
+        moved = sum(lengths[i] for i in given) - back
+        gaps[target] -= moved
+        gaps[source] += moved
+        enter(target)
+
+    def step(source: int) -> bool:
+        items = list({lengths[i]: i for i in bins[source]}.values())[:MOST_LENGTHS]
+        for i in items:          # move one where it fits best, if that sequence becomes the fuller one
+            gap = min((g for g in by_gap if g >= lengths[i]), default=None)
+            if gap is not None and gap - lengths[i] < gaps[source]:
+                exchange(source, next(iter(by_gap[gap])), [i], 0)
+                return True
+        pairs = ([i, j] for n, i in enumerate(items) for j in items[n + 1:])
+        for given in chain(([i] for i in items), pairs):     # one for one, then two for one
+            size = sum(lengths[i] for i in given)
+            for gap in by_gap:
+                if size > gap and holders.get((gap, size - gap)):
+                    exchange(source, next(iter(holders[gap, size - gap])), given, size - gap)
+                    return True
         return False
 
-    for b in under:
-        index(b, True)
-    for source in sorted(under, key=lambda b: -gaps[b]):
-        if source not in under:
-            continue
-        index(source, False)
-        under.discard(source)
-        found = True
-        while found and bins[source]:
-            items = list({lengths[i]: i for i in bins[source]}.values())[:32]
-            found = any(fill(source, [i]) for i in items) or any(
-                fill(source, [i, j]) for n, i in enumerate(items) for j in items[n + 1:])
+    for b in gaps:
+        enter(b)
+    for source in sorted((b for b in gaps if gaps[b]), key=lambda b: -gaps[b]):
+        if gaps[source]:
+            leave(source)
+            while bins[source] and step(source):
+                pass
+            if bins[source]:
+                enter(source)
     return [items for items in bins if items]
 
 
 def pack(lengths: list[int], capacity: int = CAPACITY) -> list[list[int]]:
     """Items of the given ``lengths`` in as few sequences of ``capacity`` as the search finds."""
-    return improve(best_fit(lengths, capacity), lengths, capacity)
+    bins = best_fit(lengths, capacity)
+    while len(bins) > len(bins := improve(bins, lengths, capacity)):
+        pass
+    return bins
 
 
 def pack_documents(docs: DataFrame, ranks: bytes, capacity: int = CAPACITY, block: int = BLOCK) -> DataFrame:
