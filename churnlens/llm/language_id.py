@@ -171,16 +171,16 @@ def predict(text: str | None, model: LanguageFilter) -> tuple[str, float]:
     return model.languages[best], float(counts[best] / counts.sum()) if counts[best] > 0 else 0.0
 
 
-def identify(docs: DataFrame, model: LanguageFilter, keep: tuple[str, ...] = ("doc_id",)) -> DataFrame:
-    """``keep`` columns of every row of ``docs`` plus ``lang_pred`` and ``score``, from ``text`` alone."""
-    ship_package(docs.sparkSession)
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+def language_of(spark: SparkSession, text: str, model: LanguageFilter) -> Column:
+    """A struct of ``lang_pred`` and ``score`` for the texts in column ``text``."""
+    ship_package(spark)
+    shared = spark.sparkContext.broadcast(model)
 
     @F.pandas_udf("lang_pred string, score double")
     def label(texts: pd.Series) -> pd.DataFrame:
         return pd.DataFrame([predict(t, shared.value) for t in texts], columns=["lang_pred", "score"])
 
-    return docs.select(*keep, label("text").alias("_label")).select(*keep, "_label.lang_pred", "_label.score")
+    return label(text)
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -188,12 +188,11 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text", "lang")
     held_out = is_held_out(F.col("doc_id"))
     model = fit_filter(docs.where(~held_out))
-    return identify(docs, model).select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+    found = docs.select("doc_id", held_out.alias("held_out"), language_of(spark, "text", model).alias("found"))
+    return found.select("doc_id", "held_out", "found.lang_pred", "found.score")
 
 
-def drop_unidentified(spark: SparkSession, docs: DataFrame) -> DataFrame:
+def drop_unidentified(docs: DataFrame) -> DataFrame:
     """``docs`` without the documents that have no language: those without any letter."""
-    model = fit_filter(docs)
-    columns = docs.columns
-    found = identify(docs, model, tuple(columns))
-    return found.where(F.col("lang_pred") != UNDETERMINED).select(*columns)
+    language = language_of(docs.sparkSession, "text", fit_filter(docs))
+    return docs.where(language["lang_pred"] != UNDETERMINED)

@@ -188,12 +188,12 @@ def pack_documents(docs: DataFrame, ranks: bytes, capacity: int = CAPACITY, bloc
     return pieces.repartition(blocks).mapInPandas(fill, f"{PIECES}, sequence_id long, offset long")
 
 
-def packed_documents(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
-    """All documents packed into sequences of 1024 tokens."""
-    return pack_frame(read_table(spark, data_dir, "documents"), tokenizer_dir)
-
-
-def pack_frame(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+def pack_into_sequences(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """``docs`` packed with the byte-level tokenizer in ``tokenizer_dir`` (default: ``TOKENIZER_DIR``)."""
     with open(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], RANKS_FILE), "rb") as f:
         return pack_documents(docs, f.read())
+
+
+def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All documents packed into sequences of 1024 tokens."""
+    return pack_into_sequences(read_table(spark, data_dir, "documents"))
