@@ -65,7 +65,7 @@ def work_path(spark: SparkSession, job: str) -> str:
     return f"{checkpoint_root(spark)}/churnlens/{job}/{uuid.uuid4().hex}"
 
 
-_SHIPPED: set[int] = set()
+_SHIPPED: set[str] = set()
 
 
 def ship_package(spark: SparkSession) -> None:
@@ -80,7 +80,7 @@ def ship_package(spark: SparkSession) -> None:
     import zipfile
 
     sc = spark.sparkContext
-    key = id(sc._jsc)
+    key = sc.applicationId
     if key in _SHIPPED:
         return
     pkg_dir = os.path.dirname(os.path.abspath(__file__))
