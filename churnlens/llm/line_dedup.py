@@ -38,6 +38,15 @@ def _lines(text: Column) -> Column:
     return F.split(text, LINE_END)
 
 
+def _computed(df: DataFrame, **columns: Column) -> DataFrame:
+    """``df`` plus ``columns``, each computed once per row.
+
+    A generator yields them.  Spark would copy the expressions of plain columns into
+    whatever uses them, here into functions called for every line.
+    """
+    return df.select("*", F.inline(F.array(F.struct(*[c.alias(name) for name, c in columns.items()]))))
+
+
 def _around(hashes: str, start: Column, length: int) -> Column:
     """``length`` line hashes from position ``start`` on (from 0), null beyond the ends of the text."""
     return F.array(*[F.when(start + i >= 0, F.get(hashes, start + i)) for i in range(length)])
@@ -49,11 +58,10 @@ def selected_pairs(docs: DataFrame) -> DataFrame:
     ``docs`` has ``doc_id``, ``row`` (a hash telling texts apart) and ``text``.
     """
     line = F.transform(_lines(F.col("text")), lambda x: F.btrim(x, F.lit(BLANKS)))
-    hashed = docs.select("doc_id", "row", F.transform(F.filter(line, lambda x: x != ""),
-                                                      lambda x: F.xxhash64(x)).alias("lines"))
+    hashed = _computed(docs, lines=F.transform(F.filter(line, lambda x: x != ""), lambda x: F.xxhash64(x)))
     pairs = F.transform(F.sequence(F.lit(0), F.size("lines") - 2),
                         lambda i: F.xxhash64(F.get("lines", i), F.get("lines", i + 1)))
-    paired = hashed.where(F.size("lines") >= 2).withColumn("pairs", pairs)
+    paired = _computed(hashed.where(F.size("lines") >= 2), pairs=pairs)
     # The last smallest pair of each window; texts shorter than a window form one.
     windows = F.transform(
         F.sequence(F.lit(0), F.greatest(F.size("pairs") - WINDOW, F.lit(0))),
@@ -112,11 +120,12 @@ def remove_repeated_lines(docs: DataFrame) -> DataFrame:
     row = F.xxhash64("doc_id", "text")
     keyed = docs.select(F.struct(*columns).alias("kept"), row.alias("row"), "text")
     found = repeated_stretches(docs.select("doc_id", row.alias("row"), "text"))
-    joined = keyed.join(found, "row", "left").select(
-        "kept", "stretches", F.when(F.col("stretches").isNotNull(), _lines(F.col("text"))).alias("lines"))
+    changed = F.col("stretches").isNotNull()
+    split = _computed(keyed.join(found, "row", "left").select("kept", "stretches"),
+                      lines=F.when(changed, _lines(F.col("kept.text"))))
     filled = F.filter(F.sequence(F.lit(0), F.size("lines") - 1),
                       lambda i: F.btrim(F.get("lines", i), F.lit(BLANKS)) != "")
-    numbered = joined.withColumn("filled", F.when(F.col("lines").isNotNull(), filled))
+    numbered = _computed(split, filled=F.when(changed, filled))
 
     def words(span: Column) -> Column:
         passage = F.array_join(F.slice("lines", F.get("filled", span["first"]) + 1,
@@ -126,12 +135,12 @@ def remove_repeated_lines(docs: DataFrame) -> DataFrame:
     gone = F.flatten(F.transform(
         F.filter("stretches", lambda s: words(s) >= MIN_WORDS),
         lambda s: F.sequence(F.get("filled", s["first"]), F.get("filled", s["last"]))))
-    cut = numbered.withColumn("gone", gone)
+    cut = _computed(numbered, gone=gone)
     left = F.transform(F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), F.col("gone")),
                        lambda i: F.get("lines", i))
-    text = F.when(F.size("gone") > 0, F.array_join(left, "")).otherwise(F.col("kept.text"))
-    return cut.select(*[text.alias(c) if c == "text" else F.col("kept")[c].alias(c) for c in columns],
-                      F.coalesce(F.when(F.col("gone").isNotNull(), F.size("gone")), F.lit(0)).alias("removed_lines"))
+    done = _computed(cut, left_text=F.when(F.size("gone") > 0, F.array_join(left, "")).otherwise(F.col("kept.text")))
+    return done.select(*[(F.col("left_text") if c == "text" else F.col("kept")[c]).alias(c) for c in columns],
+                       F.coalesce(F.when(F.col("gone").isNotNull(), F.size("gone")), F.lit(0)).alias("removed_lines"))
 
 
 def deduplicated_documents(spark: SparkSession, data_dir: str) -> DataFrame:
