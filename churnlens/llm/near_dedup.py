@@ -130,18 +130,25 @@ def document_sets(docs: DataFrame) -> DataFrame:
 
 
 def _compare_nodes(rows: DataFrame) -> DataFrame:
-    """Links between the sets of each small node whose signatures agree well enough."""
+    """Links that connect the sets of each small node whose signatures agree well enough."""
     def compare(batches):
-        found = []
+        found = set()
         for node in groups_of(batches, "node"):
             ids, signatures = node["doc_id"].to_numpy(), np.stack(node["signature"].to_numpy())
-            for i in range(len(ids) - 1):
-                near = (signatures[i + 1:] == signatures[i]).sum(axis=1) >= AGREE
-                found += [(ids[i], b) for b in ids[i + 1:][near]]
+            # Each set meets only those not yet connected, so a node gives fewer links than it has sets.
+            left = np.arange(len(ids))
+            while len(left) > 1:
+                first, left = left[0], left[1:]
+                todo = [first]
+                while todo and len(left):
+                    near = (signatures[left] == signatures[todo.pop()]).sum(axis=1) >= AGREE
+                    found.update((ids[first], ids[i]) for i in left[near])
+                    todo += left[near].tolist()
+                    left = left[~near]
             if len(found) > 10_000:
-                yield pd.DataFrame(set(found), columns=["a", "b"])
-                found = []
-        yield pd.DataFrame(set(found), columns=["a", "b"])
+                yield pd.DataFrame(list(found), columns=["a", "b"])
+                found = set()
+        yield pd.DataFrame(list(found), columns=["a", "b"])
 
     return rows.repartition("node").sortWithinPartitions("node", "doc_id").mapInPandas(compare, "a long, b long")
 
