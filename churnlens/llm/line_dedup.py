@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 from churnlens.sources.tables import read_table
 
 WINDOW = 3
+POSITION_BITS = 28       # enough for the lines of any text
 MIN_LINES = 2
 MIN_WORDS = 20
 # Behind a line break, or behind punctuation before a space.
@@ -48,8 +49,8 @@ def _computed(df: DataFrame, **columns: Column) -> DataFrame:
 
 
 def _around(hashes: str, start: Column, length: int) -> Column:
-    """``length`` line hashes from position ``start`` on (from 0), null beyond the ends of the text."""
-    return F.array(*[F.when(start + i >= 0, F.get(hashes, start + i)) for i in range(length)])
+    """The high halves of ``length`` line hashes from position ``start`` on (from 0), null beyond the ends of the text."""
+    return F.array(*[F.when(start + i >= 0, F.shiftright(F.get(hashes, start + i), 32)).cast("int") for i in range(length)])
 
 
 def selected_pairs(docs: DataFrame) -> DataFrame:
@@ -59,20 +60,18 @@ def selected_pairs(docs: DataFrame) -> DataFrame:
     """
     line = F.transform(_lines(F.col("text")), lambda x: F.btrim(x, F.lit(BLANKS)))
     hashed = _computed(docs, lines=F.transform(F.filter(line, lambda x: x != ""), lambda x: F.xxhash64(x)))
-    pairs = F.transform(F.sequence(F.lit(0), F.size("lines") - 2),
-                        lambda i: F.xxhash64(F.get("lines", i), F.get("lines", i + 1)))
-    paired = _computed(hashed.where(F.size("lines") >= 2), pairs=pairs)
-    # The last smallest pair of each window; texts shorter than a window form one.
-    windows = F.transform(
-        F.sequence(F.lit(0), F.greatest(F.size("pairs") - WINDOW, F.lit(0))),
-        lambda i: F.array_max(F.filter(
-            F.array(*[F.struct((-F.shiftright(F.get("pairs", i + k), 1)).alias("rank"), (i + k).alias("at"))
-                      for k in range(WINDOW)]), lambda x: x["rank"].isNotNull()))["at"])
-    chosen = paired.select("doc_id", "row", "lines", "pairs",
-                           F.explode(F.array_distinct(windows)).alias("at"))
+    # A pair's rank is its hash with the position in the low bits.
+    ranks = F.transform(F.sequence(F.lit(0), F.size("lines") - 2), lambda i: F.shiftleft(
+        F.shiftright(F.xxhash64(F.get("lines", i), F.get("lines", i + 1)), POSITION_BITS), POSITION_BITS) + i)
+    ranked = _computed(hashed.where(F.size("lines") >= 2), ranks=ranks)
+    # The smallest rank of each window; texts shorter than a window form one.
+    windows = F.transform(F.sequence(F.lit(0), F.greatest(F.size("ranks") - WINDOW, F.lit(0))),
+                          lambda i: F.least(*[F.get("ranks", i + k) for k in range(WINDOW)]))
+    chosen = ranked.select("doc_id", "row", "lines", F.explode(F.array_distinct(windows)).alias("rank")).withColumn(
+        "at", F.col("rank").bitwiseAND(F.lit((1 << POSITION_BITS) - 1)).cast("int"))
     at = F.col("at")
     return chosen.select(
-        "doc_id", "row", "at", F.get("pairs", at).alias("pair"),
+        "doc_id", "row", "at", F.xxhash64(F.get("lines", at), F.get("lines", at + 1)).alias("pair"),
         _around("lines", at - WINDOW, WINDOW).alias("before"), _around("lines", at + 2, WINDOW).alias("behind"))
 
 
@@ -88,13 +87,13 @@ def repeated_stretches(docs: DataFrame) -> DataFrame:
     """``row`` and ``stretches`` (``first``, ``last`` line, blank lines not counted) repeated from earlier texts."""
     pairs = selected_pairs(docs)
     place = F.struct("doc_id", "row", "at")
-    first = (pairs.groupBy("pair")
-             .agg(F.min(F.struct("doc_id", "row", "at", "before", "behind")).alias("first"),
-                  F.count(F.lit(1)).alias("times"))
-             .where(F.col("times") > 1)
-             .select("pair", F.struct("first.doc_id", "first.row", "first.at").alias("place"),
-                     F.col("first.before").alias("first_before"), F.col("first.behind").alias("first_behind")))
-    matches = pairs.join(first, "pair").where(place > F.col("place"))
+    first = (pairs.groupBy("pair").agg(F.min(place).alias("first"), F.count(F.lit(1)).alias("times"))
+             .where(F.col("times") > 1).drop("times"))
+    # Few pairs are repeated; only those carry their surroundings further.
+    repeated = pairs.join(first, "pair")
+    origin = repeated.where(place == F.col("first")).groupBy("pair").agg(
+        F.first("before").alias("first_before"), F.first("behind").alias("first_behind"))
+    matches = repeated.where(place > F.col("first")).join(origin, "pair")
     spans = matches.select(
         "row", (F.col("at") - _same("before", "first_before", range(WINDOW - 1, -1, -1))).alias("first"),
         (F.col("at") + 1 + _same("behind", "first_behind", range(WINDOW))).alias("last")).distinct()
