@@ -23,6 +23,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from churnlens.session import work_path
 from churnlens.sources.tables import read_table
 
 WINDOW = 3
@@ -90,7 +91,9 @@ def repeated_stretches(docs: DataFrame) -> DataFrame:
     first = (pairs.groupBy("pair").agg(F.min(place).alias("first"), F.count(F.lit(1)).alias("times"))
              .where(F.col("times") > 1).drop("times"))
     # Few pairs are repeated; only those carry their surroundings further.
-    repeated = pairs.join(first, "pair")
+    path = work_path(docs.sparkSession, "repeated-lines")
+    pairs.join(first, "pair").write.parquet(path)
+    repeated = docs.sparkSession.read.parquet(path)
     origin = repeated.where(place == F.col("first")).groupBy("pair").agg(
         F.first("before").alias("first_before"), F.first("behind").alias("first_behind"))
     matches = repeated.where(place > F.col("first")).join(origin, "pair")
