@@ -5,10 +5,23 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 
+# Parts that model fitting sees, on any cluster: bootstrap draws depend on the partitioning.
+TRAINING_PARTITIONS = 16
+
+
+def fixed_partitions(df: DataFrame, key: str, parts: int = TRAINING_PARTITIONS) -> DataFrame:
+    """``df`` dealt by ``key`` into ``parts`` partitions, each sorted by all columns.
+
+    Equal data then gives equal partitions, however it was stored and wherever it is read.
+    """
+    order = [key, *[c for c in df.columns if c != key]]
+    return df.repartition(parts, key).sortWithinPartitions(*order)
+
+
 def spread_for_cpu(df: DataFrame) -> DataFrame:
     """``df`` redistributed over every core when it has fewer partitions than cores.
 
-    Model fitting and tree SHAP cost far more CPU per row than reading the
+    Tree SHAP costs far more CPU per row than reading the
     row, so a small input stored in one file would otherwise run in one task.
     Large inputs already have many partitions and pass through unchanged.
     """

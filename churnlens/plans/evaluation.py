@@ -157,6 +157,13 @@ CLASSIFICATION_REPORT_SQL = _report_sql("churned IS NOT NULL AND churn_predictio
                                         "churn_prediction_xgb")
 
 
+def _every_model(by_model: DataFrame) -> DataFrame:
+    """``by_model`` with a row for each model; counts of a model without usable rows are 0."""
+    names = by_model.sparkSession.range(1).select(F.explode(F.array(*[F.lit(m[0]) for m in MODELS])).alias("model"))
+    counts = [c for c, kind in by_model.dtypes if kind == "bigint"]
+    return names.join(by_model, "model", "left").fillna(0, counts)
+
+
 def _long_predictions(scored: DataFrame, with_prob: bool = False) -> DataFrame:
     """One row per (row, model): model name, label, class and optionally probability."""
     entries = []
@@ -175,7 +182,7 @@ def model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
                         & F.col("churn_prediction_rf").isNotNull())
     counts = _long_predictions(both).groupBy("model").agg(
         *confusion_counts(F.col("churned"), F.col("pred")))
-    return metrics_from_counts(counts, keep=["model"])
+    return metrics_from_counts(_every_model(counts), keep=["model"])
 
 
 MODEL_COMPARISON_SQL = " UNION ALL ".join(
@@ -189,7 +196,7 @@ def confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     scored = _scored(spark, data_dir)
     long = _long_predictions(scored).where(F.col("churned").isNotNull() & F.col("pred").isNotNull())
     counts = long.groupBy("model").agg(*confusion_counts(F.col("churned"), F.col("pred")))
-    return counts.select("model", F.expr(
+    return _every_model(counts).select("model", F.expr(
         "stack(4, 0, 0, tn, 0, 1, fp, 1, 0, fn, 1, 1, tp) as (actual, predicted, rows)")).select(
         "model", F.col("actual").cast("int"), F.col("predicted").cast("int"),
         F.col("rows").cast("bigint"))
@@ -221,8 +228,9 @@ def threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     bins = (rows.groupBy("model", reached.alias("bin"))
             .agg(F.count(F.lit(1)).alias("rows"),
                  F.count(F.when(F.col("churned") == 1, 1)).alias("churners")))
-    grid = bins.select(F.col("model").alias("g_model")).distinct().select(
-        "g_model", F.posexplode(F.array(*[F.lit(t) for t in THRESHOLDS])).alias("j", "threshold"))
+    totals = _every_model(bins.groupBy("model").agg(F.sum("churners").alias("all_churners")))
+    grid = totals.select(
+        F.col("model").alias("g_model"), F.posexplode(F.array(*[F.lit(t) for t in THRESHOLDS])).alias("j", "threshold"))
     cells = bins.select(F.col("model").alias("b_model"), F.col("bin").alias("b_bin"),
                         F.col("rows").alias("b_rows"), F.col("churners").alias("b_churners"))
     # A row is flagged at cut-off j (1-based) when its bin is at least j.
@@ -231,7 +239,6 @@ def threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
            .groupBy(F.col("g_model").alias("model"), "threshold")
            .agg(F.coalesce(F.sum("b_rows"), F.lit(0)).alias("flagged"),
                 F.coalesce(F.sum("b_churners"), F.lit(0)).alias("hits")))
-    totals = bins.groupBy("model").agg(F.sum("churners").alias("all_churners"))
     return (per.join(F.broadcast(totals), "model", "left")
             .select("model", "threshold", F.col("flagged").cast("bigint"),
                     ratio_or_zero(F.col("hits"), F.col("flagged")).alias("precision"),
@@ -272,7 +279,7 @@ def roc_auc(spark: SparkSession, data_dir: str, buckets: int = 4096) -> DataFram
     agg = ranked.groupBy("model").agg(F.sum("pos").alias("positives"),
                                       F.sum("neg").alias("negatives"),
                                       F.sum(pair_score).alias("score"))
-    return agg.select("model", F.col("positives").cast("bigint"), F.col("negatives").cast("bigint"),
+    return _every_model(agg).select("model", F.col("positives").cast("bigint"), F.col("negatives").cast("bigint"),
                       F.try_divide(F.col("score"),
                                    F.col("positives").cast("double") * F.col("negatives")).alias("auc"))
 
@@ -315,8 +322,9 @@ def probability_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     p = F.least(F.greatest(F.col("prob"), F.lit(eps)), F.lit(1 - eps))
     y = F.col("churned").cast("double")
     ll = -(y * F.log(p) + (F.lit(1.0) - y) * F.log(F.lit(1.0) - p))
-    return rows.groupBy("model").agg(F.count(F.lit(1)).alias("n"), F.avg(ll).alias("log_loss"),
-                                     F.avg(F.pow(F.col("prob") - y, 2)).alias("brier"))
+    return _every_model(rows.groupBy("model").agg(
+        F.count(F.lit(1)).alias("n"), F.avg(ll).alias("log_loss"),
+        F.avg(F.pow(F.col("prob") - y, 2)).alias("brier")))
 
 
 PROBABILITY_SCORES_SQL = " UNION ALL ".join(

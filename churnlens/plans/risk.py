@@ -216,26 +216,18 @@ FROM t WHERE plan_type IS NOT NULL AND risk_category IS NOT NULL GROUP BY plan_t
 """
 
 
-def top_revenue_at_risk_accounts(spark: SparkSession, data_dir: str, top: int = 100,
-                                 head_factor: int = 10) -> DataFrame:
+def top_revenue_at_risk_accounts(spark: SparkSession, data_dir: str, top: int = 100) -> DataFrame:
     """The ``top`` High-risk accounts by monthly revenue: the retention team's call list.
 
-    Copies collapse before ranking.  Rather than de-duplicating every
-    High-risk row, a top-k pass (each task keeps ``top * head_factor`` rows)
-    finds a revenue floor; when at least ``top`` distinct rows lie at or
-    above it, the answer is among them, so only that head is de-duplicated.
-    Otherwise (a head full of copies) all candidates are.
+    Copies collapse before ranking.  Only rows at or above the ``top``-th highest
+    distinct revenue can be on the list, so only those are de-duplicated.
     """
     scored = _scored(spark, data_dir)
     p = F.col("churn_probability_xgb")
     cand = scored.where((p >= 0.7) & ~F.isnan(p) & F.col("monthly_revenue").isNotNull())
-    floor = (cand.select("monthly_revenue").orderBy(F.desc("monthly_revenue"))
-             .limit(top * head_factor).agg(F.min("monthly_revenue")).first()[0])
-    distinct = cand.distinct()
-    if floor is not None:
-        head = cand.where(F.col("monthly_revenue") >= F.lit(floor)).distinct()
-        if head.limit(top).count() >= top:
-            distinct = head
+    floor = (cand.select("monthly_revenue").distinct().orderBy(F.desc("monthly_revenue"))
+             .limit(top).agg(F.min("monthly_revenue")).first()[0])
+    distinct = cand.where(F.col("monthly_revenue") >= F.lit(floor)).distinct()
     order = [F.desc("monthly_revenue"), F.desc("churn_probability_xgb"), F.asc("customer_id"),
              *[F.asc_nulls_first(c) for c in scored.columns
                if c not in ("monthly_revenue", "churn_probability_xgb", "customer_id")]]

@@ -8,8 +8,7 @@ category vocabulary is stored with them.  Null feature cells are imputed
 with training medians inside the pipeline, so inputs keep their nulls.
 
 Training rows are split by :func:`churnlens.operators.split.stratified_split`;
-exact copies travel as one row with a weight, which MLlib learners and the
-metrics here take as a weight column.  The split is written to the shared
+exact copies are separate rows, which medians and bootstrap draws count each.  The split is written to the shared
 work folder before fitting, which cuts its lineage, and MLlib caches the
 binned training points itself and checkpoints boosting every 10 rounds.
 """
@@ -31,7 +30,7 @@ from pyspark.sql import types as T
 from churnlens import layout
 from churnlens.functions.columns import ratio_or_zero
 from churnlens.functions.features import category_vocabulary, feature_columns, require_columns
-from churnlens.operators.parallel import spread_for_cpu
+from churnlens.operators.parallel import fixed_partitions
 from churnlens.operators.split import WEIGHT, expand_weights, stratified_split
 from churnlens.operators.trees import dense_trees, leaf_values_per_tree
 from churnlens.operators.treeshap import shap_frame
@@ -84,7 +83,7 @@ def make_pipeline(kind: str, settings: dict, weighted: bool = True) -> Pipeline:
 
 def fit(train: DataFrame, kind: str, settings: dict, vocabulary: DataFrame) -> StoredModel:
     """Fit one model on weighted, encoded rows with a ``label`` column."""
-    model = make_pipeline(kind, settings, WEIGHT in train.columns).fit(spread_for_cpu(train))
+    model = make_pipeline(kind, settings, WEIGHT in train.columns).fit(fixed_partitions(train, "customer_id"))
     return StoredModel(model, vocabulary, layout.MODEL_FEATURES, kind)
 
 
@@ -116,7 +115,7 @@ def split_table(spark: SparkSession, training: DataFrame) -> str:
     rows = labelled(training).withColumn("label", F.col("churned").cast("double"))
     split = stratified_split(rows, "churned", "customer_id", 0.2, 42)
     path = work_path(spark, "training-split")
-    encode(split).write.parquet(path)
+    encode(expand_weights(split).withColumn(WEIGHT, F.lit(1).cast("bigint"))).write.parquet(path)
     return path
 
 
@@ -142,11 +141,17 @@ SELECT customer_id, churned, rn <= floor(0.2 * n + 0.5) AS is_test FROM o
 
 def fitted_models(spark: SparkSession, data_dir: str, with_forest: bool = True,
                   boosted_settings: dict = BOOSTED_SETTINGS) -> FittedPair:
-    """Both models fitted on the stratified split of ``churn_training`` (cached per session)."""
-    key = (id(spark.sparkContext), data_dir, with_forest, tuple(sorted(boosted_settings.items())))
+    """Both models fitted on the stratified split of ``churn_training``.
+
+    They are kept for the application as long as the table's files stay the same.
+    """
+    training = read_table(spark, data_dir, "churn_training")
+    files = training.select("_metadata.file_path", "_metadata.file_size",
+                            F.col("_metadata.file_modification_time").cast("string")).distinct().collect()
+    key = (spark.sparkContext.applicationId, data_dir, tuple(sorted(map(tuple, files))), with_forest,
+           tuple(sorted(boosted_settings.items())))
     if key in _FITTED:
         return _FITTED[key]
-    training = read_table(spark, data_dir, "churn_training")
     vocab = category_vocabulary(labelled(training))
     path = split_table(spark, training)
     split = spark.read.parquet(path)
@@ -354,7 +359,8 @@ def predicted_churn_by_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     """End-to-end slice: fit a small boosted model, score subscribers, churn share per plan."""
     training = labelled(read_table(spark, data_dir, "churn_training"))
     rows = encode(training).withColumn("label", F.col("churned").cast("double"))
-    model = make_pipeline("boosted", SMALL_BOOSTED_SETTINGS, weighted=False).fit(spread_for_cpu(rows))
+    model = make_pipeline("boosted", SMALL_BOOSTED_SETTINGS, weighted=False).fit(
+        fixed_partitions(rows, "customer_id"))
     stored = StoredModel(model, category_vocabulary(training), layout.MODEL_FEATURES, "boosted")
     subs = read_table(spark, data_dir, "subscribers")
     scored = churn_probability(stored, encode(subs), "xgb")

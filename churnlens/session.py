@@ -26,11 +26,12 @@ RECOMMENDED_CONF: dict[str, str] = {
 
 
 def build_session(master: str = "local[*]", app_name: str = "churnlens",
-                  shuffle_partitions: int = 8, extra: dict[str, str] | None = None) -> SparkSession:
+                  shuffle_partitions: int | None = None, extra: dict[str, str] | None = None) -> SparkSession:
     """A session with UTC time, AQE and the RocksDB state store, and no web UI."""
     builder = (SparkSession.builder.master(master).appName(app_name)
-               .config("spark.ui.enabled", "false")
-               .config("spark.sql.shuffle.partitions", str(shuffle_partitions)))
+               .config("spark.ui.enabled", "false"))
+    if shuffle_partitions:
+        builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     for key, value in {**RECOMMENDED_CONF, **(extra or {})}.items():
         builder = builder.config(key, value)
     spark = builder.getOrCreate()

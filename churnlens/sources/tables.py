@@ -7,8 +7,10 @@ Catalyst; streaming jobs watch the folder for files of the feed table.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 # Hard ceiling on rows of a small dimension or model table before it may be
 # broadcast; the tables it guards are fixed-size by design.
@@ -26,13 +28,25 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def read_stream(spark: SparkSession, data_dir: str, name: str,
                 max_files_per_trigger: int | None = None) -> DataFrame:
-    """The table ``name`` as a file stream: every file ``<name>*.parquet`` landing in ``data_dir``."""
-    schema = read_table(spark, data_dir, name).schema
-    reader = (spark.readStream.schema(schema)
-              .option("pathGlobFilter", f"{name}*.parquet"))
+    """The table ``name`` as a file stream.
+
+    The stream takes the table's file or every part file of its folder, and further
+    files landing beside it as ``<name>-<anything>.parquet`` or ``<name>.<anything>.parquet``.
+    """
+    reader = spark.readStream.schema(read_table(spark, data_dir, name).schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(data_dir)
+    return reader.parquet(f"{data_dir.rstrip('/')}/{name}{{,[-.]*}}.parquet")
+
+
+def read_written(spark: SparkSession, path: str, schema: T.StructType | str) -> DataFrame:
+    """The Parquet files written to ``path`` so far, none if nothing has been."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as exc:
+        if "PATH_NOT_FOUND" not in str(exc):
+            raise
+        return spark.createDataFrame([], schema)
 
 
 def bounded_broadcast(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:

@@ -2,7 +2,7 @@
 
 An upload table has ``upload_id``, ``file_name``, ``line_no`` (1 is the
 header) and ``line``.  Parsing is expressed with Spark column functions
-only: lines split on commas outside double quotes, fields are unquoted
+only: lines are split as standard CSV, fields are unquoted
 (doubled quotes inside), and each data line is bound to its upload's header
 by name with ``array_position``; no row leaves the JVM.  The header table
 has one row per upload and joins each data line on ``upload_id``.
@@ -27,8 +27,10 @@ from churnlens import layout
 # Cell texts that mean "no value".
 NULL_TOKENS = ("", "NA", "N/A", "null", "NaN")
 
-# Splits on a comma followed by an even number of quotes up to the end of the line.
-CSV_SPLIT = ',(?=(?:[^"]*+"[^"]*+")*+[^"]*+$)'
+# A field behind its comma: if it starts with a quote, all up to the closing one, then anything but a comma.
+CSV_FIELD = r',((?:"(?:[^"]++|"")*+(?:"|\z))?[^,]*+)'
+# The quoted part of such a field, and what follows its closing quote.
+QUOTED_FIELD = r'(?s)^"((?:[^"]++|"")*+)"?(.*)\z'
 
 INTEGER_COLUMNS = ("customer_id", "days_since_signup", "last_login_days_ago", "logins_last30days",
                    "active_features_used", "tickets_opened", "NPS_score")
@@ -41,24 +43,22 @@ US_DATE_PATTERN = r"^[0-9]{2}/[0-9]{2}/[0-9]{4}$"
 
 
 def strip_line_end(line: Column) -> Column:
-    return F.regexp_replace(line, "\r$", "")
+    return F.regexp_replace(line, r"\r+\z", "")
 
 
 def unquote(field: Column) -> Column:
     """A field without its enclosing double quotes, doubled quotes made single.
 
-    Plain string functions, no regular expressions: this runs on every cell.
+    Text behind the closing quote is kept as it stands.  Only fields that start
+    with a quote meet a regular expression.
     """
-    n = F.length(field)
-    quote = F.lit('"')
-    quoted = (n >= 2) & field.startswith('"') & field.endswith('"')
-    inner = field.substr(F.lit(2), n - 2)
-    return F.when(quoted, F.replace(inner, F.lit('""'), quote)).otherwise(field)
+    inner = F.replace(F.regexp_extract(field, QUOTED_FIELD, 1), F.lit('""'), F.lit('"'))
+    return F.when(field.startswith('"'), F.concat(inner, F.regexp_extract(field, QUOTED_FIELD, 2))).otherwise(field)
 
 
 def raw_fields(line: Column) -> Column:
     """The fields of one CSV line as written (quotes kept)."""
-    return F.split(line, CSV_SPLIT, -1)
+    return F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(CSV_FIELD), F.lit(1))
 
 
 def clean(field: Column) -> Column:

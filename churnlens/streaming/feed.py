@@ -25,23 +25,30 @@ streams maintain.
 
 from __future__ import annotations
 
+import json
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from churnlens import layout
 from churnlens.functions.columns import risk_tier, sum_or_zero, tier_rank, utc_day
 from churnlens.operators.sequence import with_previous
 from churnlens.plans.saved_models import load_saved_ensembles, score_frame
-from churnlens.session import work_path
-from churnlens.sources.tables import read_stream, read_table
+from churnlens.session import RECOMMENDED_CONF, work_path
+from churnlens.sources.tables import read_stream, read_table, read_written
 
 FEED = "score_feed"
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 STATE_COLUMNS = ("monthly_revenue", "days_since_signup", "last_login_days_ago", "logins_last30days",
                  "active_features_used", "tickets_opened", "NPS_score", "plan_type", "payment_status",
                  "signup_date")
 
 
 def feed_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    # Seen event ids and account states belong on disk, also in sessions built elsewhere.
+    spark.conf.set(STATE_STORE, RECOMMENDED_CONF[STATE_STORE])
     return read_stream(spark, data_dir, FEED)
 
 
@@ -130,14 +137,8 @@ def _newest_rows(rows: DataFrame) -> DataFrame:
 
 
 def _snapshot_manifest(spark: SparkSession, out_dir: str) -> list:
-    from pyspark.errors import AnalysisException
-    try:
-        return (spark.read.schema("batch_id bigint, path string")
-                .parquet(f"{out_dir}/snapshot_manifest").orderBy(F.desc("batch_id")).take(1))
-    except AnalysisException as exc:
-        if "PATH_NOT_FOUND" in str(exc):
-            return []
-        raise
+    log = read_written(spark, f"{out_dir}/snapshot_manifest", "batch_id bigint, path string")
+    return log.orderBy(F.desc("batch_id")).take(1)
 
 
 def current_rows(spark: SparkSession, out_dir: str) -> DataFrame:
@@ -146,7 +147,8 @@ def current_rows(spark: SparkSession, out_dir: str) -> DataFrame:
     Change files are partitioned by batch, so older batches are pruned at
     the scan; replayed batches collapse in the maximum.
     """
-    log = spark.read.parquet(f"{out_dir}/changes")
+    schema = read_written(spark, f"{out_dir}/schema", "row string").select("row").first()
+    log = read_written(spark, f"{out_dir}/changes", T.StructType.fromJson(json.loads(schema["row"])))
     newest = _snapshot_manifest(spark, out_dir)
     if newest:
         batch, path = newest[0]["batch_id"], newest[0]["path"]
@@ -166,7 +168,6 @@ def compact(spark: SparkSession, out_dir: str, batch_id: int) -> str:
 
     Nothing is deleted: older change files stay, readers just skip them.
     """
-    import uuid
     path = f"{out_dir}/snapshots/{batch_id}-{uuid.uuid4().hex}"
     current_rows(spark, out_dir).write.parquet(path)
     (spark.createDataFrame([(int(batch_id), path)], "batch_id bigint, path string")
@@ -188,12 +189,19 @@ def current_state_log(spark: SparkSession, data_dir: str, out_dir: str, score: b
     if score:
         boosted, forest = load_saved_ensembles(read_table(spark, data_dir, "model_trees"))
 
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
+    def log_rows(batch: DataFrame, batch_id: int) -> DataFrame:
         rows = score_frame(batch, boosted, forest) if score else batch
         rows = rows.withColumn("risk_category", risk_tier("churn_probability_xgb")) if score else rows
         payload = F.struct(*[c for c in rows.columns if c != "customer_id"])
-        (rows.select("customer_id", "event_time", "event_id", payload.alias("row"),
-                     F.lit(batch_id).cast("bigint").alias("batch_id"))
+        return rows.select("customer_id", "event_time", "event_id", payload.alias("row"),
+                           F.lit(batch_id).cast("bigint").alias("batch_id"))
+
+    # Readers need the log's columns even if no event ever arrives.
+    schema = log_rows(changes, 0).schema.json()
+    spark.range(1).select(F.lit(schema).alias("row")).write.mode("overwrite").parquet(f"{out_dir}/schema")
+
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        (log_rows(batch, batch_id)
          .write.mode("append").partitionBy("batch_id").parquet(f"{out_dir}/changes"))
         if compact_every and (batch_id + 1) % compact_every == 0:
             compact(spark, out_dir, batch_id)
@@ -251,8 +259,12 @@ def upsert_customer_state(spark: SparkSession, data_dir: str, out_dir: str | Non
     base = read_table(spark, data_dir, "subscribers").select(*layout.CUSTOMER_COLUMNS).distinct()
     keep = base.join(feed_state.select("customer_id"), "customer_id", "left_anti")
     merged = feed_state.unionByName(keep.withColumn("state_source", F.lit("base")))
-    merged.write.mode("errorifexists").parquet(f"{out_dir}/merged")
-    return spark.read.parquet(f"{out_dir}/merged")
+    # Every run writes a new version; the newest entry of the log names the current one.
+    path = f"{out_dir}/merged/{uuid.uuid4().hex}"
+    merged.write.parquet(path)
+    (spark.range(1).select(F.current_timestamp().alias("written_at"), F.lit(path).alias("path"))
+     .write.mode("append").parquet(f"{out_dir}/versions"))
+    return spark.read.parquet(path)
 
 
 # --- Batch reports over the exactly-once event table -----------------------------

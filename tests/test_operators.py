@@ -135,7 +135,7 @@ def test_top_accounts_with_a_head_full_of_copies(spark, small_dir):
     table = scored.unionByName(big.crossJoin(spark.range(3000)).drop("id"))
     folder = tempfile.mkdtemp(prefix="churnlens-top-")
     table.write.parquet(os.path.join(folder, "scored_customers.parquet"))
-    got = risk.top_revenue_at_risk_accounts(spark, folder, top=20, head_factor=2).collect()
+    got = risk.top_revenue_at_risk_accounts(spark, folder, top=20).collect()
     cand = table.where("churn_probability_xgb >= 0.7 and monthly_revenue is not null "
                        "and not isnan(churn_probability_xgb)").distinct().toPandas()
     cand = cand.sort_values(["monthly_revenue", "churn_probability_xgb", "customer_id"],
