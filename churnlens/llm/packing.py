@@ -175,7 +175,10 @@ def pack_documents(docs: DataFrame, ranks: bytes, capacity: int = CAPACITY, bloc
     blocks = max(1, -(-pieces.count() // block))
 
     def fill(batches):
-        rows = pd.concat(list(batches), ignore_index=True)
+        parts = list(batches)
+        if not parts:
+            return
+        rows = pd.concat(parts, ignore_index=True)
         lengths = rows["length"].tolist()
         sequence, offset = np.zeros(len(rows), np.int64), np.zeros(len(rows), np.int64)
         for number, items in enumerate(pack(lengths, capacity), TaskContext.get().partitionId() << 32):
