@@ -46,7 +46,10 @@ def with_revisits(pages: DataFrame, least: int = LEAST_REVISIT) -> DataFrame:
     keepers = (rows.where(F.col("payload_bytes") >= least).groupBy("digest")
                .agg(F.max("page_id").alias("keeper"), F.count(F.lit(1)).alias("pages"))
                .where(F.col("pages") > 1).drop("pages"))
-    return (rows.join(keepers, "digest", "left")
+    # Stored, its size is known: Spark then joins a small table without moving the payloads.
+    path = work_path(pages.sparkSession, "repeated-pages")
+    keepers.write.parquet(path)
+    return (rows.join(pages.sparkSession.read.parquet(path), "digest", "left")
             .withColumn("refers_to", F.when(F.col("page_id") < F.col("keeper"), F.col("keeper"))).drop("keeper"))
 
 
@@ -86,7 +89,7 @@ def write_archive(pages: DataFrame, path: str, chunk: int = CHUNK) -> str:
                segmented & (F.col("chunk") == F.col("last"))),
         header("Content-Type", F.lit("application/http; msgtype=response"), first),
         header("Content-Length", F.octet_length(block).cast("string")), F.lit(END), block)
-    segments.select(record.alias("value")).write.option("lineSep", END * 2).text(path)
+    segments.select(record.alias("value")).write.option("lineSep", END * 2).option("compression", "gzip").text(path)
     return archive_id
 
 
