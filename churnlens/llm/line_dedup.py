@@ -92,11 +92,12 @@ def repeated_stretches(docs: DataFrame) -> DataFrame:
              .where(F.col("times") > 1).drop("times"))
     # Few pairs are repeated; only those carry their surroundings further.
     path = work_path(docs.sparkSession, "repeated-lines")
-    pairs.join(first, "pair").write.parquet(path)
+    pairs.drop("doc_id").join(first, "pair").write.parquet(path)
     repeated = docs.sparkSession.read.parquet(path)
-    origin = repeated.where(place == F.col("first")).groupBy("pair").agg(
+    is_first = (F.col("row") == F.col("first.row")) & (F.col("at") == F.col("first.at"))
+    origin = repeated.where(is_first).groupBy("pair").agg(
         F.first("before").alias("first_before"), F.first("behind").alias("first_behind"))
-    matches = repeated.where(place > F.col("first")).join(origin, "pair")
+    matches = repeated.where(~is_first).join(origin, "pair")
     spans = matches.select(
         "row", (F.col("at") - _same("before", "first_before", range(WINDOW - 1, -1, -1))).alias("first"),
         (F.col("at") + 1 + _same("behind", "first_behind", range(WINDOW))).alias("last")).distinct()
