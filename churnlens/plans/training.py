@@ -25,7 +25,6 @@ from pyspark.ml.feature import Imputer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from churnlens import layout
 from churnlens.functions.columns import ratio_or_zero
@@ -37,7 +36,7 @@ from churnlens.operators.treeshap import shap_frame
 from churnlens.plans.evaluation import metrics_from_counts, report_from_counts
 from churnlens.plans.saved_models import gain_importance_frame, mean_abs_shap, ranked_drivers
 from churnlens.session import ship_package, work_path
-from churnlens.sources.csv_files import write_csv
+from churnlens.sources.csv_files import publish_csv
 from churnlens.sources.model_store import StoredModel, ensemble_from_saved, load_model, save_model
 from churnlens.sources.tables import read_table
 
@@ -296,8 +295,7 @@ def trained_churn_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
 def boosted_training_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """Holdout log loss and accuracy of the boosted model using its first k trees, k = 1..100.
 
-    Each holdout row's per-tree margins are computed once in numpy; the
-    per-k sums are exploded and aggregated in Spark.
+    Each batch of holdout rows gives its sums for every k; Spark adds them up.
     """
     ship_package(spark)
     pair = fitted_models(spark, data_dir)
@@ -306,28 +304,20 @@ def boosted_training_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = _imputed(pair.boosted, holdout(spark, pair)).select(
         "churned", F.col(WEIGHT).cast("double").alias("w"), *IMPUTED_COLS)
 
-    def cumulative(batches):
+    def sums_by_size(batches):
         for pdf in batches:
             x = pdf[list(IMPUTED_COLS)].to_numpy(dtype=float, na_value=np.nan)
-            per_tree = leaf_values_per_tree(packed, x)
-            yield pd.DataFrame({"churned": pdf["churned"], "w": pdf["w"],
-                                "margins": list(np.cumsum(per_tree, axis=1))})
-
-    schema = T.StructType([T.StructField("churned", T.IntegerType()),
-                           T.StructField("w", T.DoubleType()),
-                           T.StructField("margins", T.ArrayType(T.DoubleType()))])
-    margins = rows.mapInPandas(cumulative, schema)
-    long = margins.select("churned", "w", F.posexplode("margins").alias("k", "m"))
-    p = F.lit(1.0) / (F.lit(1.0) + F.exp(-F.col("m")))
-    eps = 1e-15
-    pc = F.least(F.greatest(p, F.lit(eps)), F.lit(1 - eps))
-    y = F.col("churned").cast("double")
-    ll = -(y * F.log(pc) + (F.lit(1.0) - y) * F.log(F.lit(1.0) - pc)) * F.col("w")
-    hit = F.when((p > 0.5).cast("int") == F.col("churned"), F.col("w")).otherwise(F.lit(0.0))
-    curve = long.groupBy("k").agg(F.sum(ll).alias("ll"), F.sum(hit).alias("hits"),
-                                  F.sum("w").alias("n"))
-    return curve.select((F.col("k") + 1).cast("int").alias("trees"),
-                        (F.col("ll") / F.col("n")).alias("holdout_log_loss"),
+            margins = np.cumsum(leaf_values_per_tree(packed, x), axis=1)
+            y, w = pdf["churned"].to_numpy(float)[:, None], pdf["w"].to_numpy(float)[:, None]
+            p = 1 / (1 + np.exp(-margins))
+            kept = np.clip(p, 1e-15, 1 - 1e-15)
+            loss = -(y * np.log(kept) + (1 - y) * np.log(1 - kept))
+            yield pd.DataFrame({"trees": np.arange(1, p.shape[1] + 1), "loss": (w * loss).sum(axis=0),
+                                "hits": (w * ((p > 0.5) == y)).sum(axis=0), "n": w.sum()})
+
+    curve = rows.mapInPandas(sums_by_size, "trees int, loss double, hits double, n double").groupBy("trees").agg(
+        *[F.sum(c).alias(c) for c in ("loss", "hits", "n")])
+    return curve.select("trees", (F.col("loss") / F.col("n")).alias("holdout_log_loss"),
                         ratio_or_zero(F.col("hits"), F.col("n")).alias("holdout_accuracy"))
 
 
@@ -350,9 +340,7 @@ def score_customer_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     paths = _save_pair(spark, pair)
     boosted, forest = load_model(spark, paths["boosted"]), load_model(spark, paths["forest"])
     scored = score_batch_frame(read_table(spark, data_dir, "subscribers"), boosted, forest)
-    out = work_path(spark, "scored-customers")
-    write_csv(scored, out)
-    return scored
+    return publish_csv(scored, work_path(spark, "scored-customers"))
 
 
 def predicted_churn_by_plan(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,7 +15,7 @@ from churnlens import layout
 from churnlens.plans.saved_models import load_saved_ensembles, score_frame
 from churnlens.session import work_path
 from churnlens.sources import uploads as up
-from churnlens.sources.csv_files import write_csv
+from churnlens.sources.csv_files import publish_csv
 from churnlens.sources.tables import read_table
 
 
@@ -109,6 +109,4 @@ def score_uploaded_files(spark: SparkSession, data_dir: str) -> DataFrame:
     out = work_path(spark, "upload-scoring")
     parts = ingest(_lines(spark, data_dir), out)
     boosted, forest = load_saved_ensembles(read_table(spark, data_dir, "model_trees"))
-    scored = score_frame(parts["accepted"], boosted, forest)
-    write_csv(scored, f"{out}/scored_csv")
-    return scored
+    return publish_csv(score_frame(parts["accepted"], boosted, forest), out)

@@ -28,7 +28,7 @@ from __future__ import annotations
 import json
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -287,6 +287,39 @@ def risk_escalations(spark: SparkSession, data_dir: str, out_dir: str | None = N
                     F.col("previous_tier"), F.col("tier").alias("new_tier")))
 
 
+def exposure_by_day(events: DataFrame) -> DataFrame:
+    """Accounts, predicted churners and revenue at risk at the end of each day of scored, distinct ``events``.
+
+    An account counts with its newest event up to then.  Each day brings the
+    changes of the accounts that had events, and days are summed up from the first on.
+    """
+    churner = F.coalesce(F.col("churn_probability_xgb") > 0.5, F.lit(False))
+    state = F.struct("event_time", "event_id", churner.cast("int").alias("churner"),
+                     F.coalesce(F.when(churner, F.col("monthly_revenue")), F.lit(0.0)).alias("revenue"))
+    daily = events.groupBy("customer_id", utc_day("event_time").alias("day")).agg(F.max(state).alias("state"))
+    before = F.lag("state").over(Window.partitionBy("customer_id").orderBy("day"))
+
+    def change(field: str) -> Column:
+        return F.sum(F.col("state")[field] - F.coalesce(F.col("before")[field], F.lit(0))).alias(field)
+
+    changes = daily.withColumn("before", before).groupBy("day").agg(
+        F.count(F.when(F.col("before").isNull(), 1)).alias("account"), change("churner"), change("revenue"))
+    # One row per day; the window sees nothing else.
+    so_far = Window.orderBy("day").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    churners = F.sum("churner").over(so_far)
+    return changes.select("day", F.sum("account").over(so_far).alias("accounts"), churners.alias("churners"),
+                          F.when(churners == 0, 0.0).otherwise(F.sum("revenue").over(so_far)).alias("revenue_at_risk"))
+
+
+def revenue_at_risk_trend(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Daily revenue at risk over the accounts' newest states; late events correct their day and those after it."""
+    out_dir = out_dir or work_path(spark, "risk-trend")
+    boosted, _ = load_saved_ensembles(read_table(spark, data_dir, "model_trees"))
+    scored = score_frame(deduplicated(feed_stream(spark, data_dir)), boosted, None)
+    return exposure_by_day(_append_files(scored.select(
+        "event_id", "customer_id", "event_time", "monthly_revenue", "churn_probability_xgb"), out_dir))
+
+
 def feed_daily_volume(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Per event day and source: distinct events and distinct accounts."""
     events = feed_dedup_stream(spark, data_dir, out_dir)

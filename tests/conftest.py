@@ -16,7 +16,7 @@ import pytest
 from churnlens.session import build_session
 
 TABLES = ("subscribers", "churn_training", "scored_customers", "score_feed", "upload_lines",
-          "playbook", "model_trees")
+          "playbook", "model_trees", "score_history")
 
 
 def data_root() -> str:

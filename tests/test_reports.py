@@ -12,7 +12,7 @@ import math
 
 import pytest
 
-from churnlens.plans import encoding, evaluation, insights, risk
+from churnlens.plans import encoding, evaluation, insights, retention, risk, run_history
 from churnlens.streaming import feed
 from conftest import duck
 
@@ -57,6 +57,8 @@ CASES = [
     (encoding.unseen_category_levels, encoding.UNSEEN_CATEGORY_LEVELS_SQL),
     (encoding.preview_rows, encoding.PREVIEW_ROWS_SQL),
     (feed.late_arrivals_by_day, feed.LATE_ARRIVALS_BY_DAY_SQL),
+    (retention.retention_survival_curve, retention.RETENTION_SURVIVAL_CURVE_SQL),
+    (run_history.revenue_at_risk_movements, run_history.REVENUE_AT_RISK_MOVEMENTS_SQL),
 ]
 
 
