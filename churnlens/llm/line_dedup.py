@@ -20,6 +20,8 @@ Everything is a DataFrame or SQL expression.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -49,9 +51,12 @@ def _computed(df: DataFrame, **columns: Column) -> DataFrame:
     return df.select("*", F.inline(F.array(F.struct(*[c.alias(name) for name, c in columns.items()]))))
 
 
-def _around(hashes: str, start: Column, length: int) -> Column:
-    """The high halves of ``length`` line hashes from position ``start`` on (from 0), null beyond the ends of the text."""
-    return F.array(*[F.when(start + i >= 0, F.shiftright(F.get(hashes, start + i), 32)).cast("int") for i in range(length)])
+def _halves(hashes: str, first: Column, second: Column) -> Column:
+    """The high halves of two line hashes as one number; 0 stands for a line beyond the ends of the text."""
+    def half(i: Column) -> Column:
+        return F.coalesce(F.when(i >= 0, F.shiftrightunsigned(F.get(hashes, i), 32)), F.lit(0))
+
+    return F.shiftleft(half(first), 32).bitwiseOR(half(second))
 
 
 def selected_pairs(docs: DataFrame) -> DataFrame:
@@ -73,14 +78,15 @@ def selected_pairs(docs: DataFrame) -> DataFrame:
     at = F.col("at")
     return chosen.select(
         "doc_id", "row", "at", F.xxhash64(F.get("lines", at), F.get("lines", at + 1)).alias("pair"),
-        _around("lines", at - WINDOW, WINDOW).alias("before"), _around("lines", at + 2, WINDOW).alias("behind"))
+        *[_halves("lines", at - i, at + 1 + i).alias(f"near{i}") for i in range(1, WINDOW + 1)])
 
 
-def _same(own: str, other: str, order: range) -> Column:
-    """How many lines agree in a row, taken in ``order``."""
+def _same(side: Callable[[Column], Column]) -> Column:
+    """How many lines on one side of two equal pairs agree in a row; ``side`` takes its half of ``near``."""
     agree = F.lit(0)
-    for i in reversed(order):
-        agree = F.when(F.get(own, F.lit(i)) == F.get(other, F.lit(i)), agree + 1).otherwise(F.lit(0))
+    for i in range(WINDOW, 0, -1):
+        own, other = side(F.col(f"near{i}")), side(F.col(f"first_near{i}"))
+        agree = F.when((own == other) & (own != 0), agree + 1).otherwise(F.lit(0))
     return agree
 
 
@@ -96,11 +102,11 @@ def repeated_stretches(docs: DataFrame) -> DataFrame:
     repeated = docs.sparkSession.read.parquet(path)
     is_first = (F.col("row") == F.col("first.row")) & (F.col("at") == F.col("first.at"))
     origin = repeated.where(is_first).groupBy("pair").agg(
-        F.first("before").alias("first_before"), F.first("behind").alias("first_behind"))
+        *[F.first(name).alias(f"first_{name}") for name in (f"near{i}" for i in range(1, WINDOW + 1))])
     matches = repeated.where(~is_first).join(origin, "pair")
-    spans = matches.select(
-        "row", (F.col("at") - _same("before", "first_before", range(WINDOW - 1, -1, -1))).alias("first"),
-        (F.col("at") + 1 + _same("behind", "first_behind", range(WINDOW))).alias("last")).distinct()
+    before, behind = _same(lambda x: F.shiftrightunsigned(x, 32)), _same(lambda x: x.bitwiseAND(F.lit(0xFFFFFFFF)))
+    spans = matches.select("row", (F.col("at") - before).alias("first"),
+                           (F.col("at") + 1 + behind).alias("last")).distinct()
     # Merge stretches that overlap or touch.
     in_text = Window.partitionBy("row").orderBy("first", "last")
     reach = F.max("last").over(in_text.rowsBetween(Window.unboundedPreceding, -1))
