@@ -32,8 +32,8 @@ WINDOW = 3
 POSITION_BITS = 28       # enough for the lines of any text
 MIN_LINES = 2
 MIN_WORDS = 20
-# Behind a line break, or behind punctuation before a space.
-LINE_END = r"(?<=\n)|(?<=[.!?,;:])(?= )"
+# Behind a line break, or behind punctuation before a space; most places fail the first test.
+LINE_END = r"(?<=[\n.!?,;:])(?:(?= )|(?<=\n))"
 BLANKS = " \t\n\r"
 
 
@@ -64,11 +64,11 @@ def selected_pairs(docs: DataFrame) -> DataFrame:
 
     ``docs`` has ``doc_id``, ``row`` (a hash telling texts apart) and ``text``.
     """
-    line = F.transform(_lines(F.col("text")), lambda x: F.btrim(x, F.lit(BLANKS)))
-    hashed = _computed(docs, lines=F.transform(F.filter(line, lambda x: x != ""), lambda x: F.xxhash64(x)))
+    every = F.transform(_lines(F.col("text")), lambda x: F.xxhash64(F.btrim(x, F.lit(BLANKS))))
+    hashed = _computed(docs, lines=F.array_remove(every, F.xxhash64(F.lit(""))))
     # A pair's rank is its hash with the position in the low bits.
-    ranks = F.transform(F.sequence(F.lit(0), F.size("lines") - 2), lambda i: F.shiftleft(
-        F.shiftright(F.xxhash64(F.get("lines", i), F.get("lines", i + 1)), POSITION_BITS), POSITION_BITS) + i)
+    ranks = F.transform(F.sequence(F.lit(0), F.size("lines") - 2), lambda i: F.xxhash64(
+        F.get("lines", i), F.get("lines", i + 1)).bitwiseAND(F.lit(-1 << POSITION_BITS)) + i)
     ranked = _computed(hashed.where(F.size("lines") >= 2), ranks=ranks)
     # The smallest rank of each window; texts shorter than a window form one.
     windows = F.transform(F.sequence(F.lit(0), F.greatest(F.size("ranks") - WINDOW, F.lit(0))),
