@@ -29,7 +29,8 @@ def require_columns(df: DataFrame, required: Sequence[str] = layout.REQUIRED_COL
 
 
 def feature_columns(df: DataFrame, features: Sequence[str] = layout.MODEL_FEATURES,
-                    zero_fill_absent: bool = True) -> dict[str, Column]:
+                    zero_fill_absent: bool = True,
+                    indicator_levels: Sequence[tuple[str, str]] = layout.INDICATOR_LEVELS) -> dict[str, Column]:
     """Column expression for each model feature of ``df``.
 
     Numeric columns become doubles (NaN becomes null so it routes as missing),
@@ -38,7 +39,7 @@ def feature_columns(df: DataFrame, features: Sequence[str] = layout.MODEL_FEATUR
     ``zero_fill_absent`` (the documented scoring behaviour) and null otherwise.
     """
     present = set(df.columns)
-    levels = {layout.indicator_name(c, lvl): (c, lvl) for c, lvl in layout.INDICATOR_LEVELS}
+    levels = {layout.indicator_name(c, lvl): (c, lvl) for c, lvl in indicator_levels}
     absent = F.lit(0.0) if zero_fill_absent else F.lit(None).cast("double")
     out: dict[str, Column] = {}
     for name in features:

@@ -15,6 +15,7 @@ binned training points itself and checkpoints boosting every 10 rounds.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -30,7 +31,7 @@ from churnlens import layout
 from churnlens.functions.columns import ratio_or_zero
 from churnlens.functions.features import category_vocabulary, feature_columns, require_columns
 from churnlens.operators.parallel import fixed_partitions
-from churnlens.operators.split import WEIGHT, expand_weights, stratified_split
+from churnlens.operators.split import WEIGHT, expand_weights, latest_as_test, stratified_split
 from churnlens.operators.trees import dense_trees, leaf_values_per_tree
 from churnlens.operators.treeshap import shap_frame
 from churnlens.plans.evaluation import metrics_from_counts, report_from_counts
@@ -51,11 +52,21 @@ SMALL_BOOSTED_SETTINGS = {"maxIter": 20, "maxDepth": 4, "stepSize": 0.3, "seed":
                           "lossType": "logistic"}
 
 
-def encode(df: DataFrame) -> DataFrame:
-    """``df`` plus the 13 model features as ``x_*`` columns (absent columns are 0)."""
-    cols = feature_columns(df, layout.MODEL_FEATURES, zero_fill_absent=True)
-    return df.select("*", *[cols[f].cast("double").alias(c)
-                            for f, c in zip(layout.MODEL_FEATURES, FEATURE_COLS)])
+def encode(df: DataFrame, features: Sequence[str] = layout.MODEL_FEATURES,
+           indicator_levels: Sequence[tuple[str, str]] = layout.INDICATOR_LEVELS) -> DataFrame:
+    """``df`` plus ``features`` as ``x_*`` columns (absent columns are 0)."""
+    cols = feature_columns(df, features, True, indicator_levels)
+    return df.select("*", *[cols[f].cast("double").alias(f"x_{layout.safe_name(f)}") for f in features])
+
+
+def encode_for(df: DataFrame, *models: StoredModel) -> DataFrame:
+    """``df`` plus the features of the layouts and vocabularies stored with ``models``."""
+    features = tuple(dict.fromkeys(f for m in models for f in m.features))
+    levels = dict.fromkeys(layout.INDICATOR_LEVELS)
+    for m in models:
+        known = m.vocabulary.where(F.col("indicator").isin(*features)).select("column", "level")
+        levels.update(dict.fromkeys(map(tuple, known.collect())))
+    return encode(df, features, tuple(levels))
 
 
 def labelled(training: DataFrame) -> DataFrame:
@@ -111,10 +122,13 @@ _FITTED: dict[tuple, FittedPair] = {}
 
 def split_table(spark: SparkSession, training: DataFrame) -> str:
     """Write the encoded, weighted stratified split to the work folder; returns its path."""
-    rows = labelled(training).withColumn("label", F.col("churned").cast("double"))
-    split = stratified_split(rows, "churned", "customer_id", 0.2, 42)
-    path = work_path(spark, "training-split")
-    encode(expand_weights(split).withColumn(WEIGHT, F.lit(1).cast("bigint"))).write.parquet(path)
+    return _write_split(stratified_split(labelled(training), "churned", "customer_id", 0.2, 42))
+
+
+def _write_split(split: DataFrame) -> str:
+    path = work_path(split.sparkSession, "training-split")
+    rows = expand_weights(split).withColumn("label", F.col("churned").cast("double"))
+    encode(rows.withColumn(WEIGHT, F.lit(1).cast("bigint"))).write.parquet(path)
     return path
 
 
@@ -185,6 +199,31 @@ def holdout_metrics(spark: SparkSession, pair: FittedPair, model: StoredModel) -
     return metrics_from_counts(scored.agg(*weighted_counts(scored, "churn_prediction_m")))
 
 
+def time_ordered_evaluation(spark: SparkSession, data_dir: str, boosted_settings: dict = BOOSTED_SETTINGS,
+                            forest_settings: dict = FOREST_SETTINGS) -> DataFrame:
+    """Both models tested on the fifth of the customers labelled last, fitted on those labelled before.
+
+    Rows without a label or a label date are left out; of several dates the latest counts.
+    """
+    dates = (read_table(spark, data_dir, "churn_label_dates").where(F.col("label_date").isNotNull())
+             .groupBy("customer_id").agg(F.max("label_date").alias("label_date")))
+    rows = labelled(read_table(spark, data_dir, "churn_training")).join(dates, "customer_id")
+    path = _write_split(latest_as_test(rows, "label_date", "customer_id", 0.2))
+    split = spark.read.parquet(path)
+    train = split.where(~F.col("is_test"))
+    n_train, test_from = split.agg(F.count(F.when(~F.col("is_test"), 1)),
+                                   F.min(F.when(F.col("is_test"), F.col("label_date")))).first()
+    vocabulary = category_vocabulary(train)
+    boosted = fit(train, "boosted", boosted_settings, vocabulary)
+    forest = fit(train, "forest", forest_settings, vocabulary)
+    pair = FittedPair(boosted, forest, path, n_train, 0)
+    parts = [holdout_metrics(spark, pair, m).select(
+        F.lit(m.kind).alias("model"), F.lit(n_train).cast("bigint").alias("n_train"), F.col("n").alias("n_test"),
+        F.lit(test_from).cast("date").alias("test_from"), "accuracy", "precision", "recall", "f1")
+        for m in (boosted, forest)]
+    return parts[0].unionByName(parts[1])
+
+
 def _save_pair(spark: SparkSession, pair: FittedPair) -> dict[str, str]:
     paths = {}
     for name, model in (("boosted", pair.boosted), ("forest", pair.forest)):
@@ -324,12 +363,12 @@ def boosted_training_curve(spark: SparkSession, data_dir: str) -> DataFrame:
 def score_batch_frame(customers: DataFrame, boosted: StoredModel, forest: StoredModel) -> DataFrame:
     """Customers scored by both fitted models; input columns unchanged, rows 1:1.
 
-    Stops before any job when a required categorical column is missing.
-    The two models are never blended.
+    Features follow the layout stored with the models.  Stops before any job when a
+    required categorical column is missing.  The two models are never blended.
     """
     require_columns(customers, layout.REQUIRED_COLUMNS, "scoring")
     cols = customers.columns
-    enc = encode(customers)
+    enc = encode_for(customers, boosted, forest)
     both = churn_probability(forest, churn_probability(boosted, enc, "xgb"), "rf")
     return both.select(*cols, *layout.SCORE_COLUMNS)
 

@@ -147,6 +147,11 @@ def test_retraining_commits_one_version_per_landing(spark, small_dir):
     assert rows[0]["training_rows"] < rows[1]["training_rows"] == labelled["churned"].notna().sum()
     boosted, forest = retrain.current_models(spark, out)
     assert boosted.path == rows[1]["boosted_path"]
+    customers = spark.read.parquet(os.path.join(small_dir, "subscribers.parquet"))
+    scored = retrain.score_with_newest(spark, out, customers).toPandas()
+    assert len(scored) == customers.count()
+    assert set(scored["model_version"]) == {2} and set(scored["labelled_rows"]) == {rows[1]["training_rows"]}
+    assert ((scored["churn_probability_xgb"] > 0.5) == (scored["churn_prediction_xgb"] == 1)).all()
 
 
 def test_snapshots_and_later_changes_give_the_newest_state(spark, landing):
