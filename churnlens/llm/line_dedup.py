@@ -1,121 +1,108 @@
-"""Removing passages of lines that already stand in an earlier document.
-
-Lines are compared without the white space around them.  A line also ends at
-punctuation followed by a space, so a passage pasted into the middle of a
-running text is found too.  Blank lines are passed over.
-
-1. Winnowing: every pair of neighbouring lines is hashed, and of each
-   ``WINDOW`` pairs in a row the smallest hash is selected.  Two texts
-   sharing ``WINDOW + 1`` lines in a row therefore select the same pair there.
-2. Selected pairs are joined with their first occurrence in the corpus
-   (the smallest id, then position), never with each other, so a passage
-   found everywhere costs one match per occurrence.
-3. Each match is extended line by line in both directions.  Selected pairs lie
-   at most ``WINDOW`` apart, so reaching that far closes the gaps between them.
-4. The matched stretches of a text are merged.  Those of ``MIN_LINES`` lines and
-   ``MIN_WORDS`` words or more are deleted; the first occurrence stays.
+"""Removing passages that already stand in an earlier document or earlier in the same one.
+
+A passage is a run of ``RUN`` or more words, wherever it begins and ends in a
+line.  A word is deleted if it lies in such a run that also stands earlier in
+the corpus (by id, then position); the first occurrence stays.  White space
+only separates words.
+
+1. Winnowing: every ``GRAM`` neighbouring words are hashed, and of each ``WINDOW``
+   hashes in a row the smallest is selected.  Two texts sharing ``RUN`` words in
+   a row therefore select the same hash there.
+2. Only around hashes selected more than once can a run be repeated.  There,
+   every run of ``RUN`` words is hashed and joined with its first occurrence, never
+   with all others, so a passage found everywhere costs one match per occurrence.
+3. The repeated runs of a text are merged and deleted.  Each is a whole passage of one
+   earlier place, so chance matches of a few words never add up to a deletion.
 
 Everything is a DataFrame or SQL expression.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from churnlens.session import work_path
 from churnlens.sources.tables import read_table
 
-WINDOW = 3
-POSITION_BITS = 28       # enough for the lines of any text
-MIN_LINES = 2
-MIN_WORDS = 20
+RUN = 20
+GRAM = 10
+WINDOW = RUN - GRAM + 1
+PART = 5                 # words hashed together first; GRAM and RUN are multiples of it
+POSITION_BITS = 28       # enough for the words of any text
+BLANKS = " \t\n\r"
 # Behind a line break, or behind punctuation before a space; most places fail the first test.
 LINE_END = r"(?<=[\n.!?,;:])(?:(?= )|(?<=\n))"
-BLANKS = " \t\n\r"
-
-
-def _lines(text: Column) -> Column:
-    """``text`` in pieces that together make it up again."""
-    return F.split(text, LINE_END)
 
 
 def _computed(df: DataFrame, **columns: Column) -> DataFrame:
     """``df`` plus ``columns``, each computed once per row.
 
     A generator yields them.  Spark would copy the expressions of plain columns into
-    whatever uses them, here into functions called for every line.
+    whatever uses them, here into functions called for every word.
     """
     return df.select("*", F.inline(F.array(F.struct(*[c.alias(name) for name, c in columns.items()]))))
 
 
-def _halves(hashes: str, first: Column, second: Column) -> Column:
-    """The high halves of two line hashes as one number; 0 stands for a line beyond the ends of the text."""
-    def half(i: Column) -> Column:
-        return F.coalesce(F.when(i >= 0, F.shiftrightunsigned(F.get(hashes, i), 32)), F.lit(0))
+def _sliding(values: str, offsets: Iterable[int], combine: Callable[..., Column]) -> Column:
+    """``combine`` of the ``values`` at ``offsets`` from every place where all of them exist."""
+    return F.transform(F.sequence(F.lit(0), F.size(values) - 1 - max(offsets)),
+                       lambda i: combine(*[F.get(values, i + k) for k in offsets]))
+
+
+def _hashed_parts(docs: DataFrame) -> DataFrame:
+    """``docs`` with ``parts``, the hashes of every ``PART`` words in a row, for texts of ``RUN`` words or more."""
+    words = F.transform(F.split(F.btrim("text", F.lit(BLANKS)), f"[{BLANKS}]+"), lambda w: F.xxhash64(w))
+    long = _computed(docs, words=words).drop("text").where(F.size("words") >= RUN)
+    return _computed(long, parts=_sliding("words", range(PART), F.xxhash64)).drop("words")
+
+
+def _hash_at(place: Column, length: int) -> Column:
+    """The hash of the ``length`` words from ``place`` on."""
+    return F.xxhash64(*[F.get("parts", place + k) for k in range(0, length, PART)])
+
 
-    return F.shiftleft(half(first), 32).bitwiseOR(half(second))
+def selected_grams(docs: DataFrame) -> DataFrame:
+    """``row``, ``at`` and ``gram`` of the winnowed hashes of every text (``row``, ``text``)."""
+    # A gram's rank is its hash with the position in the low bits.
+    ranks = F.transform(F.sequence(F.lit(0), F.size("parts") - 1 - (GRAM - PART)), lambda i: _hash_at(
+        i, GRAM).bitwiseAND(F.lit(-1 << POSITION_BITS)) + i)
+    ranked = _computed(_hashed_parts(docs), ranks=ranks)
+    fours = _computed(ranked, fours=_sliding("ranks", range(4), F.least)).drop("ranks")
+    windows = _sliding("fours", (0, 4, WINDOW - 4), F.least)
+    at = F.col("rank").bitwiseAND(F.lit((1 << POSITION_BITS) - 1)).cast("int")
+    chosen = fours.select("row", "parts", F.explode(F.array_distinct(windows)).alias("rank")).withColumn("at", at)
+    return chosen.select("row", "at", _hash_at(F.col("at"), GRAM).alias("gram"))
 
 
-def selected_pairs(docs: DataFrame) -> DataFrame:
-    """The winnowed line pairs of every text, each with the ``WINDOW`` lines before and behind it.
+def repeated_runs(docs: DataFrame) -> DataFrame:
+    """``row`` and ``starts``, the word numbers at which runs begin that also stand earlier.
 
     ``docs`` has ``doc_id``, ``row`` (a hash telling texts apart) and ``text``.
     """
-    every = F.transform(_lines(F.col("text")), lambda x: F.xxhash64(F.btrim(x, F.lit(BLANKS))))
-    hashed = _computed(docs, lines=F.array_remove(every, F.xxhash64(F.lit(""))))
-    # A pair's rank is its hash with the position in the low bits.
-    ranks = F.transform(F.sequence(F.lit(0), F.size("lines") - 2), lambda i: F.xxhash64(
-        F.get("lines", i), F.get("lines", i + 1)).bitwiseAND(F.lit(-1 << POSITION_BITS)) + i)
-    ranked = _computed(hashed.where(F.size("lines") >= 2), ranks=ranks)
-    # The smallest rank of each window; texts shorter than a window form one.
-    windows = F.transform(F.sequence(F.lit(0), F.greatest(F.size("ranks") - WINDOW, F.lit(0))),
-                          lambda i: F.least(*[F.get("ranks", i + k) for k in range(WINDOW)]))
-    chosen = ranked.select("doc_id", "row", "lines", F.explode(F.array_distinct(windows)).alias("rank")).withColumn(
-        "at", F.col("rank").bitwiseAND(F.lit((1 << POSITION_BITS) - 1)).cast("int"))
-    at = F.col("at")
-    return chosen.select(
-        "doc_id", "row", "at", F.xxhash64(F.get("lines", at), F.get("lines", at + 1)).alias("pair"),
-        *[_halves("lines", at - i, at + 1 + i).alias(f"near{i}") for i in range(1, WINDOW + 1)])
-
-
-def _same(side: Callable[[Column], Column]) -> Column:
-    """How many lines on one side of two equal pairs agree in a row; ``side`` takes its half of ``near``."""
-    agree = F.lit(0)
-    for i in range(WINDOW, 0, -1):
-        own, other = side(F.col(f"near{i}")), side(F.col(f"first_near{i}"))
-        agree = F.when((own == other) & (own != 0), agree + 1).otherwise(F.lit(0))
-    return agree
-
-
-def repeated_stretches(docs: DataFrame) -> DataFrame:
-    """``row`` and ``stretches`` (``first``, ``last`` line, blank lines not counted) repeated from earlier texts."""
-    pairs = selected_pairs(docs)
-    place = F.struct("doc_id", "row", "at")
-    first = (pairs.groupBy("pair").agg(F.min(place).alias("first"), F.count(F.lit(1)).alias("times"))
-             .where(F.col("times") > 1).drop("times"))
-    # Few pairs are repeated; only those carry their surroundings further.
-    path = work_path(docs.sparkSession, "repeated-lines")
-    pairs.drop("doc_id").join(first, "pair").write.parquet(path)
-    repeated = docs.sparkSession.read.parquet(path)
-    is_first = (F.col("row") == F.col("first.row")) & (F.col("at") == F.col("first.at"))
-    origin = repeated.where(is_first).groupBy("pair").agg(
-        *[F.first(name).alias(f"first_{name}") for name in (f"near{i}" for i in range(1, WINDOW + 1))])
-    matches = repeated.where(~is_first).join(origin, "pair")
-    before, behind = _same(lambda x: F.shiftrightunsigned(x, 32)), _same(lambda x: x.bitwiseAND(F.lit(0xFFFFFFFF)))
-    spans = matches.select("row", (F.col("at") - before).alias("first"),
-                           (F.col("at") + 1 + behind).alias("last")).distinct()
-    # Merge stretches that overlap or touch.
-    in_text = Window.partitionBy("row").orderBy("first", "last")
-    reach = F.max("last").over(in_text.rowsBetween(Window.unboundedPreceding, -1))
-    starts = F.when(F.col("first") <= reach + 1, 0).otherwise(1)
-    merged = (spans.withColumn("starts", starts)
-              .withColumn("stretch", F.sum("starts").over(in_text.rowsBetween(Window.unboundedPreceding, 0)))
-              .groupBy("row", "stretch").agg(F.min("first").alias("first"), F.max("last").alias("last")))
-    return (merged.where(F.col("last") - F.col("first") + 1 >= MIN_LINES)
-            .groupBy("row").agg(F.collect_list(F.struct("first", "last")).alias("stretches")))
+    spark = docs.sparkSession
+    path = work_path(spark, "selected-grams")
+    selected_grams(docs.select("row", "text")).write.parquet(path)
+    grams = spark.read.parquet(path)
+    several = grams.groupBy("gram").agg(F.count(F.lit(1)).alias("times")).where(F.col("times") > 1).select("gram")
+    near = grams.join(several, "gram").groupBy("row").agg(F.collect_set("at").alias("near"))
+    last = F.size("parts") - 1 - (RUN - PART)
+    around = F.array_distinct(F.flatten(F.transform("near", lambda at: F.sequence(
+        F.greatest(at - (WINDOW - 1), F.lit(0)), F.least(at, last)))))
+    path = work_path(spark, "repeated-runs")
+    (_hashed_parts(docs.join(near, "row")).select("doc_id", "row", "parts", F.explode(around).alias("at"))
+     .select("doc_id", "row", "at", _hash_at(F.col("at"), RUN).alias("run")).write.parquet(path))
+    runs = spark.read.parquet(path)
+    first = (runs.groupBy("run").agg(F.min(F.struct("doc_id", "row", "at")).alias("first"),
+                                     F.count(F.lit(1)).alias("times"))
+             .where(F.col("times") > 1).select("run", F.col("first.row").alias("first_row"),
+                                               F.col("first.at").alias("first_at")))
+    # A run overlapping its own first occurrence is part of it.
+    later = (F.col("row") != F.col("first_row")) | (F.col("at") >= F.col("first_at") + RUN)
+    return (runs.select("row", "at", "run").join(first, "run").where(later)
+            .groupBy("row").agg(F.array_sort(F.collect_set("at")).alias("starts")))
 
 
 def remove_repeated_lines(docs: DataFrame) -> DataFrame:
@@ -123,33 +110,34 @@ def remove_repeated_lines(docs: DataFrame) -> DataFrame:
 
     Every row is returned, its other columns unchanged.  Null and empty texts
     stay as they are.  Rows equal in id and text count as one document, so
-    neither loses its text to the other.
+    neither loses its text to the other.  Lines lost in part count as removed.
     """
     columns = docs.columns
     row = F.xxhash64("doc_id", "text")
-    keyed = docs.select(F.struct(*columns).alias("kept"), row.alias("row"), "text")
-    found = repeated_stretches(docs.select("doc_id", row.alias("row"), "text"))
-    changed = F.col("stretches").isNotNull()
-    split = _computed(keyed.join(found, "row", "left").select("kept", "stretches"),
-                      lines=F.when(changed, _lines(F.col("kept.text"))))
-    filled = F.filter(F.sequence(F.lit(0), F.size("lines") - 1),
-                      lambda i: F.btrim(F.get("lines", i), F.lit(BLANKS)) != "")
-    numbered = _computed(split, filled=F.when(changed, filled))
-
-    def words(span: Column) -> Column:
-        passage = F.array_join(F.slice("lines", F.get("filled", span["first"]) + 1,
-                                       F.get("filled", span["last"]) - F.get("filled", span["first"]) + 1), "")
-        return F.size(F.split(F.btrim(passage, F.lit(BLANKS)), r"\s+"))
-
-    gone = F.flatten(F.transform(
-        F.filter("stretches", lambda s: words(s) >= MIN_WORDS),
-        lambda s: F.sequence(F.get("filled", s["first"]), F.get("filled", s["last"]))))
-    cut = _computed(numbered, gone=gone)
-    left = F.transform(F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), F.col("gone")),
-                       lambda i: F.get("lines", i))
-    done = _computed(cut, left_text=F.when(F.size("gone") > 0, F.array_join(left, "")).otherwise(F.col("kept.text")))
+    found = repeated_runs(docs.select("doc_id", row.alias("row"), "text"))
+    joined = docs.select(F.struct(*columns).alias("kept"), row.alias("row")).join(found, "row", "left")
+    changed = F.col("starts").isNotNull()
+    text = F.col("kept.text")
+    # Words with the white space behind them; together with that before the first they make up the text.
+    pieces = F.split(F.ltrim(text, F.lit(BLANKS)), f"(?<=[{BLANKS}])(?=[^{BLANKS}])")
+    begins = F.filter("starts", lambda x, i: (i == 0) | (x > F.get("starts", i - 1) + RUN))
+    ends = F.transform(F.filter("starts", lambda x, i: F.coalesce(F.get("starts", i + 1) > x + RUN, F.lit(True))),
+                       lambda x: x + RUN)
+    split = _computed(joined.select("kept", "starts"), pieces=F.when(changed, pieces),
+                      begins=F.when(changed, begins), ends=F.when(changed, ends))
+
+    def passage(start: Column, end: Column) -> Column:
+        return F.array_join(F.slice("pieces", start + 1, end - start), "")
+
+    left = F.transform(F.concat("begins", F.array(F.size("pieces"))), lambda b, i: passage(
+        F.when(i == 0, 0).otherwise(F.get("ends", i - 1)), b))
+    lines = F.transform("begins", lambda b, i: F.size(F.filter(
+        F.split(passage(b, F.get("ends", i)), LINE_END), lambda x: F.btrim(x, F.lit(BLANKS)) != "")))
+    before = F.substring(text, F.lit(1), F.length(text) - F.length(F.ltrim(text, F.lit(BLANKS))))
+    done = _computed(split, left_text=F.when(changed, F.concat(before, F.array_join(left, ""))).otherwise(text),
+                     lost=F.when(changed, F.aggregate(lines, F.lit(0), lambda a, b: a + b)).otherwise(0))
     return done.select(*[(F.col("left_text") if c == "text" else F.col("kept")[c]).alias(c) for c in columns],
-                       F.coalesce(F.when(F.col("gone").isNotNull(), F.size("gone")), F.lit(0)).alias("removed_lines"))
+                       F.col("lost").alias("removed_lines"))
 
 
 def deduplicated_documents(spark: SparkSession, data_dir: str) -> DataFrame:

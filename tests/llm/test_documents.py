@@ -123,6 +123,29 @@ def test_repeated_passages_leave_later_documents(spark):
     assert all(r["n_chars"] == len(r["text"]) for r in left.collect() if r["text"] is not None)
 
 
+def without_repeated_runs(texts, length=20):
+    """Plain reading of the rule: words in runs of ``length`` that also stand earlier are gone."""
+    seen, left = {}, []
+    for n, text in enumerate(texts):
+        w, gone = text.split(), set()
+        for i in range(len(w) - length + 1):
+            first = seen.setdefault(tuple(w[i:i + length]), (n, i))
+            if first[0] != n or i >= first[1] + length:
+                gone |= set(range(i, i + length))
+        left.append([x for i, x in enumerate(w) if i not in gone])
+    return left
+
+
+def test_passages_inside_long_lines_are_found(spark):
+    rng = random.Random(8)
+    passages = [words(rng, n) for n in (20, 21, 25, 50, 120)]
+    texts = [f" \n{words(rng, rng.randint(0, 40))} {p} {words(rng, rng.randint(0, 40))}"
+             for p in [*passages, *passages, words(rng, 19)] for _ in range(2)] + ["again and " * 40]
+    got = {r["doc_id"]: r for r in line_dedup.remove_repeated_lines(as_docs(spark, texts)).collect()}
+    assert [got[i]["text"].split() for i in range(len(texts))] == without_repeated_runs(texts)
+    assert all((got[i]["removed_lines"] > 0) == (got[i]["text"] != t) for i, t in enumerate(texts))
+
+
 def test_benchmark_words_are_found_in_any_number_of_passes(spark, texts):
     rng = random.Random(6)
     items = [words(rng, 30), words(rng, 4), None, "", words(rng, 13)]
