@@ -146,6 +146,17 @@ def test_passages_inside_long_lines_are_found(spark):
     assert all((got[i]["removed_lines"] > 0) == (got[i]["text"] != t) for i, t in enumerate(texts))
 
 
+def test_common_lines_neither_hide_nor_make_up_a_passage(spark):
+    rng = random.Random(9)
+    lines = [f"{words(rng, 7)}.\n" for _ in range(20)]
+    # Each pair of lines also stands in an earlier text of its own.
+    pairs = [f"{words(rng, 9)}.\n{a}{b}{words(rng, 9)}.\n" for a, b in zip(lines, lines[1:])]
+    repeated, single = "".join(lines[:10]), "".join(lines[10:])
+    texts = [*pairs, repeated, f"{words(rng, 9)}.\n{repeated}", single]
+    got = {r["doc_id"]: r["text"] for r in line_dedup.remove_repeated_lines(as_docs(spark, texts)).collect()}
+    assert [got[i] for i in range(len(texts))] == [*pairs, repeated, texts[-2][:-len(repeated)], single]
+
+
 def test_benchmark_words_are_found_in_any_number_of_passes(spark, texts):
     rng = random.Random(6)
     items = [words(rng, 30), words(rng, 4), None, "", words(rng, 13)]
