@@ -11,6 +11,7 @@ language, chosen by a hash of the id; every document is then identified from
 its whole text.  An n-gram is entered for the languages in which it is at
 least ``SHARE`` times as frequent as in the language that uses it most, so
 chance occurrences (quotes, names, a wrong label) do not fill the filter.
+The filter has so many slots that no language fills more than about half of them.
 """
 
 from __future__ import annotations
@@ -23,12 +24,13 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from churnlens.session import ship_package
+from churnlens.session import ship_package, work_path
 from churnlens.sources.tables import read_table
 
 GRAM_SIZES = (2, 3, 4)
 HASHES = 3
-SLOTS = 1 << 20
+SLOTS = 1 << 20          # at least
+SLOTS_A_GRAM = HASHES / np.log(2)       # fills half of the slots
 PER_LANGUAGE = 4000
 SHARE = 0.35
 BLOCK = 1 << 20          # letters looked up at once, so long texts need no more memory
@@ -92,7 +94,10 @@ def is_held_out(doc_id: Column) -> Column:
 
 
 def fit_filter(labelled: DataFrame, per_language: int = PER_LANGUAGE, slots: int = SLOTS) -> LanguageFilter:
-    """Fit the filter on ``labelled`` (``doc_id``, ``text``, ``lang``); rows without text or label are left out."""
+    """Fit the filter on ``labelled`` (``doc_id``, ``text``, ``lang``); rows without text or label are left out.
+
+    It has ``slots`` slots, or more if a language has too many n-grams for them.
+    """
     ship_package(labelled.sparkSession)
     known = labelled.where(F.col("text").isNotNull() & F.col("lang").isNotNull())
     sizes = {r["lang"]: r["n"] for r in known.groupBy("lang").agg(F.count(F.lit(1)).alias("n")).collect()}
@@ -118,6 +123,11 @@ def fit_filter(labelled: DataFrame, per_language: int = PER_LANGUAGE, slots: int
     rates = [F.col(f"f{i}") for i in range(len(languages))]
     most = F.greatest(*rates, F.lit(0.0))
     bits = F.array(*[r >= most * SHARE for r in rates])
+    path = work_path(labelled.sparkSession, "language-grams")
+    by_language.select("gram", bits.alias("bits")).write.parquet(path)
+    grams = labelled.sparkSession.read.parquet(path)
+    known_grams = grams.agg(*[F.sum(F.get("bits", F.lit(i)).cast("long")) for i in range(len(languages))]).first()
+    slots = max(slots, int(np.ceil(max(n or 0 for n in known_grams) * SLOTS_A_GRAM)))
     masks = np.zeros((slots, (len(languages) + 7) // 8), np.uint8)
 
     def to_slots(batches):
@@ -130,7 +140,7 @@ def fit_filter(labelled: DataFrame, per_language: int = PER_LANGUAGE, slots: int
                                             "mask": packed[:, byte].astype(np.int32)})
 
     # At most one row per slot and mask byte reaches the driver, whatever the corpus.
-    entered = (by_language.select("gram", bits.alias("bits")).mapInPandas(to_slots, "place long, mask int")
+    entered = (grams.mapInPandas(to_slots, "place long, mask int")
                .groupBy("place").agg(F.bit_or("mask").alias("mask")).toPandas())
     masks.reshape(-1)[entered["place"].to_numpy()] = entered["mask"].to_numpy()
     filled = np.unpackbits(masks, axis=1, bitorder="little")[:, :len(languages)].mean(axis=0)

@@ -195,6 +195,16 @@ def test_held_out_documents_get_their_language(spark, small_dir):
     assert sum(lang[r["doc_id"]] == r["lang_pred"] for r in held_out) >= 0.98 * len(held_out)
 
 
+def test_many_ngrams_do_not_fill_the_language_filter(spark):
+    rng = random.Random(10)
+    # Made-up texts without spaces in two scripts of many letters.
+    texts = ["".join(chr(start + rng.randrange(5000)) for _ in range(300)) for start in (0x4E00, 0xAC00) * 40]
+    docs = as_docs(spark, texts).withColumn("lang", near_dedup.F.when(near_dedup.F.col("doc_id") % 2 == 0, "a").otherwise("b"))
+    model = language_id.fit_filter(docs, slots=1 << 10)
+    assert max(model.false_positives) < 0.6 ** language_id.HASHES
+    assert [language_id.predict(t, model)[0] for t in texts] == ["a", "b"] * 40
+
+
 def test_texts_without_letters_have_no_language(spark):
     docs = as_docs(spark, [None, "", "123 !?", "some words"]).withColumn("lang", near_dedup.F.lit("xx"))
     kept = language_id.drop_unidentified(docs)
