@@ -36,6 +36,8 @@ SHARE = 0.35
 BLOCK = 1 << 20          # letters looked up at once, so long texts need no more memory
 MULTIPLIERS = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9], dtype=np.uint64)
 UNDETERMINED = "und"
+LEAST_KNOWN = 0.5
+TYPICAL_OF = 500         # texts of each language that show how much of a typical one is known
 
 
 @dataclass
@@ -202,7 +204,51 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.select("doc_id", "held_out", "found.lang_pred", "found.score")
 
 
+def known_share(text: str | None, model: LanguageFilter) -> tuple[str | None, float, int]:
+    """The language knowing most n-grams of ``text``, its share of them, and their number."""
+    if not model.languages:
+        return None, 0.0, 0
+    counts, total = language_counts(text, model)
+    best = int(np.argmax(counts))
+    return model.languages[best], float(counts[best] / total) if total else 0.0, total
+
+
 def drop_unidentified(docs: DataFrame) -> DataFrame:
-    """``docs`` without the documents that have no language: those without any letter."""
-    language = language_of(docs.sparkSession, "text", fit_filter(docs))
-    return docs.where(language["lang_pred"] != UNDETERMINED)
+    """``docs`` without texts that have no letter or are in none of the labelled languages.
+
+    Two filters are fitted, each on half of the texts, and judge the other half, so no
+    text vouches for itself.  A text goes if its best language knows less than
+    ``LEAST_KNOWN`` of the share that it knows of a typical text with that label, by more than chance
+    explains; very short texts therefore stay.  Without labels all texts with letters stay.
+    """
+    spark = docs.sparkSession
+    half = F.pmod(F.xxhash64("text"), F.lit(2)).cast("int")
+    labelled = docs.select("doc_id", "text", "lang", half.alias("half"))
+    filters = spark.sparkContext.broadcast([fit_filter(labelled.where(F.col("half") != h)) for h in (0, 1)])
+
+    @F.pandas_udf("lang string, share double, grams long")
+    def known(texts: pd.Series, halves: pd.Series) -> pd.DataFrame:
+        return pd.DataFrame([known_share(t, filters.value[h]) for t, h in zip(texts, halves)],
+                            columns=["lang", "share", "grams"])
+
+    sizes = {r["lang"]: r["n"] for r in labelled.where(F.col("lang").isNotNull() & F.col("text").isNotNull())
+             .groupBy("lang").agg(F.count(F.lit(1)).alias("n")).collect()}
+    typical = {}
+    if sizes:
+        draw = F.create_map(*[F.lit(x) for k, n in sizes.items() for x in (k, min(1.0, TYPICAL_OF / n))])
+        part = F.pmod(F.xxhash64("text", "doc_id"), F.lit(1 << 30)) / F.lit(float(1 << 30))
+        judged = labelled.where(F.col("text").isNotNull() & (part < draw[F.col("lang")])).select(
+            "lang", known("text", "half").alias("found"))
+        typical = {r["lang"]: r["share"] for r in judged.where(F.col("lang") == F.col("found.lang"))
+                   .groupBy("lang").agg(F.median("found.share").alias("share")).collect()}
+
+    @F.pandas_udf("boolean")
+    def identified(texts: pd.Series, halves: pd.Series) -> pd.Series:
+        def one(text: str | None, h: int) -> bool:
+            if not text or not any(c.isalpha() for c in text):
+                return False
+            lang, share, grams = known_share(text, filters.value[h])
+            return share * grams + 3 * grams ** 0.5 >= LEAST_KNOWN * typical.get(lang, 0.0) * grams
+        return pd.Series([one(t, h) for t, h in zip(texts, halves)], dtype=bool)
+
+    return docs.where(identified("text", half))

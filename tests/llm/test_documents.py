@@ -211,6 +211,20 @@ def test_texts_without_letters_have_no_language(spark):
     assert [r["doc_id"] for r in kept.collect()] == [3] and kept.columns == docs.columns
 
 
+def test_texts_of_no_known_language_go_only_if_there_are_labels(spark):
+    rng = random.Random(11)
+    known = {"a": [words(rng, 1, "abcdefgh") for _ in range(200)], "b": [words(rng, 1, "mnopqrst") for _ in range(200)]}
+    texts = [" ".join(rng.choices(known[k], k=60)) for k in "ab" * 40]
+    # Made-up texts in letters that no labelled text has, one of them with a wrong label.
+    texts += [words(rng, 60, "жзийклмн"), words(rng, 60, "αβγδεζηθ"), "ab"]
+    lang = near_dedup.F.when(near_dedup.F.col("doc_id") == 81, None).when(
+        near_dedup.F.col("doc_id") % 2 == 0, "a").otherwise("b")
+    docs = as_docs(spark, texts)
+    kept = language_id.drop_unidentified(docs.withColumn("lang", lang)).collect()
+    assert sorted(r["doc_id"] for r in kept) == [*range(80), 82]
+    assert language_id.drop_unidentified(docs).count() == len(texts)
+
+
 def test_new_shards_take_rows_only_into_themselves(spark):
     docs = as_docs(spark, [f"t{i}" for i in range(3000)])
     tree = sharding.even_tree(16)
