@@ -276,6 +276,24 @@ def document_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def drop_near_duplicates(docs: DataFrame) -> DataFrame:
-    """``docs`` with one document of each component."""
-    kept = near_duplicates(docs.select("doc_id", "text")).where("kept").select("doc_id").distinct()
-    return docs.where(F.col("doc_id").isNull()).unionByName(docs.join(kept, "doc_id", "left_semi"))
+    """``docs`` with one row of each component.
+
+    Rows without an id, or sharing theirs with others, are told apart by id and text.
+    """
+    spark = docs.sparkSession
+    doc_id = F.col("doc_id").cast("long")
+    path = work_path(spark, "shared-ids")
+    (docs.select(doc_id.alias("id")).groupBy("id").agg(F.count(F.lit(1)).alias("times"))
+     .where((F.col("times") > 1) & F.col("id").isNotNull()).select("id", F.lit(True).alias("shared")).write.parquet(path))
+    rows = docs.select(doc_id.alias("id"), F.struct(*docs.columns).alias("row")).join(
+        spark.read.parquet(path), "id", "left")
+    own = F.col("id").isNotNull() & F.col("shared").isNull()
+    # Made-up keys are above usual ids, so a document with an id of its own is kept before others.
+    made_up = F.xxhash64("id", "row.text").bitwiseAND(F.lit((1 << 62) - 1)).bitwiseOR(F.lit(1 << 62))
+    keyed = rows.select(F.when(own, F.col("id")).otherwise(made_up).alias("doc_id"), own.alias("own"), "row")
+    path = work_path(spark, "near-kept")
+    (near_duplicates(keyed.select("doc_id", "row.text")).where("kept").select("doc_id").distinct()
+     .write.parquet(path))
+    left = keyed.join(spark.read.parquet(path), "doc_id", "left_semi")
+    once = left.where(F.col("own")).unionByName(left.where(~F.col("own")).dropDuplicates(["doc_id"]))
+    return once.select("row.*")

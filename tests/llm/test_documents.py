@@ -109,6 +109,15 @@ def test_near_duplicates_match_all_pairs(spark, texts, monkeypatch):
     assert kept.columns == docs.columns and kept.count() == sum(e[3] for e in expected)
 
 
+def test_rows_without_an_id_of_their_own_are_compared_too(spark):
+    rng = random.Random(12)
+    a, b, c, d = (words(rng, 60) for _ in range(4))
+    rows = [(1, a), (1, a), (1, b), (None, c), (None, c), (None, a), (2, d), (3, f"{d} end"), (None, d)]
+    kept = near_dedup.drop_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"))
+    got = [tuple(r) for r in kept.collect()]
+    assert sorted(t for _, t in got) == sorted([a, b, c, d]) and (2, d) in got
+
+
 def test_repeated_passages_leave_later_documents(spark):
     rng = random.Random(5)
     passage = "".join(f"{words(rng, 9)}. {words(rng, 8)}\n" for _ in range(4))
