@@ -35,7 +35,6 @@ BLOCK = 100_000          # pieces packed together; blocks share no sequence
 # How the byte-level tokenizer splits texts before merging bytes.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 SPECIAL = "<|endoftext|>"
-MOST_LENGTHS = 32        # different lengths of one sequence tried for exchanges
 PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
 
 
@@ -126,7 +125,7 @@ def improve(bins: list[list[int]], lengths: list[int], capacity: int) -> list[li
         enter(target)
 
     def step(source: int) -> bool:
-        items = list({lengths[i]: i for i in bins[source]}.values())[:MOST_LENGTHS]
+        items = list({lengths[i]: i for i in bins[source]}.values())
         for i in items:          # move one where it fits best, if that sequence becomes the fuller one
             gap = min((g for g in by_gap if g >= lengths[i]), default=None)
             if gap is not None and gap - lengths[i] < gaps[source]:

@@ -86,6 +86,12 @@ def test_local_search_only_saves_sequences():
     assert len(packing.pack(lengths)) < len(packing.best_fit(lengths, 1024))
 
 
+def test_local_search_tries_every_length():
+    lengths = [*range(2, 35), 1, 1023]
+    bins = packing.improve([list(range(34)), [34]], lengths, 1024)
+    assert sorted(sum(lengths[i] for i in b) for b in bins) == [sum(range(2, 35)), 1024]
+
+
 def test_near_duplicates_match_all_pairs(spark, texts, monkeypatch):
     def shingle_set(text):
         w = re.findall("[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
