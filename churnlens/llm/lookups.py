@@ -33,9 +33,9 @@ def add_joined(rows: DataFrame, items: str, table: DataFrame, key: str, sums: di
     """``rows`` without ``items``, each column named in ``sums`` raised by what its items add.
 
     ``items`` is an array of structs of ``key`` and ``times``; ``rows`` has a unique number ``row``.
-    A sum is an expression of ``times`` and the columns of ``table``.
+    A sum is an expression of the items' ``times`` and the other columns of ``table``.
     """
-    found = (rows.where(F.size(items) > 0).select("row", F.inline(items)).join(table, key)
+    found = (rows.where(F.size(items) > 0).select("row", F.inline(items)).join(table.drop("times"), key)
              .groupBy("row").agg(*[F.sum(value).alias(f"more_{name}") for name, value in sums.items()]))
     more = {name: F.col(name) + F.coalesce(F.col(f"more_{name}"), F.lit(0)) for name in sums}
     return rows.drop(items).join(found, "row", "left").withColumns(more).drop(*[f"more_{name}" for name in sums])
