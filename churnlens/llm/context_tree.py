@@ -32,7 +32,7 @@ DEPTH = 5                # context bytes; a run and its byte fill 8 * (DEPTH + 1
 END = 0xFF               # stands before and behind every text; no UTF-8 text holds it
 AT_ONCE = 1 << 21        # bytes or runs worked on together
 COMMON_RUNS = 1 << 20    # runs and words whose values are sent to the tasks
-COMMON_WORDS = 1 << 18
+COMMON_WORDS = 1 << 17
 RUNS_PER_TASK = 1 << 20
 WORDS_AT_ONCE = 1 << 18
 LOWER = bytes(range(256)).lower()
@@ -80,7 +80,7 @@ def run_table(docs: DataFrame) -> DataFrame:
                 for runs in runs_of(text):
                     parts[out].append(runs)
                     waiting += len(runs)
-                    if waiting >= AT_ONCE:
+                    if waiting >= 2 * AT_ONCE:
                         yield from totals(parts)
                         waiting = 0
         yield from totals(parts)
@@ -173,7 +173,7 @@ def run_scores(table: DataFrame) -> DataFrame:
     # At most 256 contexts times 255 known beginnings of a byte, however large the corpus.
     top = (dealt.select("run", "trained").mapInPandas(sums, "bit int, node long, zeros double, ones double, below double")
            .groupBy("bit", "node").agg(*[F.sum(c).alias(c) for c in ("zeros", "ones", "below")]))
-    shared = spark.sparkContext.broadcast(upper_levels(top.toPandas()))
+    shared = spark.sparkContext.broadcast(upper_levels(top.toArrow().to_pandas()))
 
     def score(batches):
         rows = whole(batches)
@@ -240,8 +240,9 @@ def score_documents(docs: DataFrame, common_runs: int = COMMON_RUNS, common_word
     value = F.log10(F.col("trained") + 1) + unseen
     known = (F.col("trained") > 0).cast("long")
     shared = spark.sparkContext.broadcast((
-        most_frequent(runs, "times", common_runs).select("run", "score").toPandas(),
-        most_frequent(words, "times", common_words).select("word", value.alias("value"), known.alias("known")).toPandas()))
+        most_frequent(runs, "times", common_runs).select("run", "score").toArrow().to_pandas(),
+        most_frequent(words, "times", common_words).select("word", value.alias("value"), known.alias("known"))
+        .toArrow().to_pandas()))
 
     def add_up(batches):
         row = TaskContext.get().partitionId() << 40
