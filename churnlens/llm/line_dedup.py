@@ -1,25 +1,22 @@
 """Removing passages that already stand in an earlier document or earlier in the same one.
 
-A passage is a run of ``RUN`` or more words, wherever it begins and ends in a
-line.  A word is deleted if it lies in such a run that also stands earlier in
-the corpus (by id, then position); the first occurrence stays.  White space
-only separates words.
-
-1. Winnowing: every ``GRAM`` neighbouring words are hashed, and of each ``WINDOW``
-   hashes in a row the smallest is selected.  Two texts sharing ``RUN`` words in
-   a row therefore select the same hash there.
-2. Only around hashes selected more than once can a run be repeated.  There,
-   every run of ``RUN`` words is hashed and joined with its first occurrence, never
-   with all others, so a passage found everywhere costs one match per occurrence.
-3. The repeated runs of a text are merged and deleted.  Each is a whole passage of one
-   earlier place, so chance matches of a few words never add up to a deletion.
+A word is deleted if it lies in a passage of ``LINE`` or more words that also stands earlier in the corpus
+(by id, then position) and was found.  The first occurrence stays.  Passages of ``2 * LINE - 1``
+words (47) or more are always found, wherever they begin and end in a line; white space only separates words.
+
+1. Winnowing: of every ``LINE`` words in a row, the one with the smallest hash begins a line.  Texts that
+   share a passage therefore cut it into the same lines, however long those are that their authors wrote.
+2. The ``LINE`` words from there on are the line's fingerprint, long enough that common phrases don't hide
+   a passage.  Each fingerprint is joined with its first occurrence, never with all others.
+3. Neighbouring matches cover a passage without a gap, but for its ends.  They are extended word by word in
+   both directions, as long as the text goes on like the earlier one.
 
 Everything is a DataFrame or SQL expression.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,11 +24,10 @@ from pyspark.sql import functions as F
 from churnlens.session import work_path
 from churnlens.sources.tables import read_table
 
-RUN = 20
-GRAM = 10
-WINDOW = RUN - GRAM + 1
-PART = 5                 # words hashed together first; GRAM and RUN are multiples of it
-POSITION_BITS = 28       # enough for the words of any text
+LINE = 24
+SHIFTS = (1, 2, 4, 8, 8)     # minima of 2, 4, 8, 16 and then LINE neighbours
+POSITION_BITS = 28           # enough for the words of any text
+SMALL = 200_000              # documents holding first occurrences that are few enough to be sent to every task
 BLANKS = " \t\n\r"
 # Behind a line break, or behind punctuation before a space; most places fail the first test.
 LINE_END = r"(?<=[\n.!?,;:])(?:(?= )|(?<=\n))"
@@ -46,63 +42,99 @@ def _computed(df: DataFrame, **columns: Column) -> DataFrame:
     return df.select("*", F.inline(F.array(F.struct(*[c.alias(name) for name, c in columns.items()]))))
 
 
-def _sliding(values: str, offsets: Iterable[int], combine: Callable[..., Column]) -> Column:
-    """``combine`` of the ``values`` at ``offsets`` from every place where all of them exist."""
-    return F.transform(F.sequence(F.lit(0), F.size(values) - 1 - max(offsets)),
-                       lambda i: combine(*[F.get(values, i + k) for k in offsets]))
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with ``value`` computed once."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
 
 
-def _hashed_parts(docs: DataFrame) -> DataFrame:
-    """``docs`` with ``parts``, the hashes of every ``PART`` words in a row, for texts of ``RUN`` words or more."""
-    words = F.transform(F.split(F.btrim("text", F.lit(BLANKS)), f"[{BLANKS}]+"), lambda w: F.xxhash64(w))
-    long = _computed(docs, words=words).drop("text").where(F.size("words") >= RUN)
-    return _computed(long, parts=_sliding("words", range(PART), F.xxhash64)).drop("words")
+def _words(text: Column) -> Column:
+    return F.split(F.btrim(text, F.lit(BLANKS)), f"[{BLANKS}]+")
 
 
-def _hash_at(place: Column, length: int) -> Column:
-    """The hash of the ``length`` words from ``place`` on."""
-    return F.xxhash64(*[F.get("parts", place + k) for k in range(0, length, PART)])
+def _stored(df: DataFrame, name: str) -> DataFrame:
+    path = work_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
 
 
-def selected_grams(docs: DataFrame) -> DataFrame:
-    """``row``, ``at`` and ``gram`` of the winnowed hashes of every text (``row``, ``text``)."""
-    # A gram's rank is its hash with the position in the low bits.
-    ranks = F.transform(F.sequence(F.lit(0), F.size("parts") - 1 - (GRAM - PART)), lambda i: _hash_at(
-        i, GRAM).bitwiseAND(F.lit(-1 << POSITION_BITS)) + i)
-    ranked = _computed(_hashed_parts(docs), ranks=ranks)
-    fours = _computed(ranked, fours=_sliding("ranks", range(4), F.least)).drop("ranks")
-    windows = _sliding("fours", (0, 4, WINDOW - 4), F.least)
-    at = F.col("rank").bitwiseAND(F.lit((1 << POSITION_BITS) - 1)).cast("int")
-    chosen = fours.select("row", "parts", F.explode(F.array_distinct(windows)).alias("rank")).withColumn("at", at)
-    return chosen.select("row", "at", _hash_at(F.col("at"), GRAM).alias("gram"))
+def fingerprints(docs: DataFrame) -> DataFrame:
+    """``at`` and ``print`` of every line of ``docs`` (``text`` and others, which are kept)."""
+    rest = [c for c in docs.columns if c != "text"]
+    long = _computed(docs.select(*rest, _words(F.col("text")).alias("words")).where(F.size("words") >= LINE),
+                     # A word's rank is its hash with the position in the low bits.
+                     least=F.transform("words", lambda w, i: F.xxhash64(w).bitwiseAND(F.lit(-1 << POSITION_BITS)) + i))
+    for shift in SHIFTS:
+        fewer = F.zip_with("least", F.slice("least", F.lit(shift + 1), F.size("least")), lambda a, b: F.least(a, b))
+        long = _computed(long, fewer=fewer).drop("least").withColumnRenamed("fewer", "least")
+    # Windows that reach beyond the text are left out.
+    begins = F.array_distinct(F.slice("least", F.lit(1), F.size("words") - (LINE - 1)))
+    places = F.filter(F.transform(begins, lambda r: r.bitwiseAND(F.lit((1 << POSITION_BITS) - 1)).cast("int")),
+                      lambda at: at <= F.size("words") - LINE)
+    return long.select(*rest, F.inline(F.transform(places, lambda at: F.struct(
+        at.alias("at"), F.xxhash64(F.slice("words", at + 1, F.lit(LINE))).alias("print")))))
 
 
-def repeated_runs(docs: DataFrame) -> DataFrame:
-    """``row`` and ``starts``, the word numbers at which runs begin that also stand earlier.
+def matched_stretches(docs: DataFrame) -> DataFrame:
+    """``row`` and the stretches of its text that are covered by fingerprints standing earlier.
 
-    ``docs`` has ``doc_id``, ``row`` (a hash telling texts apart) and ``text``.
+    A stretch has a ``left`` and a ``right`` match: ``at`` in the text, found ``of`` another row there at
+    ``origin``.  ``docs`` has ``doc_id``, ``row`` (a hash telling texts apart) and ``text``.
     """
-    spark = docs.sparkSession
-    path = work_path(spark, "selected-grams")
-    selected_grams(docs.select("row", "text")).write.parquet(path)
-    grams = spark.read.parquet(path)
-    several = grams.groupBy("gram").agg(F.count(F.lit(1)).alias("times")).where(F.col("times") > 1).select("gram")
-    near = grams.join(several, "gram").groupBy("row").agg(F.collect_set("at").alias("near"))
-    last = F.size("parts") - 1 - (RUN - PART)
-    around = F.array_distinct(F.flatten(F.transform("near", lambda at: F.sequence(
-        F.greatest(at - (WINDOW - 1), F.lit(0)), F.least(at, last)))))
-    path = work_path(spark, "repeated-runs")
-    (_hashed_parts(docs.join(near, "row")).select("doc_id", "row", "parts", F.explode(around).alias("at"))
-     .select("doc_id", "row", "at", _hash_at(F.col("at"), RUN).alias("run")).write.parquet(path))
-    runs = spark.read.parquet(path)
-    first = (runs.groupBy("run").agg(F.min(F.struct("doc_id", "row", "at")).alias("first"),
-                                     F.count(F.lit(1)).alias("times"))
-             .where(F.col("times") > 1).select("run", F.col("first.row").alias("first_row"),
-                                               F.col("first.at").alias("first_at")))
-    # A run overlapping its own first occurrence is part of it.
-    later = (F.col("row") != F.col("first_row")) | (F.col("at") >= F.col("first_at") + RUN)
-    return (runs.select("row", "at", "run").join(first, "run").where(later)
-            .groupBy("row").agg(F.array_sort(F.collect_set("at")).alias("starts")))
+    prints = _stored(fingerprints(docs), "line-fingerprints")
+    first = (prints.groupBy("print").agg(F.min(F.struct("doc_id", "row", "at")).alias("first"), F.count(F.lit(1)).alias("times"))
+             .where(F.col("times") > 1)
+             .select("print", F.col("first.row").alias("of"), F.col("first.at").alias("origin")))
+    # A line overlapping its own first occurrence is part of it.
+    later = (F.col("row") != F.col("of")) | (F.col("at") >= F.col("origin") + LINE)
+    found = (prints.select("row", "at", "print").join(first, "print").where(later)
+             .groupBy("row").agg(F.array_sort(F.collect_set(F.struct("at", "of", "origin"))).alias("found")))
+    left = F.filter("found", lambda m, i: (i == 0) | (m["at"] > F.get("found", i - 1)["at"] + LINE))
+    right = F.filter("found", lambda m, i: F.coalesce(F.get("found", i + 1)["at"] > m["at"] + LINE, F.lit(True)))
+    return found.select("row", F.arrays_zip(left.alias("left"), right.alias("right")).alias("stretches"))
+
+
+def _common_length(own: Column, other: Column) -> Column:
+    """In how many first elements two arrays agree."""
+    return _once(F.zip_with(own, other, lambda a, b: a.eqNullSafe(b)), lambda same: F.when(
+        F.array_contains(same, False), F.array_position(same, False).cast("int") - 1).otherwise(F.size(same)))
+
+
+def _before(words: str, at: Column) -> Column:
+    """The up to ``LINE`` words before ``at``, the nearest first."""
+    start = F.greatest(at - LINE, F.lit(0))
+    return F.reverse(F.slice(words, start + 1, at - start))
+
+
+def repeated_passages(docs: DataFrame, small: int = SMALL) -> DataFrame:
+    """``row`` and its repeated passages in order, as ``sides``: the matches and how the earlier text goes on there."""
+    stretches = _stored(matched_stretches(docs), "matched-stretches")
+    sides = stretches.select("row", F.posexplode("stretches").alias("number", "s")).select("row", "number", F.inline(F.array(
+        F.struct(F.lit(False).alias("ahead"), "s.left.at", "s.left.of", "s.left.origin"),
+        F.struct(F.lit(True).alias("ahead"), "s.right.at", "s.right.of", "s.right.origin"))))
+    asked = _stored(sides.groupBy("of").agg(F.collect_set(F.struct("origin", "ahead")).alias("asked")), "earlier-places")
+    if asked.count() <= small:
+        asked = F.broadcast(asked)
+    earlier = docs.select(F.col("row").alias("of"), "text").join(asked, "of")
+    words = _computed(earlier.select("of", "asked", _words(F.col("text")).alias("w")), words=F.col("w")).drop("w")
+    answers = words.select("of", F.inline(F.transform("asked", lambda a: F.struct(
+        a["origin"].alias("origin"), a["ahead"].alias("ahead"),
+        F.when(a["ahead"], F.slice("words", a["origin"] + (LINE + 1), F.lit(LINE)))
+        .otherwise(_before("words", a["origin"])).alias("context")))))
+    return sides.join(answers, ["of", "origin", "ahead"]).groupBy("row").agg(F.array_sort(F.collect_set(
+        F.struct("number", "ahead", "at", "of", "origin", "context"))).alias("sides"))
+
+
+def _spans(words: str) -> Column:
+    """Where the passages of ``sides`` begin and end in ``words``, after extending them."""
+    def span(left: Column, right: Column) -> Column:
+        after = _common_length(F.slice(words, right["at"] + (LINE + 1), F.lit(LINE)), right["context"])
+        begin = left["at"] - _common_length(_before(words, left["at"]), left["context"])
+        return _once(after, lambda n: F.struct(
+            # Within one text, the first occurrence must stay whole.
+            F.when(right["of"] == F.col("row"), F.least(left["at"], F.greatest(begin, right["origin"] + LINE + n)))
+            .otherwise(begin).alias("begin"), (right["at"] + LINE + n).alias("end")))
+
+    return F.transform(F.filter("sides", lambda s: ~s["ahead"]), lambda left, i: span(left, F.get("sides", 2 * i + 1)))
 
 
 def remove_repeated_lines(docs: DataFrame) -> DataFrame:
@@ -114,17 +146,17 @@ def remove_repeated_lines(docs: DataFrame) -> DataFrame:
     """
     columns = docs.columns
     row = F.xxhash64("doc_id", "text")
-    found = repeated_runs(docs.select("doc_id", row.alias("row"), "text"))
+    found = repeated_passages(docs.select("doc_id", row.alias("row"), "text"))
     joined = docs.select(F.struct(*columns).alias("kept"), row.alias("row")).join(found, "row", "left")
-    changed = F.col("starts").isNotNull()
+    joined = _computed(joined, words=F.when(F.col("sides").isNotNull(), _words(F.col("kept.text"))))
+    changed = F.col("sides").isNotNull()
     text = F.col("kept.text")
     # Words with the white space behind them; together with that before the first they make up the text.
     pieces = F.split(F.ltrim(text, F.lit(BLANKS)), f"(?<=[{BLANKS}])(?=[^{BLANKS}])")
-    begins = F.filter("starts", lambda x, i: (i == 0) | (x > F.get("starts", i - 1) + RUN))
-    ends = F.transform(F.filter("starts", lambda x, i: F.coalesce(F.get("starts", i + 1) > x + RUN, F.lit(True))),
-                       lambda x: x + RUN)
-    split = _computed(joined.select("kept", "starts"), pieces=F.when(changed, pieces),
-                      begins=F.when(changed, begins), ends=F.when(changed, ends))
+    spans = _computed(joined, pieces=F.when(changed, pieces), spans=F.when(changed, _spans("words")))
+    ends = F.col("spans.end")
+    begins = F.transform("spans", lambda s, i: F.greatest(s["begin"], F.coalesce(F.get("spans", i - 1)["end"], F.lit(0))))
+    split = _computed(spans.select("kept", "sides", "pieces", "spans"), begins=begins, ends=ends)
 
     def passage(start: Column, end: Column) -> Column:
         return F.array_join(F.slice("pieces", start + 1, end - start), "")

@@ -138,27 +138,42 @@ def test_repeated_passages_leave_later_documents(spark):
     assert all(r["n_chars"] == len(r["text"]) for r in left.collect() if r["text"] is not None)
 
 
-def without_repeated_runs(texts, length=20):
-    """Plain reading of the rule: words in runs of ``length`` that also stand earlier are gone."""
-    seen, left = {}, []
+def longest_repeats(texts, length):
+    """Plain reading of the rule: words in runs of ``length`` that also stand earlier, by text."""
+    seen, gone = {}, []
     for n, text in enumerate(texts):
-        w, gone = text.split(), set()
+        w, own = text.split(), set()
         for i in range(len(w) - length + 1):
             first = seen.setdefault(tuple(w[i:i + length]), (n, i))
             if first[0] != n or i >= first[1] + length:
-                gone |= set(range(i, i + length))
-        left.append([x for i, x in enumerate(w) if i not in gone])
-    return left
+                own |= set(range(i, i + length))
+        gone.append(own)
+    return gone
 
 
 def test_passages_inside_long_lines_are_found(spark):
+    """From the length that is always found up, exactly the repeated words go; of shorter passages, none but those."""
     rng = random.Random(8)
-    passages = [words(rng, n) for n in (20, 21, 25, 50, 120)]
-    texts = [f" \n{words(rng, rng.randint(0, 40))} {p} {words(rng, rng.randint(0, 40))}"
-             for p in [*passages, *passages, words(rng, 19)] for _ in range(2)] + ["again and " * 40]
+    sure = 2 * line_dedup.LINE - 1
+    passages = [words(rng, n) for n in (sure, sure, sure + 1, 60, 120, 400)]
+    long = [f" \n{words(rng, rng.randint(0, 90))} {p} {words(rng, rng.randint(0, 90))}" for p in passages * 2 for _ in range(2)]
+    passages = [words(rng, n) for n in (19, 20, 24, 30, 40, sure - 1)]
+    short = [f"{words(rng, 30)} {p} {words(rng, 30)}" for p in passages for _ in range(3)]
+    texts = [*long, *short]
     got = {r["doc_id"]: r for r in line_dedup.remove_repeated_lines(as_docs(spark, texts)).collect()}
-    assert [got[i]["text"].split() for i in range(len(texts))] == without_repeated_runs(texts)
-    assert all((got[i]["removed_lines"] > 0) == (got[i]["text"] != t) for i, t in enumerate(texts))
+    for n, (text, gone) in enumerate(zip(texts, longest_repeats(texts, line_dedup.LINE))):
+        left = [w for i, w in enumerate(text.split()) if i not in gone]
+        assert got[n]["text"].split() in ([left] if n < len(long) else [left, text.split()])
+        assert (got[n]["removed_lines"] > 0) == (got[n]["text"] != text)
+
+
+def test_text_repeating_itself_keeps_its_beginning(spark):
+    rng = random.Random(10)
+    part = words(rng, 60)
+    texts = ["again and " * 100, f"{words(rng, 30)} {part} {part} {words(rng, 30)}"]
+    got = {r["doc_id"]: r["text"] for r in line_dedup.remove_repeated_lines(as_docs(spark, texts)).collect()}
+    assert got[0].startswith("again and " * 12) and len(got[0]) < len(texts[0]) / 2
+    assert got[1] == texts[1].replace(f"{part} {part}", part)
 
 
 def test_common_lines_neither_hide_nor_make_up_a_passage(spark):
