@@ -7,8 +7,6 @@ import os
 from dataclasses import dataclass, field
 from functools import lru_cache
 
-import numpy as np
-
 RANKS_FILE = "byte_bpe_50k.tiktoken"
 VOCABULARY_FILE = "byte_bpe_50k.json"
 # How the byte-level tokenizer splits texts before merging bytes.
@@ -53,12 +51,13 @@ def _thorough(vocabulary: ByteVocabulary, plain: bool):
     return tokenizer
 
 
-def byte_token_ids(text: str, vocabulary: ByteVocabulary, plain: bool = False) -> np.ndarray:
+def byte_token_ids(text: str, vocabulary: ByteVocabulary, plain: bool = False) -> list[int]:
     """The ids of ``text`` without added ones.  ``plain``: the special token's string is ordinary text.
 
     The fast tokenizer refuses runs of some hundred thousand blanks; such texts go to the other one.
     """
     try:
-        return _fast(vocabulary).encode_to_numpy(text, allowed_special=set() if plain else "all", disallowed_special=())
+        fast = _fast(vocabulary)
+        return fast.encode_ordinary(text) if plain else fast.encode(text, allowed_special="all")
     except ValueError:
-        return np.array(_thorough(vocabulary, plain).encode(text, add_special_tokens=False).ids, np.uint32)
+        return _thorough(vocabulary, plain).encode(text, add_special_tokens=False).ids

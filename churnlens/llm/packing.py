@@ -12,11 +12,8 @@
 
 from __future__ import annotations
 
-import base64
-import os
 import zlib
 from collections import defaultdict
-from functools import lru_cache
 from itertools import chain
 
 import numpy as np
@@ -25,30 +22,19 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from churnlens.llm.byte_tokens import ByteVocabulary, byte_token_ids
 from churnlens.session import ship_package, work_path
 from churnlens.sources.tables import read_table
 
-RANKS_FILE = "byte_bpe_50k.tiktoken"
 END_ID = 2
 CAPACITY = 1024
 BLOCK = 100_000          # pieces packed together; blocks share no sequence
-# How the byte-level tokenizer splits texts before merging bytes.
-SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-SPECIAL = "<|endoftext|>"
 PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
 
 
-@lru_cache(maxsize=1)
-def tokenizer(ranks: bytes):
-    """The byte-level tokenizer with the given rank file; its special token follows the last rank."""
-    from tiktoken import Encoding
-    merges = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, ranks.splitlines())}
-    return Encoding("bytes", pat_str=SPLIT, mergeable_ranks=merges, special_tokens={SPECIAL: len(merges)})
-
-
-def token_bytes(text: str | None, ranks: bytes) -> bytes:
+def token_bytes(text: str | None, vocabulary: ByteVocabulary) -> bytes:
     """The token ids of ``text`` as little-endian 32-bit numbers."""
-    return tokenizer(ranks).encode_to_numpy(text or "", allowed_special="all").astype("<u4").tobytes()
+    return np.array(byte_token_ids(text or "", vocabulary), "<u4").tobytes()
 
 
 def cut(ids: bytes, capacity: int = CAPACITY) -> list[tuple[int, int, int]]:
@@ -58,14 +44,14 @@ def cut(ids: bytes, capacity: int = CAPACITY) -> list[tuple[int, int, int]]:
     return [(a, b - a, zlib.crc32(ids[4 * a:4 * b])) for a, b in zip(bounds, bounds[1:])]
 
 
-def tokenised_pieces(docs: DataFrame, ranks: bytes, capacity: int = CAPACITY) -> DataFrame:
+def tokenised_pieces(docs: DataFrame, vocabulary: ByteVocabulary, capacity: int = CAPACITY) -> DataFrame:
     """The pieces of every row of ``docs`` (``doc_id``, ``text``), each text followed by ``END_ID``."""
     end = np.array([END_ID], "<u4").tobytes()
 
     def tokenise(batches):
         for batch in batches:
             rows = [(doc_id, n, *piece) for doc_id, text in zip(batch["doc_id"], batch["text"])
-                    for n, piece in enumerate(cut(token_bytes(text, ranks) + end, capacity))]
+                    for n, piece in enumerate(cut(token_bytes(text, vocabulary) + end, capacity))]
             yield pd.DataFrame(rows, columns=["doc_id", "piece", "start", "length", "ids_crc32"])
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInPandas(tokenise, PIECES)
@@ -160,16 +146,15 @@ def pack(lengths: list[int], capacity: int = CAPACITY) -> list[list[int]]:
     return bins
 
 
-def pack_documents(docs: DataFrame, ranks: bytes, capacity: int = CAPACITY, block: int = BLOCK) -> DataFrame:
+def pack_documents(docs: DataFrame, vocabulary: ByteVocabulary, capacity: int = CAPACITY, block: int = BLOCK) -> DataFrame:
     """Every piece of ``docs`` with its ``sequence_id`` and ``offset`` in that sequence.
 
-    ``ranks`` is the content of a byte-level rank file.  A null text is
-    empty: one piece of one token.  Rows repeating an id are packed separately.
+    A null text is empty: one piece of one token.  Rows repeating an id are packed separately.
     """
     spark = docs.sparkSession
     ship_package(spark)
     path = work_path(spark, "pieces")
-    tokenised_pieces(docs, ranks, capacity).write.parquet(path)
+    tokenised_pieces(docs, vocabulary, capacity).write.parquet(path)
     pieces = spark.read.parquet(path)
     blocks = max(1, -(-pieces.count() // block))
 
@@ -192,8 +177,7 @@ def pack_documents(docs: DataFrame, ranks: bytes, capacity: int = CAPACITY, bloc
 
 def pack_into_sequences(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """``docs`` packed with the byte-level tokenizer in ``tokenizer_dir`` (default: ``TOKENIZER_DIR``)."""
-    with open(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], RANKS_FILE), "rb") as f:
-        return pack_documents(docs, f.read())
+    return pack_documents(docs, ByteVocabulary.read(tokenizer_dir))
 
 
 def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:

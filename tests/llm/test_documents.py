@@ -11,6 +11,7 @@ import pytest
 
 from churnlens.llm import (decontamination, language_id, line_dedup, near_dedup, packing, secret_scan, sharding,
                            token_counts)
+from churnlens.llm.byte_tokens import ByteVocabulary
 
 SCHEMA = "doc_id long, text string, lang string, n_chars int, found string, row string, lines string, score string"
 
@@ -57,9 +58,10 @@ def test_packing_keeps_every_token_once(spark, texts):
     from tokenizers import Tokenizer
     library = Tokenizer.from_file(tokenizer_file("byte_bpe_50k.json"))
     texts = [*texts, "a<|endoftext|> b", "tab\t\x1c end  "]
-    with open(tokenizer_file(packing.RANKS_FILE), "rb") as f:
-        ranks = f.read()
-    rows = packing.pack_documents(as_docs(spark, texts), ranks, capacity=128, block=40).collect()
+    # The last two are made up: runs of blanks that the fast tokenizer refuses.
+    texts += [" " * 1_000_000, "a" + "\n" * 1_000_000 + "b"]
+    vocabulary = ByteVocabulary.read(os.environ["TOKENIZER_DIR"])
+    rows = packing.pack_documents(as_docs(spark, texts), vocabulary, capacity=128, block=4000).collect()
     for i, text in enumerate(texts):
         ids = [*library.encode(text or "", add_special_tokens=False).ids, packing.END_ID]
         own = sorted((r for r in rows if r["doc_id"] == i), key=lambda r: r["piece"])
@@ -286,8 +288,7 @@ def test_secrets_match_plain_expressions():
 
 def test_empty_tables_give_empty_results(spark):
     docs = as_docs(spark, ["x"]).limit(0)
-    with open(tokenizer_file(packing.RANKS_FILE), "rb") as f:
-        assert packing.pack_documents(docs, f.read()).count() == 0
+    assert packing.pack_documents(docs, ByteVocabulary.read(os.environ["TOKENIZER_DIR"])).count() == 0
     with open(tokenizer_file(token_counts.MODEL_FILE), "rb") as f:
         assert token_counts.count_tokens(docs, f.read()).count() == 0
     benchmark = spark.createDataFrame([], "item_id long, text string")
