@@ -60,12 +60,15 @@ def _stored(df: DataFrame, name: str) -> DataFrame:
 def fingerprints(docs: DataFrame) -> DataFrame:
     """``at`` and ``print`` of every line of ``docs`` (``text`` and others, which are kept)."""
     rest = [c for c in docs.columns if c != "text"]
+
+    def minima(ranks: Column, shifts: tuple[int, ...]) -> Column:
+        return ranks if not shifts else _once(ranks, lambda r: minima(
+            F.zip_with(r, F.slice(r, F.lit(shifts[0] + 1), F.size(r)), lambda a, b: F.least(a, b)), shifts[1:]))
+
+    # A word's rank is its hash with the position in the low bits.
+    ranks = F.transform("words", lambda w, i: F.xxhash64(w).bitwiseAND(F.lit(-1 << POSITION_BITS)) + i)
     long = _computed(docs.select(*rest, _words(F.col("text")).alias("words")).where(F.size("words") >= LINE),
-                     # A word's rank is its hash with the position in the low bits.
-                     least=F.transform("words", lambda w, i: F.xxhash64(w).bitwiseAND(F.lit(-1 << POSITION_BITS)) + i))
-    for shift in SHIFTS:
-        fewer = F.zip_with("least", F.slice("least", F.lit(shift + 1), F.size("least")), lambda a, b: F.least(a, b))
-        long = _computed(long, fewer=fewer).drop("least").withColumnRenamed("fewer", "least")
+                     least=minima(ranks, SHIFTS))
     # Windows that reach beyond the text are left out.
     begins = F.array_distinct(F.slice("least", F.lit(1), F.size("words") - (LINE - 1)))
     places = F.filter(F.transform(begins, lambda r: r.bitwiseAND(F.lit((1 << POSITION_BITS) - 1)).cast("int")),
@@ -81,9 +84,10 @@ def matched_stretches(docs: DataFrame) -> DataFrame:
     ``origin``.  ``docs`` has ``doc_id``, ``row`` (a hash telling texts apart) and ``text``.
     """
     prints = _stored(fingerprints(docs), "line-fingerprints")
-    first = (prints.groupBy("print").agg(F.min(F.struct("doc_id", "row", "at")).alias("first"), F.count(F.lit(1)).alias("times"))
-             .where(F.col("times") > 1)
-             .select("print", F.col("first.row").alias("of"), F.col("first.at").alias("origin")))
+    # Stored on its own, so that Spark can split the join where one fingerprint is very frequent.
+    first = _stored(prints.groupBy("print").agg(F.min(F.struct("doc_id", "row", "at")).alias("first"), F.count(F.lit(1)).alias("times"))
+                    .where(F.col("times") > 1)
+                    .select("print", F.col("first.row").alias("of"), F.col("first.at").alias("origin")), "repeated-fingerprints")
     # A line overlapping its own first occurrence is part of it.
     later = (F.col("row") != F.col("of")) | (F.col("at") >= F.col("origin") + LINE)
     found = (prints.select("row", "at", "print").join(first, "print").where(later)
@@ -152,7 +156,7 @@ def remove_repeated_lines(docs: DataFrame) -> DataFrame:
     changed = F.col("sides").isNotNull()
     text = F.col("kept.text")
     # Words with the white space behind them; together with that before the first they make up the text.
-    pieces = F.split(F.ltrim(text, F.lit(BLANKS)), f"(?<=[{BLANKS}])(?=[^{BLANKS}])")
+    pieces = F.regexp_extract_all(text, F.lit(f"[^{BLANKS}]++[{BLANKS}]*+"), F.lit(0))
     spans = _computed(joined, pieces=F.when(changed, pieces), spans=F.when(changed, _spans("words")))
     ends = F.col("spans.end")
     begins = F.transform("spans", lambda s, i: F.greatest(s["begin"], F.coalesce(F.get("spans", i - 1)["end"], F.lit(0))))
