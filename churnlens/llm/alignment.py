@@ -21,7 +21,6 @@ import re
 from array import array
 from collections.abc import Iterable
 from functools import lru_cache
-from itertools import accumulate
 from typing import NamedTuple
 
 import numpy as np
@@ -39,7 +38,7 @@ PIECES_FILE = "piece_bpe_32k.model"
 CHUNK = 1 << 18          # characters of a range
 FAN = 8                  # neighbouring fragments joined in one step
 COMMON = 1 << 20         # linked pairs of ids whose counts are sent to the tasks
-KEPT_SEGMENTS = 200_000  # aligned segments that a task remembers
+KEPT_CHARACTERS = 1_500_000      # of aligned segments that a task remembers
 LINKS_AT_ONCE = 1 << 21
 BLANK = "▁"              # how pieces write a space; texts that hold it can't be told from those with a space
 # White space and what follows up to the next; pieces may end in a line's carriage return.
@@ -72,18 +71,25 @@ def concat(parts: Iterable[Groups]) -> Groups:
     return Groups(sum(n_a), sum(n_b), sum(n_groups), b";".join(filter(None, text)), b"".join(links))
 
 
-def group_tokens(a: list[int], a_ends: list[int], b: list[int], b_ends: list[int]) -> Groups:
-    """Groups of two token lists over the same bytes, given where each token ends."""
-    links, closed, i, j, a_from, b_from = array("I"), [], 0, 0, 0, 0
+def group_tokens(a: list[int], a_bytes: list[int], b: list[int], b_bytes: list[int]) -> Groups:
+    """Groups of two token lists over the same bytes.  ``a_bytes`` and ``b_bytes`` are the lengths of all tokens by id."""
+    links, closed, i, j, a_from, b_from = [], [], 0, 0, 0, 0
+    ahead = a_bytes[a[0]] - b_bytes[b[0]] if a else 0        # bytes from the end of b's token to that of a's
     while i < len(a):
         links.append(a[i] << 16 | b[j])
-        difference = a_ends[i] - b_ends[j]
-        i += difference <= 0
-        j += difference >= 0
-        if difference == 0:
+        if ahead > 0:
+            j += 1
+            ahead -= b_bytes[b[j]]
+        elif ahead < 0:
+            i += 1
+            ahead += a_bytes[a[i]]
+        else:
+            i, j = i + 1, j + 1
             closed.append(f"{','.join(map(str, a[a_from:i]))}|{','.join(map(str, b[b_from:j]))}")
             a_from, b_from = i, j
-    return Groups(len(a), len(b), len(closed), ";".join(closed).encode(), links.tobytes())
+            if i < len(a):
+                ahead = a_bytes[a[i]] - b_bytes[b[j]]
+    return Groups(len(a), len(b), len(closed), ";".join(closed).encode(), array("I", links).tobytes())
 
 
 class Aligner(dict):
@@ -94,27 +100,31 @@ class Aligner(dict):
         super().__init__()
         self.vocabulary = vocabulary
         self.processor = SentencePieceProcessor(model_proto=pieces)
+        self.blank = self.processor.piece_to_id(BLANK)
+        self.characters = 0
         by_id = {i: len(token) for token, i in token_table(vocabulary).items()}
         self.a_bytes = [by_id.get(i, 0) for i in range(max(by_id) + 1)]
         self.b_bytes = [1 if self.processor.is_byte(i) else len(self.processor.id_to_piece(i).replace(BLANK, " ").encode())
                         for i in range(self.processor.get_piece_size())]
 
-    def __missing__(self, segment: str) -> Groups:
-        a = byte_token_ids(segment, self.vocabulary, plain=True).tolist()
+    def learn(self, segments: list[str]) -> None:
+        """Align ``segments`` and remember them."""
         # The model puts a space before every text; one that is there already takes its place.
-        b = self.processor.encode(segment[1:]) if segment[0] == " " else self.processor.encode(segment)[1:]
-        b = b or [self.processor.piece_to_id(BLANK)]                 # the model adds nothing to an empty text
-        groups = group_tokens(a, list(accumulate(self.a_bytes[i] for i in a)),
-                              b, list(accumulate(self.b_bytes[i] for i in b)))
-        if len(segment) <= 64:
-            if len(self) >= KEPT_SEGMENTS:
-                self.clear()
-            self[segment] = groups
-        return groups
+        second = self.processor.encode([s[1:] if s[0] == " " else s for s in segments], num_threads=1)
+        for segment, b in zip(segments, second):
+            a = byte_token_ids(segment, self.vocabulary, plain=True)
+            b = b if segment[0] == " " else b[1:]
+            self[segment] = group_tokens(a, self.a_bytes, b or [self.blank], self.b_bytes)      # it adds none to an empty text
+            self.characters += len(segment)
 
     def align(self, text: str) -> Groups:
         """The groups of ``text``, which begins and ends at borders."""
-        return concat([self[segment] for segment in SEGMENT.findall(text)])
+        segments = SEGMENT.findall(text)
+        if self.characters > KEPT_CHARACTERS:
+            self.clear()
+            self.characters = 0
+        self.learn([s for s in set(segments) if s not in self])
+        return concat([self[s] for s in segments])
 
     def fragment(self, text: str) -> Fragment:
         """The fragment of any range of a text."""
@@ -265,7 +275,7 @@ def align_documents(docs: DataFrame, vocabulary: ByteVocabulary, pieces: bytes,
     path = work_path(spark, "linked-pairs")
     link_counts(aligned).write.parquet(path)
     table = spark.read.parquet(path)
-    shared = spark.sparkContext.broadcast(most_frequent(table, "links", common).toPandas())
+    shared = spark.sparkContext.broadcast(most_frequent(table, "links", common).toArrow().to_pandas())
 
     def rate(batches):
         row = TaskContext.get().partitionId() << 40
