@@ -15,7 +15,6 @@ from __future__ import annotations
 
 import math
 from collections import Counter
-from functools import lru_cache
 from zlib import crc32
 
 import numpy as np
@@ -28,8 +27,8 @@ from churnlens.session import ship_package, work_path
 from churnlens.sources.tables import read_table
 
 RESULTS = 10
-BLOCK = 1024             # documents of a block, fewer where they are long
-BLOCK_BITS = 1 << 26     # slices times documents at most, so far as a single document allows
+BLOCK = 512              # documents of a block, fewer where they are long
+BLOCK_BITS = 1 << 24     # slices times documents at most, so far as a single document allows
 BITS_PER_ENTRY = 10
 FACTORS = np.array([0x9E3779B1, 0x85EBCA6B, 0xC2B2AE35], np.uint64)      # odd numbers: one bit of a signature for each
 ITEM_BYTES = 4 << 20     # text of the items searched for in one pass; more takes further passes
@@ -38,11 +37,6 @@ BLOCKS = "doc_ids array<long>, sizes array<long>, most array<long>, width int, s
          "terms array<int>, holders array<long>, texts long, length long"
 
 
-@lru_cache(maxsize=1 << 18)
-def term_hash(term: bytes) -> int:
-    return crc32(term)
-
-
 def positions(hashes: np.ndarray, level: int | np.ndarray, width: int) -> np.ndarray:
     """The slices, one row for each of ``FACTORS``, of terms held ``2 ** level`` times in signatures of ``width`` bits."""
     mixed = (hashes.astype(np.uint64) + np.uint64(0x27D4EB2F) * np.asarray(level, np.uint64)) * FACTORS[:, None]
@@ -79,6 +73,13 @@ def index_documents(docs: DataFrame, vocabulary: list[bytes]) -> DataFrame:
     shared = docs.sparkSession.sparkContext.broadcast({term: n for n, term in enumerate(vocabulary)})
     columns = [c.split()[0] for c in BLOCKS.split(", ")]
 
+    def blocks(found):
+        found.sort(key=lambda d: len(d[2]))
+        while found:
+            room = min(BLOCK, max(8, BLOCK_BITS // (BITS_PER_ENTRY * len(found[-1][2]))))
+            yield pd.DataFrame([(*make_block(found[-room:]), [], [], 0, 0)], columns=columns)
+            del found[-room:]
+
     def index(batches):
         holders, texts, length = np.zeros(len(vocabulary), np.int64), 0, 0
         for batch in batches:
@@ -91,13 +92,11 @@ def index_documents(docs: DataFrame, vocabulary: list[bytes]) -> DataFrame:
                 length += (size := counts.total())
                 holders[[shared.value[t] for t in counts.keys() & shared.value.keys()]] += 1
                 if not pd.isna(doc_id):
-                    found.append((int(doc_id), size, np.fromiter(map(term_hash, counts), np.uint32, len(counts)),
+                    found.append((int(doc_id), size, np.fromiter(map(crc32, counts), np.uint32, len(counts)),
                                   np.fromiter(counts.values(), np.int64, len(counts))))
-            found.sort(key=lambda d: len(d[2]))
-            while found:
-                room = max(8, BLOCK_BITS // (BITS_PER_ENTRY * len(found[-1][2])))
-                found, own = found[:-min(BLOCK, room)], found[-min(BLOCK, room):]
-                yield pd.DataFrame([(*make_block(own), [], [], 0, 0)], columns=columns)
+                if len(found) >= 8 * BLOCK:
+                    yield from blocks(found)
+            yield from blocks(found)
         held = np.flatnonzero(holders)
         yield pd.DataFrame([([], [], [], 0, b"", held.tolist(), holders[held].tolist(), texts, length)], columns=columns)
 
