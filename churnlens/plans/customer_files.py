@@ -18,13 +18,55 @@ TYPES = dict.fromkeys(layout.CUSTOMER_COLUMNS, "bigint") | dict.fromkeys(layout.
     "monthly_revenue": "double", layout.DATE_FEATURE: "date"}
 
 
-def read_customer_csv(spark: SparkSession, path: str) -> DataFrame:
+WHOLE_NUMBER = r"^\s*([+-]?[0-9]+)(?:\.0*)?\s*$"
+DATE_FORMATS = {r"^\s*[0-9]{4}-[0-9]{2}-[0-9]{2}\s*$": "yyyy-MM-dd", r"^\s*[0-9]{2}/[0-9]{2}/[0-9]{4}\s*$": "MM/dd/yyyy"}
+
+
+def _value(cell: Column, kind: str) -> Column:
+    """``cell`` as ``kind``, null if it can't be read so."""
+    if kind == "bigint":
+        return F.when(cell.rlike(WHOLE_NUMBER), F.regexp_extract(cell, WHOLE_NUMBER, 1)).try_cast(kind)
+    if kind == "date":
+        return F.coalesce(*[F.when(cell.rlike(pattern), F.try_to_date(F.trim(cell), form))
+                            for pattern, form in DATE_FORMATS.items()])
+    return cell.try_cast(kind)
+
+
+def read_customer_csv(spark: SparkSession, path: str, line_breaks_in_cells: bool = True) -> DataFrame:
     """The customer columns that the file (or folder of files with one header) at ``path`` has, by name.
 
-    Other columns are left out.  Cells that don't fit their column's type are null.
+    Files are read as spreadsheets and data tools save them: spaces around header names are ignored, whole
+    numbers may end in ``.0``, and dates are ``yyyy-MM-dd`` or ``MM/dd/yyyy``.  Other cells that don't
+    fit their column are null, and ``unreadable`` names their columns.  Columns without a use are left out;
+    of columns with the same name the first counts.  Large files without line breaks inside cells are
+    read by many tasks if ``line_breaks_in_cells`` is false.
+    """
+    cells = spark.read.options(**CSV_OPTIONS).option("multiLine", str(line_breaks_in_cells).lower()).csv(path)
+    names = [c.strip(" \ufeff") for c in cells.columns]
+    cells = cells.toDF(*[f"c{n}" for n in range(len(names))])
+    found = {c: F.col(f"c{names.index(c)}") for c in TYPES if c in names}
+    values = {c: _value(cell, TYPES[c]) for c, cell in found.items()}
+    bad = [F.when(cell.isNotNull() & (F.trim(cell) != "") & values[c].isNull(), F.lit(c)) for c, cell in sorted(found.items())]
+    return cells.select(*[value.alias(c) for c, value in values.items()],
+                        F.array_compact(F.array(*bad)).cast("array<string>").alias("unreadable"))
+
+
+def unreadable_cells(rows: DataFrame) -> DataFrame:
+    """How many cells of each ``column`` could not be read, for columns that have such ``cells``."""
+    return rows.select(F.explode("unreadable").alias("column")).groupBy("column").agg(F.count(F.lit(1)).alias("cells"))
+
+
+def score_exported_file(spark: SparkSession, path: str, boosted: TreeEnsemble, forest: TreeEnsemble, out_dir: str) -> DataFrame:
+    """Every row of the customer file at ``path`` scored by both models, with the names of its unreadable columns.
+
+    The scored rows are published as CSV in ``out_dir``, the number of unreadable cells per column in ``out_dir/unreadable``.
     """
-    cells = spark.read.options(**CSV_OPTIONS).option("multiLine", "true").csv(path)
-    return cells.select(*[F.col(c).try_cast(kind).alias(c) for c, kind in TYPES.items() if c in cells.columns])
+    scored = score_frame(read_customer_csv(spark, path), boosted, forest)
+    stored = publish_csv(scored.select("customer_id", "unreadable", *layout.SCORE_COLUMNS), out_dir)
+    unreadable_cells(stored).coalesce(1).write.parquet(f"{out_dir}/unreadable")
+    for row in spark.read.parquet(f"{out_dir}/unreadable").collect():
+        LOG.warning("%s: %d cells of column %s can't be read", path, row["cells"], row["column"])
+    return stored
 
 
 def _zero(column: str) -> Column:

@@ -7,6 +7,7 @@ numbers are shuffled.  Class 1 (churn) is positive and any 0/0 gives 0.0.
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -191,6 +192,52 @@ MODEL_COMPARISON_SQL = " UNION ALL ".join(
     for name, pred, _ in MODELS)
 
 
+RESAMPLES = 20_000
+
+
+def metric_differences(counts: np.ndarray) -> np.ndarray:
+    """Accuracy, precision, recall and F1 (rows) of both models and their difference (columns), for each set of counts.
+
+    The last axis of ``counts`` has rows by (churned, first prediction, second prediction), each 0 or 1, as a binary number.
+    """
+    cells = counts.reshape(*counts.shape[:-1], 2, 2, 2).astype(float)
+
+    def of(model: np.ndarray) -> np.ndarray:
+        (tn, fp), (fn, tp) = np.moveaxis(model, (-2, -1), (0, 1))
+        parts = [(tp + tn, tp + tn + fp + fn), (tp, tp + fp), (tp, tp + fn), (2 * tp, 2 * tp + fp + fn)]
+        return np.stack([np.divide(a, b, out=np.zeros_like(a), where=b > 0) for a, b in parts], -1)
+
+    first, second = of(cells.sum(-1)), of(cells.sum(-2))
+    return np.stack([first, second, first - second], -1)
+
+
+def comparison_intervals(scored: DataFrame, resamples: int = RESAMPLES, seed: int = 42) -> DataFrame:
+    """Both models' metrics on ``scored``, and the 95% bootstrap interval of their difference.
+
+    A metric depends only on how many rows fall into the eight combinations of outcome and
+    predictions.  Drawing all rows with replacement draws these numbers from a multinomial distribution, so
+    the table is read once and resampled as eight numbers.  Without rows, everything is 0.
+    """
+    churned, first, second = [(F.col(c) == 1).cast("int") for c in ("churned", "churn_prediction_xgb", "churn_prediction_rf")]
+    rows = scored.where(F.col("churned").isNotNull() & F.col("churn_prediction_xgb").isNotNull()
+                        & F.col("churn_prediction_rf").isNotNull())
+    counts = np.zeros(8, np.int64)
+    for cell, n in rows.groupBy((churned * 4 + first * 2 + second).alias("cell")).count().collect():
+        counts[cell] = n
+    total = counts.sum()
+    drawn = np.random.default_rng(seed).multinomial(total, counts / total if total else np.full(8, 1 / 8), resamples)
+    low, high = np.percentile(metric_differences(drawn)[..., 2], [2.5, 97.5], axis=0)
+    table = np.column_stack([metric_differences(counts), low, high])
+    return scored.sparkSession.createDataFrame(
+        [(name, *map(float, row)) for name, row in zip(("accuracy", "precision", "recall", "f1"), table)],
+        "metric string, xgb double, rf double, difference double, low double, high double")
+
+
+def model_comparison_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether one model is really better than the other, or may just have been lucky with these customers."""
+    return comparison_intervals(_scored(spark, data_dir))
+
+
 def confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Confusion counts per model, all four cells present."""
     scored = _scored(spark, data_dir)

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from churnlens import layout
+from churnlens.operators.asof import with_latest
 from churnlens.sources.tables import read_table
 
 NO_TIER = "None"
@@ -100,3 +101,23 @@ FROM runs r CROSS JOIN (VALUES ('joined'), ('newly_at_risk'), ('still_at_risk'),
 LEFT JOIN named n ON n.run_date = r.run_date AND n.movement = m.movement
 WHERE r.previous IS NOT NULL GROUP BY 1, 2
 """
+
+
+def score_known_at_event(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each distinct live update with the churn score on record at that moment.
+
+    It is the account's latest score up to the event, as stored, even if a prediction
+    is missing there; an account not scored before has nulls.
+    """
+    events = read_table(spark, data_dir, "score_feed").select("event_id", "customer_id", "event_time").dropDuplicates(["event_id"])
+    return with_latest(events, read_table(spark, data_dir, "score_history"), "customer_id", "event_time", "scored_at",
+                       "run_date", ["run_date", "scored_at", *layout.SCORE_COLUMNS])
+
+
+SCORE_KNOWN_AT_EVENT_SQL = """
+WITH e AS (SELECT DISTINCT ON (event_id) event_id, customer_id, event_time FROM score_feed),
+h AS (SELECT DISTINCT ON (customer_id, scored_at) * FROM score_history ORDER BY customer_id, scored_at, run_date DESC)
+SELECT e.event_id, e.customer_id, e.event_time, h.run_date, h.scored_at, h.churn_prediction_xgb, h.churn_probability_xgb,
+       h.churn_prediction_rf, h.churn_probability_rf
+FROM e ASOF LEFT JOIN h ON e.customer_id = h.customer_id AND e.event_time >= h.scored_at
+"""

@@ -66,7 +66,7 @@ def deduplicated(stream: DataFrame, redelivery_horizon: str | None = None) -> Da
     return stream.dropDuplicates(["event_id"])
 
 
-def _run(writer, checkpoint: str) -> None:
+def run_available(writer, checkpoint: str) -> None:
     query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     query.awaitTermination()
     if query.exception() is not None:
@@ -76,7 +76,7 @@ def _run(writer, checkpoint: str) -> None:
 def _append_files(df: DataFrame, out_dir: str) -> DataFrame:
     """Run ``df`` into an exactly-once Parquet file sink at ``out_dir/data`` and read it back."""
     spark = df.sparkSession
-    _run(df.writeStream.format("parquet").outputMode("append").option("path", f"{out_dir}/data"),
+    run_available(df.writeStream.format("parquet").outputMode("append").option("path", f"{out_dir}/data"),
          f"{out_dir}/checkpoint")
     return spark.read.schema(df.schema).parquet(f"{out_dir}/data")
 
@@ -206,7 +206,7 @@ def current_state_log(spark: SparkSession, data_dir: str, out_dir: str, score: b
         if compact_every and (batch_id + 1) % compact_every == 0:
             compact(spark, out_dir, batch_id)
 
-    _run(changes.writeStream.outputMode("update").foreachBatch(write_batch), f"{out_dir}/checkpoint")
+    run_available(changes.writeStream.outputMode("update").foreachBatch(write_batch), f"{out_dir}/checkpoint")
     return out_dir
 
 
