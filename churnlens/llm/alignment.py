@@ -84,9 +84,12 @@ def group_tokens(a: list[int], a_bytes: list[int], b: list[int], b_bytes: list[i
             i += 1
             ahead += a_bytes[a[i]]
         else:
-            i, j = i + 1, j + 1
-            closed.append(f"{','.join(map(str, a[a_from:i]))}|{','.join(map(str, b[b_from:j]))}")
-            a_from, b_from = i, j
+            # Most groups have one token on each side.
+            first = str(a[i]) if i == a_from else ",".join(map(str, a[a_from:i + 1]))
+            second = str(b[j]) if j == b_from else ",".join(map(str, b[b_from:j + 1]))
+            closed.append(f"{first}|{second}")
+            a_from = i = i + 1
+            b_from = j = j + 1
             if i < len(a):
                 ahead = a_bytes[a[i]] - b_bytes[b[j]]
     return Groups(len(a), len(b), len(closed), ";".join(closed).encode(), array("I", links).tobytes())
