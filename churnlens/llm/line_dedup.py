@@ -25,7 +25,6 @@ from churnlens.session import work_path
 from churnlens.sources.tables import read_table
 
 LINE = 24
-SHIFTS = (1, 2, 4, 8, 8)     # minima of 2, 4, 8, 16 and then LINE neighbours
 POSITION_BITS = 28           # enough for the words of any text
 SMALL = 200_000              # documents holding first occurrences that are few enough to be sent to every task
 BLANKS = " \t\n\r"
@@ -58,23 +57,24 @@ def _stored(df: DataFrame, name: str) -> DataFrame:
 
 
 def fingerprints(docs: DataFrame) -> DataFrame:
-    """``at`` and ``print`` of every line of ``docs`` (``text`` and others, which are kept)."""
-    rest = [c for c in docs.columns if c != "text"]
-
-    def minima(ranks: Column, shifts: tuple[int, ...]) -> Column:
-        return ranks if not shifts else _once(ranks, lambda r: minima(
-            F.zip_with(r, F.slice(r, F.lit(shifts[0] + 1), F.size(r)), lambda a, b: F.least(a, b)), shifts[1:]))
+    """``at`` and ``print`` of every line of ``docs`` (``text`` and others, which are kept).
 
-    # A word's rank is its hash with the position in the low bits.
+    A window moved on by one word has another minimum only if the word it left or the one it
+    gained is the smallest of them all.  So each word is compared with the ``LINE`` words behind it,
+    as a row of its own: Spark compiles that, but not functions over the words of an array.
+    """
+    rest = [c for c in docs.columns if c != "text"]
+    long = _computed(docs, words=_words(F.col("text"))).where(F.size("words") >= LINE).select(*rest, "words")
+    # A word's rank is its hash with the position in the low bits.  The one put in front starts the first window.
     ranks = F.transform("words", lambda w, i: F.xxhash64(w).bitwiseAND(F.lit(-1 << POSITION_BITS)) + i)
-    long = _computed(docs.select(*rest, _words(F.col("text")).alias("words")).where(F.size("words") >= LINE),
-                     least=minima(ranks, SHIFTS))
-    # Windows that reach beyond the text are left out.
-    begins = F.array_distinct(F.slice("least", F.lit(1), F.size("words") - (LINE - 1)))
-    places = F.filter(F.transform(begins, lambda r: r.bitwiseAND(F.lit((1 << POSITION_BITS) - 1)).cast("int")),
-                      lambda at: at <= F.size("words") - LINE)
-    return long.select(*rest, F.inline(F.transform(places, lambda at: F.struct(
-        at.alias("at"), F.xxhash64(F.slice("words", at + 1, F.lit(LINE))).alias("print")))))
+    ranked = _computed(long, ranks=F.concat(F.array(F.lit(-1 << 63).cast("long")), ranks))
+    windows = ranked.select(*rest, "words", "ranks", F.posexplode("ranks").alias("i", "left")).where(
+        (F.col("i") + LINE < F.size("ranks")) & F.array_min(F.slice("ranks", F.col("i") + 1, F.lit(LINE + 1))).isin(
+            F.col("left"), F.get("ranks", F.col("i") + LINE)))
+    least = F.array_min(F.slice("ranks", F.col("i") + 2, F.lit(LINE)))
+    places = windows.select(*rest, "words", least.bitwiseAND(F.lit((1 << POSITION_BITS) - 1)).cast("int").alias("at"))
+    return places.where(F.col("at") <= F.size("words") - LINE).select(
+        *rest, "at", F.xxhash64(F.slice("words", F.col("at") + 1, F.lit(LINE))).alias("print"))
 
 
 def matched_stretches(docs: DataFrame) -> DataFrame:
