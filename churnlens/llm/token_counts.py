@@ -6,7 +6,7 @@ space, so a text's token count is the sum over its pre-tokens.  Each distinct
 pre-token is therefore counted once, in a table, and documents add up
 ``frequency x pieces``.
 
-Frequent pre-tokens make up most of every text.  The ``COMMON`` most frequent
+Frequent pre-tokens make up most of every text.  At most ``COMMON`` of the most frequent
 ones are sent to the tasks (a few MB, whatever the corpus) and added up where
 the text is read, which also keeps hot keys out of the join.  All others are
 joined with the table.
@@ -24,6 +24,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from churnlens.llm.lookups import most_frequent
 from churnlens.session import ship_package, work_path
 from churnlens.sources.tables import read_table
 
@@ -83,8 +84,8 @@ def count_tokens(docs: DataFrame, model: bytes, common: int = COMMON) -> DataFra
     path = work_path(spark, "pre-tokens")
     pre_token_table(docs, model).write.parquet(path)
     table = spark.read.parquet(path)
-    frequent = (table.where(F.length("word") <= COMMON_LENGTH)
-                .orderBy(F.desc("times"), "word").limit(common).select("word", "pieces").toPandas())
+    frequent = (most_frequent(table.where(F.length("word") <= COMMON_LENGTH), "times", common)
+                .select("word", "pieces").toPandas())
     known = spark.sparkContext.broadcast(dict(zip(frequent["word"], frequent["pieces"].tolist())))
 
     def add_up(batches):
