@@ -9,8 +9,10 @@ window.  At shift 0, the bucket of that pair names the patterns to compare.
 
 from __future__ import annotations
 
+from bisect import bisect_left
 from collections.abc import Iterable
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,6 +21,7 @@ from churnlens.session import ship_package, work_path
 from churnlens.sources.tables import read_table
 
 WINDOW = 13
+HASH = (1 << 32) - 1
 SHARE = 20               # contaminated from one hit word in so many
 ITEM_BYTES = 16 << 20    # benchmark text searched for in one pass; more takes further passes
 # Digits, letters and everything beyond ASCII are parts of words; A-Z become a-z, the rest spaces.
@@ -31,47 +34,126 @@ def words_of(text: str | None) -> list[bytes]:
 
 
 class PatternSet:
-    """Word patterns of one length with their shift table and suffix buckets."""
+    """All runs of ``length`` words of some items, with their shift table and suffix buckets.
 
-    def __init__(self, length: int):
+    Words are numbers from 1 on (see :func:`number_words`), and everything is kept in arrays: the items' words
+    once, and for each distinct run the place where it begins there.  Two pairs of words can fall into
+    one slot of the tables.  That costs a shorter step or a comparison, but no occurrence.
+    """
+
+    def __init__(self, length: int, texts: list[np.ndarray], items: np.ndarray):
         self.length = length
         self.block = min(2, length)
-        self.shifts: dict[tuple[bytes, ...], int] = {}
-        self.buckets: dict[tuple[bytes, ...], dict[tuple[bytes, ...], set[str]]] = {}
-
-    def add(self, pattern: tuple[bytes, ...], item: str) -> None:
-        for end in range(self.block, self.length + 1):
-            block = pattern[end - self.block:end]
-            self.shifts[block] = min(self.shifts.get(block, self.length), self.length - end)
-        self.buckets.setdefault(pattern[-self.block:], {}).setdefault(pattern, set()).add(item)
-
-    def search(self, words: list[bytes]) -> Iterable[tuple[int, set[str]]]:
+        self.words = np.concatenate(texts)
+        counts = np.array([len(t) for t in texts])
+        of = np.repeat(items, counts)
+        # Runs don't go beyond their text.
+        ends = np.repeat(np.cumsum(counts), counts)
+        starts = np.flatnonzero(np.arange(len(self.words)) + length <= ends)
+        of, run = of[starts], _equal_runs(self.words, length)[starts]
+        del ends
+        distinct, first = np.unique(run, return_index=True)
+        many = int(items.max()) + 1
+        pairs = np.unique(run * many + of)
+        # The items of the n-th distinct run are items[bounds[n]:bounds[n + 1]].
+        self.items = (pairs % many).astype(np.int32)
+        self.bounds = np.searchsorted(pairs, np.append(distinct, distinct[-1] + 1) * many).astype(np.int32)
+
+        self.mask = (1 << max(10, int(4 * len(first)).bit_length())) - 1
+        begins = starts[first]
+        del of, run, pairs, starts
+        self.shifts = np.full(self.mask + 1, length - self.block + 1, np.uint8)
+        for end in range(self.block, length + 1):
+            np.minimum.at(self.shifts, self._slots(begins + end), length - end)
+        # A bucket holds the runs of one slot, in order of a hash of the whole run, as many may end alike.
+        self.weights = 2 * np.arange(1, length + 1, dtype=np.int64) ** 7 + 1
+        hashes = sum(self.words[begins + i] * weight for i, weight in enumerate(self.weights))
+        keys = self._slots(begins + length) << 32 | hashes & HASH
+        order = np.argsort(keys)
+        self.keys, self.begins, self.runs = keys[order], begins[order].astype(np.int32), order.astype(np.int32)
+
+    def _slots(self, ends: np.ndarray) -> np.ndarray:
+        """The slots of the blocks that end before ``ends``."""
+        last = self.words[ends - 1].astype(np.int64)
+        return self._slot(self.words[ends - 2].astype(np.int64) if self.block == 2 else 0, last)
+
+    def _slot(self, before, last):
+        return (before * 40503 + last) & self.mask
+
+    def search(self, words: list[bytes], vocabulary: dict[bytes, int]) -> Iterable[tuple[int, np.ndarray]]:
         """The start of every occurrence in ``words`` with the items it belongs to."""
-        length, block, shifts = self.length, self.block, self.shifts
-        furthest = length - block + 1
+        length, block, number = self.length, self.block, vocabulary.get
+        shifts, keys = memoryview(self.shifts), memoryview(self.keys)
         end = length
         while end <= len(words):
-            last = tuple(words[end - block:end])
-            shift = shifts.get(last, furthest)
+            last = number(words[end - 1])
+            if last is None:             # no pattern has this word
+                end += length
+                continue
+            slot = self._slot(number(words[end - 2], 0) if block == 2 else 0, last)
+            shift = shifts[slot]
             if shift == 0:
-                items = self.buckets[last].get(tuple(words[end - length:end]))
-                if items:
-                    yield end - length, items
+                own = number_words(words[end - length:end], vocabulary)
+                key = slot << 32 | int((own * self.weights).sum()) & HASH
+                n = bisect_left(keys, key)
+                while n < len(keys) and keys[n] == key:
+                    begin, run = self.begins[n], self.runs[n]
+                    if np.array_equal(self.words[begin:begin + length], own):
+                        yield end - length, self.items[self.bounds[run]:self.bounds[run + 1]]
+                        break
+                    n += 1
                 shift = 1
             end += shift
 
 
-def build_patterns(items: Iterable[tuple[str, str | None]], window: int = WINDOW) -> list[PatternSet]:
-    """Pattern sets, one per length, of the ``(item id, text)`` pairs."""
-    sets: dict[int, PatternSet] = {}
-    for item, text in items:
+def _equal_runs(words: np.ndarray, length: int) -> np.ndarray:
+    """For every place, a number that runs of ``length`` words beginning there share only if they are equal.
+
+    Runs of twice the length, or of any length between, are told apart by the two shorter runs that cover them.
+    """
+    runs, known = words.astype(np.int64), 1
+    while known < length:
+        step = min(known, length - known)
+        later = np.zeros_like(runs)
+        later[:-step] = runs[step:]
+        runs = np.unique(runs * (int(runs.max()) + 1) + later, return_inverse=True)[1]
+        known += step
+    return runs
+
+
+def number_words(words: list[bytes], vocabulary: dict[bytes, int]) -> np.ndarray:
+    """``words`` as numbers of ``vocabulary``, 0 for those it lacks."""
+    return np.array([vocabulary.get(w, 0) for w in words], np.int32)
+
+
+class Patterns:
+    """The runs of ``window`` words of the ``(item id, text)`` pairs; a shorter item is one run."""
+
+    def __init__(self, items: Iterable[tuple[str, str | None]], window: int = WINDOW):
+        self.vocabulary: dict[bytes, int] = {}
+        self.names: list[str] = []
+        texts: dict[int, tuple[list[np.ndarray], list[int]]] = {}
+        for name, text in items:
+            words = words_of(text)
+            for word in words:
+                self.vocabulary.setdefault(word, len(self.vocabulary) + 1)
+            numbers = number_words(words, self.vocabulary)
+            if len(numbers):
+                own, of = texts.setdefault(min(window, len(numbers)), ([], []))
+                own.append(numbers)
+                of.append(len(self.names))
+                self.names.append(name)
+        self.sets = [PatternSet(length, own, np.array(of)) for length, (own, of) in texts.items()]
+
+    def search(self, text: str | None) -> tuple[int, list[tuple[int, int]], set[str]]:
+        """How many words ``text`` has, the spans of words that occur in items, and those items' ids."""
         words = words_of(text)
-        length = min(window, len(words))
-        if length:
-            own = sets.setdefault(length, PatternSet(length))
-            for start in range(len(words) - length + 1):
-                own.add(tuple(words[start:start + length]), item)
-    return list(sets.values())
+        spans, items = [], set()
+        for patterns in self.sets:
+            for start, of in patterns.search(words, self.vocabulary):
+                spans.append((start, start + patterns.length))
+                items.update(of.tolist())
+        return len(words), spans, {self.names[i] for i in items}
 
 
 def merge_spans(spans: Iterable[tuple[int, int]]) -> list[tuple[int, int]]:
@@ -104,21 +186,17 @@ def find_items(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW,
     rows = docs.withColumn("found", F.lit(None).cast(f"struct<{SEARCHED}>"))
     for number in range(parts):
         own = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(parts)) == number).collect()
-        shared = spark.sparkContext.broadcast(build_patterns([(r["item_id"], r["text"]) for r in own], window))
+        shared = spark.sparkContext.broadcast(Patterns(((r["item_id"], r["text"]) for r in own), window))
 
         @F.pandas_udf(SEARCHED)
         def search(texts: pd.Series, found: pd.DataFrame) -> pd.DataFrame:
             rows = []
             for text, starts, ends, names in zip(texts, found["starts"], found["ends"], found["items"]):
-                words = words_of(text)
-                spans = [] if starts is None else list(zip(starts, ends))
-                names = set() if names is None else set(names)
-                for patterns in shared.value:
-                    for start, of in patterns.search(words):
-                        spans.append((start, start + patterns.length))
-                        names |= of
+                n_words, spans, of = shared.value.search(text)
+                spans += [] if starts is None else zip(starts, ends)
+                of |= set() if names is None else set(names)
                 spans = merge_spans(spans)
-                rows.append((len(words), [s for s, _ in spans], [e for _, e in spans], sorted(names)))
+                rows.append((n_words, [s for s, _ in spans], [e for _, e in spans], sorted(of)))
             return pd.DataFrame(rows, columns=["n_words", "starts", "ends", "items"])
 
         if number:
