@@ -229,20 +229,39 @@ def live_tier_counts(spark: SparkSession, data_dir: str, out_dir: str | None = N
         "risk_category", F.col("customers").cast("bigint"), F.col("revenue").cast("double"))
 
 
+def exposure_events(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
+    """Every distinct event with its churn probability, appended to the table in ``out_dir`` as it arrives."""
+    boosted, _ = load_saved_ensembles(read_table(spark, data_dir, "model_trees"))
+    scored = score_frame(deduplicated(feed_stream(spark, data_dir)), boosted, None)
+    return _append_files(scored.select(
+        "event_id", "customer_id", "event_time", "monthly_revenue", "churn_probability_xgb"), out_dir)
+
+
+def _exposure_state() -> Column:
+    """The newest of some events: whether its account is a predicted churner, and the revenue then at risk.
+
+    Revenue is a decimal, so sums don't depend on their order.  Null, NaN and infinite revenue counts as 0.
+    """
+    churner = F.coalesce(F.col("churn_probability_xgb") > 0.5, F.lit(False))
+    revenue = F.when(churner, F.col("monthly_revenue").try_cast("decimal(28,10)"))
+    return F.max(F.struct("event_time", "event_id", churner.cast("int").alias("churner"),
+                          F.coalesce(revenue, F.lit(0).cast("decimal(28,10)")).alias("revenue")))
+
+
+def exposure_now(events: DataFrame) -> DataFrame:
+    """Accounts, events, predicted churners and revenue at risk after all of the scored, distinct ``events``."""
+    accounts = events.groupBy("customer_id").agg(_exposure_state().alias("state"), F.count(F.lit(1)).alias("events"))
+    totals = accounts.agg(F.count(F.lit(1)).alias("accounts"), F.coalesce(F.sum("events"), F.lit(0)).alias("events"),
+                          F.coalesce(F.sum("state.churner"), F.lit(0)).alias("churners"),
+                          F.coalesce(F.sum("state.revenue").cast("double"), F.lit(0.0)).alias("revenue_at_risk"))
+    return totals.select("accounts", "events", "churners",
+                         F.try_divide(F.lit(100.0) * F.col("churners"), F.col("accounts")).alias("churn_pct"),
+                         "revenue_at_risk")
+
+
 def live_kpis_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Running KPIs: accounts, distinct events, predicted churners and revenue at risk."""
-    out_dir = out_dir or work_path(spark, "live-kpis")
-    cur = current_customer_scores(spark, data_dir, f"{out_dir}/state")
-    events = feed_dedup_stream(spark, data_dir, f"{out_dir}/events").count()
-    churner = F.col("churn_probability_xgb") > 0.5
-    kpis = cur.agg(F.count(F.lit(1)).alias("accounts"),
-                   F.count(F.when(churner, 1)).alias("churners"),
-                   sum_or_zero(F.when(churner, F.col("monthly_revenue"))).alias("revenue_at_risk"))
-    return kpis.select(
-        F.col("accounts").cast("bigint"), F.lit(events).cast("bigint").alias("events"),
-        F.col("churners").cast("bigint"),
-        F.try_divide(F.lit(100.0) * F.col("churners"), F.col("accounts")).alias("churn_pct"),
-        "revenue_at_risk")
+    """Running KPIs: accounts, distinct events, predicted churners and revenue at risk, all from one stream."""
+    return exposure_now(exposure_events(spark, data_dir, out_dir or work_path(spark, "live-kpis")))
 
 
 def upsert_customer_state(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -293,10 +312,7 @@ def exposure_by_day(events: DataFrame) -> DataFrame:
     An account counts with its newest event up to then.  Each day brings the
     changes of the accounts that had events, and days are summed up from the first on.
     """
-    churner = F.coalesce(F.col("churn_probability_xgb") > 0.5, F.lit(False))
-    state = F.struct("event_time", "event_id", churner.cast("int").alias("churner"),
-                     F.coalesce(F.when(churner, F.col("monthly_revenue")), F.lit(0.0)).alias("revenue"))
-    daily = events.groupBy("customer_id", utc_day("event_time").alias("day")).agg(F.max(state).alias("state"))
+    daily = events.groupBy("customer_id", utc_day("event_time").alias("day")).agg(_exposure_state().alias("state"))
     before = F.lag("state").over(Window.partitionBy("customer_id").orderBy("day"))
 
     def change(field: str) -> Column:
@@ -306,18 +322,13 @@ def exposure_by_day(events: DataFrame) -> DataFrame:
         F.count(F.when(F.col("before").isNull(), 1)).alias("account"), change("churner"), change("revenue"))
     # One row per day; the window sees nothing else.
     so_far = Window.orderBy("day").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    churners = F.sum("churner").over(so_far)
-    return changes.select("day", F.sum("account").over(so_far).alias("accounts"), churners.alias("churners"),
-                          F.when(churners == 0, 0.0).otherwise(F.sum("revenue").over(so_far)).alias("revenue_at_risk"))
+    return changes.select("day", *[F.sum(c).over(so_far).alias(f"{c}s") for c in ("account", "churner")],
+                          F.sum("revenue").over(so_far).cast("double").alias("revenue_at_risk"))
 
 
 def revenue_at_risk_trend(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Daily revenue at risk over the accounts' newest states; late events correct their day and those after it."""
-    out_dir = out_dir or work_path(spark, "risk-trend")
-    boosted, _ = load_saved_ensembles(read_table(spark, data_dir, "model_trees"))
-    scored = score_frame(deduplicated(feed_stream(spark, data_dir)), boosted, None)
-    return exposure_by_day(_append_files(scored.select(
-        "event_id", "customer_id", "event_time", "monthly_revenue", "churn_probability_xgb"), out_dir))
+    return exposure_by_day(exposure_events(spark, data_dir, out_dir or work_path(spark, "risk-trend")))
 
 
 def feed_daily_volume(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -41,6 +41,16 @@ def test_each_day_counts_the_newest_state_of_every_account(spark):
     got = [tuple(r) for r in feed.exposure_by_day(df).orderBy("day").collect()]
     day = datetime.date
     assert got == [(day(2026, 1, 1), 2, 1, 20.0), (day(2026, 1, 3), 2, 2, 26.0), (day(2026, 1, 4), 3, 1, 0.0)]
+    assert tuple(feed.exposure_now(df).first()) == (3, 7, 1, pytest.approx(100 / 3), 0.0)
+
+
+def test_revenue_that_is_no_number_does_not_spoil_later_days(spark):
+    events = [(n, n, datetime.datetime(2026, 1, n), revenue, 0.9)
+              for n, revenue in enumerate([0.1, float("nan"), 0.2, float("inf")], 1)]
+    df = spark.createDataFrame(events, "event_id long, customer_id long, event_time timestamp, "
+                                       "monthly_revenue double, churn_probability_xgb double")
+    assert [r["revenue_at_risk"] for r in feed.exposure_by_day(df).orderBy("day").collect()] == [0.1, 0.1, 0.3, 0.3]
+    assert feed.exposure_now(df).first()["revenue_at_risk"] == 0.3
 
 
 def test_customer_files_bind_by_header(spark, small_dir, tmp_path):
