@@ -5,17 +5,27 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 
-# Parts that model fitting sees, on any cluster: bootstrap draws depend on the partitioning.
-TRAINING_PARTITIONS = 16
+LEAST_PARTS = 8
+FEW_ROWS = 8_192         # a part of a small table, enough to be worth a task
+MANY_ROWS = 250_000      # a part of a large one
+SMALL_PARTS = 64         # from here on parts grow until they hold MANY_ROWS
 
 
-def fixed_partitions(df: DataFrame, key: str, parts: int = TRAINING_PARTITIONS) -> DataFrame:
-    """``df`` dealt by ``key`` into ``parts`` partitions, each sorted by all columns.
+def training_partitions(rows: int) -> int:
+    """Into how many parts a table of ``rows`` rows is dealt for fitting.
+
+    Bootstrap draws depend on the parts, so their number follows from the rows alone, not from the cluster.
+    """
+    return max(LEAST_PARTS, min(SMALL_PARTS, -(-rows // FEW_ROWS)), -(-rows // MANY_ROWS))
+
+
+def fixed_partitions(df: DataFrame, key: str) -> DataFrame:
+    """``df`` dealt by ``key`` into as many partitions as its rows need, each sorted by all columns.
 
     Equal data then gives equal partitions, however it was stored and wherever it is read.
     """
     order = [key, *[c for c in df.columns if c != key]]
-    return df.repartition(parts, key).sortWithinPartitions(*order)
+    return df.repartition(training_partitions(df.count()), key).sortWithinPartitions(*order)
 
 
 def spread_for_cpu(df: DataFrame) -> DataFrame:

@@ -15,6 +15,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from churnlens import layout
+from churnlens.operators.parallel import training_partitions
 from churnlens.operators.split import WEIGHT
 from churnlens.operators.treeshap import shap_frame
 from churnlens.plans import training as tr
@@ -108,3 +109,15 @@ def test_training_rejects_missing_categoricals(spark, labelled_rows):
     from churnlens.functions.features import MissingColumnsError
     with pytest.raises(MissingColumnsError):
         tr.labelled(labelled_rows.drop("plan_type", "payment_status"))
+
+
+def test_equal_rows_give_equal_models_however_they_are_stored(spark, labelled_rows):
+    rows = tr.encode(tr.labelled(labelled_rows)).withColumn("label", F.col("churned").cast("double"))
+    vocabulary = tr.category_vocabulary(labelled_rows)
+    forests = [tr.fit(rows.repartition(n), "forest", {**SMALL_FOREST, "numTrees": 3}, vocabulary) for n in (1, 7)]
+    assert len({f.pipeline.stages[-1].toDebugString.split("\n", 1)[1] for f in forests}) == 1
+
+
+def test_training_parts_grow_with_the_rows():
+    parts = [training_partitions(n) for n in (0, 1_000, 200_000, 10_000_000, 1_000_000_000)]
+    assert parts == [8, 8, 25, 64, 4000]
