@@ -13,6 +13,10 @@ and the base value collects ``v * prod_j z_j`` (Lundberg, Erion and Lee,
 2018).  The integrand is a polynomial of degree ``|P| - 1``, so
 Gauss-Legendre quadrature with ``ceil(|P| / 2)`` points is exact.
 
+These values depend on the row only through the ``o_j``.  So they are computed once for
+every combination of them, and each row looks its combinations up.  Only trees with
+more combinations than ``TABLE_ELEMENTS`` allows are integrated for every row.
+
 The per-leaf arrays of the model are small and shipped to each task; the
 customer rows stay partitioned and are processed in Arrow batches by
 ``mapInPandas``, with no shuffle.
@@ -34,6 +38,9 @@ from churnlens.session import ship_package
 
 # Elements per intermediate array; bounds the memory one batch step uses.
 ELEMENT_BUDGET = 4_000_000
+# Values of all leaves' combinations kept by a task (128 MB), and rows times leaves looked up at once.
+TABLE_ELEMENTS = 16_000_000
+LOOKUP_ELEMENTS = 500_000
 
 
 def _quadrature(depth: int) -> tuple[np.ndarray, np.ndarray]:
@@ -47,34 +54,88 @@ def base_value(paths: LeafPaths) -> float:
     return float((paths.value * paths.slot_z.prod(axis=1)).sum())
 
 
-def shap_matrix(paths: LeafPaths, x: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """(shap, raw) for rows ``x`` (n, F; NaN is missing): shap is (n, F), raw is (n,)."""
+def _contributions(paths: LeafPaths, o: np.ndarray) -> np.ndarray:
+    """(n, L, D): what each slot of each leaf adds to the SHAP values, given the indicators ``o`` of that shape."""
+    t, w = _quadrature(paths.depth)
+    z = paths.slot_z[None, :, :]
+    delta = o - z
+    integral = np.zeros_like(delta)
+    for tg, wg in zip(t, w):
+        f = z + tg * delta                                       # (n, L, D)
+        # Product of every slot but one, from prefix and suffix products.
+        pre = np.cumprod(np.concatenate([np.ones_like(f[:, :, :1]), f[:, :, :-1]], axis=2), axis=2)
+        suf = np.cumprod(np.concatenate([np.ones_like(f[:, :, :1]), f[:, :, :0:-1]], axis=2),
+                         axis=2)[:, :, ::-1]
+        integral += wg * pre * suf
+    return paths.value[None, :, None] * delta * integral
+
+
+def _slot_features(paths: LeafPaths) -> np.ndarray:
+    """(L, D, F): 1 where a slot belongs to a feature of the layout."""
+    return (paths.slot_feat[:, :, None] == np.arange(paths.n_features)).astype(float)
+
+
+def _steps(n: int, size: int) -> Iterator[slice]:
+    return (slice(start, start + size) for start in range(0, n, size))
+
+
+def contribution_table(paths: LeafPaths) -> np.ndarray | None:
+    """(D, L * 2^D): the contributions for each set of failed slots, as bits; None if there are too many."""
+    n_leaves, depth = paths.slot_feat.shape
+    if n_leaves * depth << depth > TABLE_ELEMENTS:
+        return None
+    failed = np.arange(1 << depth)
+    table = np.empty((depth, n_leaves, len(failed)))
+    for part in _steps(len(failed), max(1, ELEMENT_BUDGET // (n_leaves * depth))):
+        met = 1.0 - (failed[part, None] >> np.arange(depth) & 1)
+        o = np.broadcast_to(met[:, None, :], (len(met), n_leaves, depth))
+        table[:, :, part] = _contributions(paths, o).transpose(2, 1, 0)
+    return table.reshape(depth, -1)
+
+
+def failed_slots(paths: LeafPaths, x: np.ndarray) -> np.ndarray:
+    """(L, n): the slots of each leaf's path that a row fails, as bits."""
+    xx = np.concatenate([x, np.full((len(x), 1), np.nan)], axis=1).T
+    used = paths.split_feat >= 0
+    splits = np.stack([paths.split_feat, paths.split_thr, paths.split_mgl], axis=2)[used]
+    distinct, number = np.unique(splits, axis=0, return_inverse=True)
+    values = xx[distinct[:, 0].astype(int)]
+    with np.errstate(invalid="ignore"):
+        went_left = np.where(np.isnan(values), distinct[:, 2:] == 1, values <= distinct[:, 1:2])
+    split = np.zeros(used.shape, np.int64)
+    split[used] = number.reshape(-1)
+    failed = np.zeros((len(used), len(x)), np.uint32)
+    for p in range(used.shape[1]):
+        on_path = np.flatnonzero(used[:, p])
+        fails = went_left[split[on_path, p]] != paths.split_left[on_path, p, None]
+        failed[on_path] |= fails * (np.uint32(1) << paths.split_slot[on_path, p, None].astype(np.uint32))
+    return failed
+
+
+def shap_matrix(paths: LeafPaths, x: np.ndarray, table: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
+    """(shap, raw) for rows ``x`` (n, F; NaN is missing): shap is (n, F), raw is (n,).
+
+    With the leaves' :func:`contribution_table` rows are looked up, without it integrated.
+    """
     n = x.shape[0]
     n_leaves, depth = paths.slot_feat.shape
-    t, w = _quadrature(depth)
-    step = max(1, ELEMENT_BUDGET // max(1, n_leaves * depth * len(t)))
-    # One-hot map from (leaf, slot) to feature, for the final scatter-add.
-    onehot = np.zeros((n_leaves * depth, paths.n_features))
-    flat = paths.slot_feat.reshape(-1)
-    ok = (flat >= 0) & (flat < paths.n_features)
-    onehot[np.nonzero(ok)[0], flat[ok]] = 1.0
-    z = paths.slot_z[None, :, :]
+    features = _slot_features(paths)
     shap = np.zeros((n, paths.n_features))
     raw = np.zeros(n)
-    for start in range(0, n, step):
-        o = path_indicators(paths, x[start:start + step])          # (m, L, D)
-        raw[start:start + step] = (o.prod(axis=2) * paths.value).sum(axis=1)
-        delta = o - z
-        integral = np.zeros_like(o)
-        for tg, wg in zip(t, w):
-            f = z + tg * delta                                       # (m, L, D)
-            # Product of every slot but one, from prefix and suffix products.
-            pre = np.cumprod(np.concatenate([np.ones_like(f[:, :, :1]), f[:, :, :-1]], axis=2), axis=2)
-            suf = np.cumprod(np.concatenate([np.ones_like(f[:, :, :1]), f[:, :, :0:-1]], axis=2),
-                             axis=2)[:, :, ::-1]
-            integral += wg * pre * suf
-        phi = paths.value[None, :, None] * delta * integral        # (m, L, D)
-        shap[start:start + step] = phi.reshape(phi.shape[0], -1) @ onehot
+    if table is not None:
+        starts = (np.arange(n_leaves) << depth)[:, None]
+        for rows in _steps(n, max(1, LOOKUP_ELEMENTS // n_leaves)):
+            failed = failed_slots(paths, x[rows])
+            raw[rows] = paths.value @ (failed == 0)
+            place = starts + failed
+            for d in range(depth):
+                shap[rows] += (features[:, d].T @ table[d].take(place)).T
+        return shap, raw
+    for rows in _steps(n, max(1, ELEMENT_BUDGET // max(1, n_leaves * depth * len(_quadrature(depth)[0])))):
+        o = path_indicators(paths, x[rows])                      # (m, L, D)
+        raw[rows] = (o.prod(axis=2) * paths.value).sum(axis=1)
+        phi = _contributions(paths, o)
+        shap[rows] = phi.reshape(len(phi), -1) @ features.reshape(-1, paths.n_features)
     return shap, raw
 
 
@@ -105,11 +166,12 @@ def shap_frame(df: DataFrame, ensemble: TreeEnsemble, features: Sequence[str],
     src = spread_for_cpu(src)
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        table = contribution_table(paths)
         for pdf in batches:
             if pdf.empty:
                 continue
             x = pdf[xcols].to_numpy(dtype=float, na_value=np.nan)
-            phi, raw = shap_matrix(paths, x)
+            phi, raw = shap_matrix(paths, x, table)
             out = pdf[keep].copy()
             out["base_value"] = base
             out["shap"] = list(phi)

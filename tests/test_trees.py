@@ -7,7 +7,8 @@ import pandas as pd
 import pytest
 
 from churnlens import layout
-from churnlens.operators.treeshap import base_value, brute_force_shapley, shap_frame, shap_matrix
+from churnlens.operators.treeshap import (base_value, brute_force_shapley, contribution_table, shap_frame,
+                                          shap_matrix)
 from churnlens.operators.trees import (TreeEnsemble, dense_raw_scores, dense_trees, leaf_paths,
                                        raw_scores)
 from churnlens.plans import saved_models
@@ -163,3 +164,17 @@ def test_damaged_node_tables_score_and_explain_consistently():
     assert np.allclose(base_value(paths) + shap.sum(axis=1), raw)
     for r in range(3):
         assert np.allclose(shap[r], brute_force_shapley(paths, x[r]), atol=1e-12)
+
+
+def test_looked_up_shap_values_are_exact():
+    # Made-up trees: one that tests a feature twice, one of a single leaf.
+    rows = [node(0, 0, "a", 5.0, True, 1, 2, 100, 1.0), node(0, 1, "b", 1.0, False, 3, 4, 60, 1.0),
+            node(0, 2, cover=40, leaf=2.0), node(0, 3, "a", 2.0, True, 5, 6, 25, 1.0), node(0, 4, cover=35, leaf=-1.0),
+            node(0, 5, cover=5, leaf=0.5), node(0, 6, cover=20, leaf=3.0), node(1, 0, cover=100, leaf=0.25)]
+    for part in (rows, rows[-1:]):
+        paths = leaf_paths(TreeEnsemble(pd.DataFrame(part)), FEATURES)
+        x = np.array([[a, b, 0.0] for a in (1.0, 3.0, 9.0, np.nan) for b in (0.0, 2.0, np.nan)])
+        shap, raw = shap_matrix(paths, x, contribution_table(paths))
+        assert np.allclose(raw, shap_matrix(paths, x)[1], atol=1e-12)
+        for r in range(len(x)):
+            assert np.allclose(shap[r], brute_force_shapley(paths, x[r]), atol=1e-12)
