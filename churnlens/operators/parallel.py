@@ -11,21 +11,21 @@ MANY_ROWS = 250_000      # a part of a large one
 SMALL_PARTS = 64         # from here on parts grow until they hold MANY_ROWS
 
 
-def training_partitions(rows: int) -> int:
-    """Into how many parts a table of ``rows`` rows is dealt for fitting.
+def training_partitions(rows: int, few_rows: int = FEW_ROWS) -> int:
+    """Into how many parts a table of ``rows`` rows is dealt for fitting, a small one by ``few_rows``.
 
     Bootstrap draws depend on the parts, so their number follows from the rows alone, not from the cluster.
     """
-    return max(LEAST_PARTS, min(SMALL_PARTS, -(-rows // FEW_ROWS)), -(-rows // MANY_ROWS))
+    return max(LEAST_PARTS, min(SMALL_PARTS, -(-rows // few_rows)), -(-rows // MANY_ROWS))
 
 
-def fixed_partitions(df: DataFrame, key: str) -> DataFrame:
+def fixed_partitions(df: DataFrame, key: str, few_rows: int = FEW_ROWS) -> DataFrame:
     """``df`` dealt by ``key`` into as many partitions as its rows need, each sorted by all columns.
 
     Equal data then gives equal partitions, however it was stored and wherever it is read.
     """
     order = [key, *[c for c in df.columns if c != key]]
-    return df.repartition(training_partitions(df.count()), key).sortWithinPartitions(*order)
+    return df.repartition(training_partitions(df.count(), few_rows), key).sortWithinPartitions(*order)
 
 
 def spread_for_cpu(df: DataFrame) -> DataFrame:

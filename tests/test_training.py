@@ -121,3 +121,27 @@ def test_equal_rows_give_equal_models_however_they_are_stored(spark, labelled_ro
 def test_training_parts_grow_with_the_rows():
     parts = [training_partitions(n) for n in (0, 1_000, 200_000, 10_000_000, 1_000_000_000)]
     assert parts == [8, 8, 25, 64, 4000]
+
+
+@pytest.fixture
+def fits(monkeypatch):
+    """The kinds of the models fitted during a test, all of them small."""
+    kinds = []
+    small = {"boosted": {**tr.SMALL_BOOSTED_SETTINGS, "maxIter": 2}, "forest": {**SMALL_FOREST, "numTrees": 2}}
+    fit = tr.fit
+
+    def fit_small(train, kind, settings, vocabulary):
+        kinds.append(kind)
+        return fit(train, kind, small[kind], vocabulary)
+
+    monkeypatch.setattr(tr, "fit", fit_small)
+    monkeypatch.setattr(tr, "_FITTED", {})
+    return kinds
+
+
+@pytest.mark.parametrize("job, kind", [
+    (tr.boosted_training_curve, "boosted"),
+])
+def test_jobs_fit_only_the_model_they_report_on(spark, small_dir, fits, job, kind):
+    assert job(spark, small_dir).count() > 0
+    assert fits == [kind]
