@@ -144,6 +144,7 @@ def fits(monkeypatch):
     (tr.learned_feature_importance, "boosted"),
     (tr.train_boosted_model, "boosted"),
     (tr.trained_churn_drivers, "boosted"),
+    (tr.trained_shap_values, "boosted"),
 ])
 def test_jobs_fit_only_the_model_they_report_on(spark, small_dir, fits, job, kind):
     assert job(spark, small_dir).count() > 0
