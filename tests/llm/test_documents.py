@@ -237,6 +237,14 @@ def test_many_ngrams_do_not_fill_the_language_filter(spark):
     assert [language_id.predict(t, model)[0] for t in texts] == ["a", "b"] * 40
 
 
+def test_the_language_filter_learns_from_every_labelled_text(spark):
+    # Made-up texts, each letter of rare standing in 2 of 8,000.
+    rare = [chr(0x4E00 + i) for i in range(20)]
+    docs = as_docs(spark, rare * 2 + ["word"] * 7960).withColumn("lang", near_dedup.F.lit("a"))
+    model = language_id.fit_filter(docs)
+    assert all(language_id.known_share(t, model)[1] > 0.9 for t in rare)
+
+
 def test_texts_without_letters_have_no_language(spark):
     docs = as_docs(spark, [None, "", "123 !?", "some words"]).withColumn("lang", near_dedup.F.lit("xx"))
     kept = language_id.drop_unidentified(docs)
