@@ -146,6 +146,8 @@ def fits(monkeypatch):
     (tr.trained_churn_drivers, "boosted"),
     (tr.trained_shap_values, "boosted"),
 ])
-def test_jobs_fit_only_the_model_they_report_on(spark, small_dir, fits, job, kind):
-    assert job(spark, small_dir).count() > 0
+def test_jobs_fit_only_the_model_they_report_on(spark, labelled_rows, tmp_path, fits, job, kind):
+    labelled_rows.write.parquet(f"{tmp_path}/churn_training.parquet")
+    labelled_rows.drop("churned").write.parquet(f"{tmp_path}/subscribers.parquet")
+    assert job(spark, str(tmp_path)).count() > 0
     assert fits == [kind]
