@@ -80,24 +80,60 @@ def linked(common: np.ndarray, size: int, sizes: np.ndarray) -> np.ndarray:
     return 100 * common >= PERCENT * (size + sizes - common)
 
 
+class _Overlaps:
+    """How many shingles each pair of some sets has in common.
+
+    Shingles that many of the sets hold are bits, 64 to a number; for each of the others the sets
+    holding it are listed.  So meeting another set costs a fraction of reading its shingles.
+    """
+
+    def __init__(self, sets: list[np.ndarray], sizes: np.ndarray):
+        n = len(sets)
+        _, shingle, holders = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+        owner = np.repeat(np.arange(n), sizes)
+        shared = holders[shingle] > 1
+        shingle, owner = shingle[shared], owner[shared]
+        frequent = 64 * holders >= n
+        as_bit = frequent[shingle]
+        number = np.cumsum(frequent & (holders > 1)) - 1
+        place = number[shingle[as_bit]]
+        self.bits = np.zeros((number[-1] // 64 + 1, n), np.uint64)
+        np.bitwise_or.at(self.bits, (place // 64, owner[as_bit]), np.uint64(1) << (place % 64).astype(np.uint64))
+        self.shingle, owner = shingle[~as_bit], owner[~as_bit]
+        self.own = np.searchsorted(owner, np.arange(n + 1))
+        self.listed = owner[np.argsort(self.shingle, kind="stable")]
+        self.lengths = np.bincount(self.shingle, minlength=len(holders))
+        self.starts = np.cumsum(self.lengths) - self.lengths
+
+    def of(self, one: int, others: np.ndarray, bits: np.ndarray) -> np.ndarray:
+        """The overlap of set ``one`` with each of ``others``, whose columns of ``self.bits`` are ``bits``."""
+        common = np.bitwise_count(bits & self.bits[:, one, None]).sum(axis=0, dtype=np.int64)
+        rare = self.shingle[self.own[one]:self.own[one + 1]]
+        if len(rare):
+            lengths = self.lengths[rare]
+            skipped = np.repeat(self.starts[rare] - np.cumsum(lengths) + lengths, lengths)
+            found = self.listed[skipped + np.arange(len(skipped))]
+            common += np.bincount(found, minlength=self.bits.shape[1])[others]
+        return common
+
+
 def connect(sets: list[np.ndarray]) -> np.ndarray:
     """For each set the number of the first one that it is connected to by links."""
     sizes = np.array([len(s) for s in sets])
     label = np.arange(len(sets))
     open_sets = np.arange(len(sets))
+    overlaps = _Overlaps(sets, sizes)
+    bits = overlaps.bits
     while len(open_sets):
-        first, open_sets = open_sets[0], open_sets[1:]
+        first, open_sets, bits = open_sets[0], open_sets[1:], bits[:, 1:]
         todo = [first]
         while todo and len(open_sets):
-            own = sets[todo.pop()]
-            shingle = np.concatenate([sets[i] for i in open_sets])
-            place = np.minimum(np.searchsorted(own, shingle), len(own) - 1)
-            starts = np.concatenate(([0], np.cumsum(sizes[open_sets])[:-1]))
-            common = np.add.reduceat(own[place] == shingle, starts, dtype=np.int64)
-            near = linked(common, len(own), sizes[open_sets])
-            label[open_sets[near]] = first
-            todo += open_sets[near].tolist()
-            open_sets = open_sets[~near]
+            own = todo.pop()
+            near = linked(overlaps.of(own, open_sets, bits), sizes[own], sizes[open_sets])
+            if near.any():
+                label[open_sets[near]] = first
+                todo += open_sets[near].tolist()
+                open_sets, bits = open_sets[~near], bits[:, ~near]
     return label
 
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import random
 import re
+import time
 import zlib
 
 import pytest
@@ -117,6 +118,20 @@ def test_near_duplicates_match_all_pairs(spark, texts, monkeypatch):
     assert kept.columns == docs.columns and kept.count() == sum(e[3] for e in expected)
 
 
+def test_many_variants_of_one_text_are_compared_quickly():
+    """Each variant has a near copy and is too different from the others."""
+    rng = random.Random(3)
+    base, sets = [str(n) for n in range(400)], []      # made-up words
+    for variant in range(1500):
+        words = base.copy()
+        for place in rng.sample(range(1, 400), 30):
+            words[place] = f"{variant}-{place}"
+        sets += [near_dedup.shingles(" ".join(words)), near_dedup.shingles(" ".join(["other", *words[1:]]))]
+    start = time.process_time()
+    assert near_dedup.connect(sets).tolist() == [n - n % 2 for n in range(3000)]
+    assert time.process_time() - start < 8             # reading all shingles for every set takes several times that
+
+
 def test_rows_without_an_id_of_their_own_are_compared_too(spark):
     rng = random.Random(12)
     a, b, c, d = (words(rng, 60) for _ in range(4))
