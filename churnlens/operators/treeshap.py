@@ -13,9 +13,10 @@ and the base value collects ``v * prod_j z_j`` (Lundberg, Erion and Lee,
 2018).  The integrand is a polynomial of degree ``|P| - 1``, so
 Gauss-Legendre quadrature with ``ceil(|P| / 2)`` points is exact.
 
-These values depend on the row only through the ``o_j``.  So they are computed once for
-every combination of them, and each row looks its combinations up.  Only trees with
-more combinations than ``TABLE_ELEMENTS`` allows are integrated for every row.
+These values depend on the row only through the way it takes at each split.  Neighbouring leaves
+of a tree share most of their splits.  So the values of all features, summed over a few neighbouring
+leaves, are computed once for every combination of ways, and each row looks its combinations up.
+Only trees with more combinations than ``TABLE_ELEMENTS`` allows are integrated for every row.
 
 The per-leaf arrays of the model are small and shipped to each task; the
 customer rows stay partitioned and are processed in Arrow batches by
@@ -25,6 +26,7 @@ customer rows stay partitioned and are processed in Arrow batches by
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -38,9 +40,11 @@ from churnlens.session import ship_package
 
 # Elements per intermediate array; bounds the memory one batch step uses.
 ELEMENT_BUDGET = 4_000_000
-# Values of all leaves' combinations kept by a task (128 MB), and rows times leaves looked up at once.
+# Values of all combinations kept by a task (128 MB), and rows looked up at once.
 TABLE_ELEMENTS = 16_000_000
-LOOKUP_ELEMENTS = 500_000
+LOOKUP_ROWS = 2_048
+# Splits of neighbouring leaves that are looked up together; a longer path stands alone.
+SHARED_SPLITS = 7
 
 
 def _quadrature(depth: int) -> tuple[np.ndarray, np.ndarray]:
@@ -79,58 +83,83 @@ def _steps(n: int, size: int) -> Iterator[slice]:
     return (slice(start, start + size) for start in range(0, n, size))
 
 
-def contribution_table(paths: LeafPaths) -> np.ndarray | None:
-    """(D, L * 2^D): the contributions for each set of failed slots, as bits; None if there are too many."""
-    n_leaves, depth = paths.slot_feat.shape
-    if n_leaves * depth << depth > TABLE_ELEMENTS:
-        return None
-    failed = np.arange(1 << depth)
-    table = np.empty((depth, n_leaves, len(failed)))
-    for part in _steps(len(failed), max(1, ELEMENT_BUDGET // (n_leaves * depth))):
-        met = 1.0 - (failed[part, None] >> np.arange(depth) & 1)
-        o = np.broadcast_to(met[:, None, :], (len(met), n_leaves, depth))
-        table[:, :, part] = _contributions(paths, o).transpose(2, 1, 0)
-    return table.reshape(depth, -1)
+class ContributionTable(NamedTuple):
+    """SHAP values and raw score of neighbouring leaves for each combination of ways at their splits."""
 
+    splits: np.ndarray               # (S, 3) distinct splits: feature, threshold, whether missing goes left
+    groups: list[np.ndarray]         # the splits of each group of leaves
+    values: list[np.ndarray]         # (2^splits, F + 1) for each group; bit b is set if split b goes left
 
-def failed_slots(paths: LeafPaths, x: np.ndarray) -> np.ndarray:
-    """(L, n): the slots of each leaf's path that a row fails, as bits."""
-    xx = np.concatenate([x, np.full((len(x), 1), np.nan)], axis=1).T
+
+def _neighbours(used: np.ndarray, split: np.ndarray) -> Iterator[tuple[slice, np.ndarray]]:
+    """Runs of leaves with at most ``SHARED_SPLITS`` distinct splits, and those splits."""
+    start, shared = 0, set()
+    for leaf, (on_path, numbers) in enumerate(zip(used, split)):
+        own = set(numbers[on_path].tolist())
+        if leaf > start and len(shared | own) > SHARED_SPLITS:
+            yield slice(start, leaf), np.array(sorted(shared), np.int64)
+            start, shared = leaf, set()
+        shared |= own
+    if len(used):
+        yield slice(start, len(used)), np.array(sorted(shared), np.int64)
+
+
+def contribution_table(paths: LeafPaths) -> ContributionTable | None:
+    """What the leaves add to the SHAP values and the raw score; None if there are too many combinations."""
     used = paths.split_feat >= 0
-    splits = np.stack([paths.split_feat, paths.split_thr, paths.split_mgl], axis=2)[used]
-    distinct, number = np.unique(splits, axis=0, return_inverse=True)
-    values = xx[distinct[:, 0].astype(int)]
-    with np.errstate(invalid="ignore"):
-        went_left = np.where(np.isnan(values), distinct[:, 2:] == 1, values <= distinct[:, 1:2])
+    distinct, number = np.unique(np.stack([paths.split_feat, paths.split_thr, paths.split_mgl], axis=2)[used],
+                                 axis=0, return_inverse=True)
     split = np.zeros(used.shape, np.int64)
     split[used] = number.reshape(-1)
-    failed = np.zeros((len(used), len(x)), np.uint32)
-    for p in range(used.shape[1]):
-        on_path = np.flatnonzero(used[:, p])
-        fails = went_left[split[on_path, p]] != paths.split_left[on_path, p, None]
-        failed[on_path] |= fails * (np.uint32(1) << paths.split_slot[on_path, p, None].astype(np.uint32))
-    return failed
+    groups = list(_neighbours(used, split))
+    if sum((paths.n_features + 1) << len(shared) for _, shared in groups) > TABLE_ELEMENTS:
+        return None
+    features, values = _slot_features(paths), []
+    for leaves, shared in groups:
+        part = LeafPaths(*[a[leaves] for a in (
+            paths.value, paths.split_feat, paths.split_thr, paths.split_mgl, paths.split_left, paths.split_slot,
+            paths.slot_feat, paths.slot_z)], paths.n_features)
+        n_leaves, depth = part.slot_feat.shape
+        place, table = np.searchsorted(shared, split[leaves]), np.empty((1 << len(shared), paths.n_features + 1))
+        for rows in _steps(len(table), max(1, ELEMENT_BUDGET // (n_leaves * depth))):
+            ways = np.arange(len(table))[rows]
+            o = np.ones((len(ways), n_leaves, depth))
+            for leaf, p in zip(*np.nonzero(used[leaves])):
+                o[:, leaf, part.split_slot[leaf, p]] *= (ways >> place[leaf, p] & 1) == part.split_left[leaf, p]
+            table[rows, :-1] = np.einsum("nld,ldf->nf", _contributions(part, o), features[leaves])
+            table[rows, -1] = o.prod(axis=2) @ part.value
+        values.append(table)
+    return ContributionTable(distinct, [shared for _, shared in groups], values)
+
+
+def _looked_up(table: ContributionTable, x: np.ndarray) -> np.ndarray:
+    """(n, F + 1): SHAP values and raw score of rows ``x``."""
+    xx = np.concatenate([x, np.full((len(x), 1), np.nan)], axis=1).T
+    values = xx[table.splits[:, 0].astype(int)]
+    with np.errstate(invalid="ignore"):
+        went_left = np.where(np.isnan(values), table.splits[:, 2:] == 1, values <= table.splits[:, 1:2])
+    total = np.zeros((len(x), table.values[0].shape[1]))
+    for shared, found in zip(table.groups, table.values):
+        total += found.take((1 << np.arange(len(shared))) @ went_left[shared], axis=0)
+    return total
 
 
-def shap_matrix(paths: LeafPaths, x: np.ndarray, table: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
+def shap_matrix(paths: LeafPaths, x: np.ndarray,
+                table: ContributionTable | None = None) -> tuple[np.ndarray, np.ndarray]:
     """(shap, raw) for rows ``x`` (n, F; NaN is missing): shap is (n, F), raw is (n,).
 
     With the leaves' :func:`contribution_table` rows are looked up, without it integrated.
     """
     n = x.shape[0]
+    if table is not None and len(table.groups):
+        found = np.empty((n, paths.n_features + 1))
+        for rows in _steps(n, LOOKUP_ROWS):
+            found[rows] = _looked_up(table, x[rows])
+        return found[:, :-1], found[:, -1]
     n_leaves, depth = paths.slot_feat.shape
     features = _slot_features(paths)
     shap = np.zeros((n, paths.n_features))
     raw = np.zeros(n)
-    if table is not None:
-        starts = (np.arange(n_leaves) << depth)[:, None]
-        for rows in _steps(n, max(1, LOOKUP_ELEMENTS // n_leaves)):
-            failed = failed_slots(paths, x[rows])
-            raw[rows] = paths.value @ (failed == 0)
-            place = starts + failed
-            for d in range(depth):
-                shap[rows] += (features[:, d].T @ table[d].take(place)).T
-        return shap, raw
     for rows in _steps(n, max(1, ELEMENT_BUDGET // max(1, n_leaves * depth * len(_quadrature(depth)[0])))):
         o = path_indicators(paths, x[rows])                      # (m, L, D)
         raw[rows] = (o.prod(axis=2) * paths.value).sum(axis=1)

@@ -178,3 +178,16 @@ def test_looked_up_shap_values_are_exact():
         assert np.allclose(raw, shap_matrix(paths, x)[1], atol=1e-12)
         for r in range(len(x)):
             assert np.allclose(shap[r], brute_force_shapley(paths, x[r]), atol=1e-12)
+
+
+def test_neighbouring_leaves_are_looked_up_together():
+    # A made-up full tree of 64 leaves: rows meet 16 groups of four.
+    rng = np.random.default_rng(5)
+    rows = [node(0, i, FEATURES[i % 3], float(i % 10), i % 2 == 0, 2 * i + 1, 2 * i + 2, 64 >> (i + 1).bit_length() - 1, 1.0)
+            for i in range(63)] + [node(0, i, cover=1, leaf=float(i % 7)) for i in range(63, 127)]
+    paths = leaf_paths(TreeEnsemble(pd.DataFrame(rows)), FEATURES)
+    table = contribution_table(paths)
+    assert len(table.groups) <= 16
+    x = rng.integers(0, 10, (50, 3)).astype(float)
+    for looked_up, integrated in zip(shap_matrix(paths, x, table), shap_matrix(paths, x)):
+        assert np.allclose(looked_up, integrated, atol=1e-12)
