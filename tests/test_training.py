@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 import tempfile
+from threading import Barrier
 
 import numpy as np
 import pytest
@@ -151,3 +152,15 @@ def test_jobs_fit_only_the_model_they_report_on(spark, labelled_rows, tmp_path,
     labelled_rows.drop("churned").write.parquet(f"{tmp_path}/subscribers.parquet")
     assert job(spark, str(tmp_path)).count() > 0
     assert fits == [kind]
+
+
+def test_both_models_are_fitted_at_the_same_time(spark, monkeypatch):
+    meeting = Barrier(2, timeout=20)
+
+    def fit(train, kind, settings, vocabulary):
+        meeting.wait()          # raises an error unless the other fit comes too
+        return kind, settings
+
+    monkeypatch.setattr(tr, "fit", fit)
+    fitted = tr.fit_together(spark.range(1), {"boosted": {"seed": 1}, "forest": {"seed": 2}}, None)
+    assert fitted == {"boosted": ("boosted", {"seed": 1}), "forest": ("forest", {"seed": 2})}
